@@ -8,7 +8,7 @@ the checks that produced rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions import NA, grade
@@ -37,31 +37,40 @@ def finding_rows(df: DataFrame, section: str, check: str, subject, value, severi
     """Shape one check's result as findings rows."""
     def col(x):
         return F.col(x) if isinstance(x, str) else x
-    return df.select(*K, F.lit(section).alias("section"), F.lit(check).alias("check"),
-                     col(subject).cast("string").alias("subject"),
-                     col(value).cast("string").alias("value"),
-                     col(severity).cast("string").alias("severity"))
+    shaped = df.select(*K, F.lit(section).alias("section"), F.lit(check).alias("check"),
+                       col(subject).cast("string").alias("subject"),
+                       col(value).cast("string").alias("value"),
+                       col(severity).cast("string").alias("severity"))
+    return shaped
 
 
-def audit_findings(audit_keys: DataFrame, results: list[DataFrame],
-                   checks: list[tuple[str, str]]) -> DataFrame:
-    """Unite shaped check results; a listed check with no row for an audit gets one NA row."""
-    allrows = results[0].select(*FINDING_COLUMNS)
-    for r in results[1:]:
-        allrows = allrows.unionByName(r.select(*FINDING_COLUMNS))
-    return with_placeholders(allrows, audit_keys, checks)
+def audit_findings(audit_keys: DataFrame, results: list[tuple[str, str, DataFrame]]) -> DataFrame:
+    """Unite shaped check results ``(section, check, rows)``; a check with no row for an
+    audit gets one NA row."""
+    frames = [df.select(*FINDING_COLUMNS) for _, _, df in results]
+    allrows = frames[0]
+    for r in frames[1:]:
+        allrows = allrows.unionByName(r)
+    return with_placeholders(allrows, audit_keys, [(s, c) for s, c, _ in results])
 
 
 def with_placeholders(allrows: DataFrame, audit_keys: DataFrame,
                       checks: list[tuple[str, str]]) -> DataFrame:
-    """Add one NA row per audit for each listed check that produced no row for it."""
+    """Add one NA row per audit for each listed check that produced no row for it.
+
+    Placeholders are united with the real rows and dropped again where their
+    check has a real row, so the checks are computed once; the window groups
+    one check of one audit, never the fleet.
+    """
     listed = F.array(*[F.struct(F.lit(s).alias("section"), F.lit(c).alias("check")) for s, c in checks])
     grid = audit_keys.select(*K).distinct().select(*K, F.inline(listed))
-    present = allrows.select(*K, "section", "check").distinct()
-    missing = grid.join(present, K + ["section", "check"], "left_anti")
-    na = missing.select(*K, "section", "check", F.lit(None).cast("string").alias("subject"),
-                        F.lit(None).cast("string").alias("value"), F.lit(NA).alias("severity"))
-    return allrows.select(*FINDING_COLUMNS).unionByName(na)
+    na = grid.select(*K, "section", "check", F.lit(None).cast("string").alias("subject"),
+                     F.lit(None).cast("string").alias("value"), F.lit(NA).alias("severity"),
+                     F.lit(0).alias("_real"))
+    both = allrows.select(*FINDING_COLUMNS, F.lit(1).alias("_real")).unionByName(na)
+    w = Window.partitionBy(*K, "section", "check")
+    flagged = both.withColumn("_any", F.max("_real").over(w))
+    return flagged.filter((F.col("_real") == 1) | (F.col("_any") == 0)).select(*FINDING_COLUMNS)
 
 
 def _escape(col) -> F.Column:
