@@ -9,7 +9,7 @@ for the rows being compared, found with a ``lag`` over distinct audit days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
@@ -190,38 +190,45 @@ def snapshot_batch(instances: DataFrame, parameters: DataFrame, tablespaces: Dat
             .unionByName(snapshot_memory(perf, parameters)))
 
 
-def _compare_with_previous(rows: DataFrame, how: str) -> DataFrame:
-    """Join each row to the same object at the previous audit day of the same rows."""
-    prev = with_previous(rows.select(*K))
-    cur = rows.join(prev, K)
-    old = rows.select("db_id", F.col("snap_date").alias("prev_date"), "object",
-                      F.col("total").alias("old_total"), F.col("used").alias("old_used"))
-    return cur.join(old, ["db_id", "prev_date", "object"], how)
+def compare_with_previous(rows: DataFrame, days: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """Each row beside the same object's row at the database's previous audit day.
+
+    One window per object (``db_id`` plus ``keys``, ordered by day) carries the
+    object's last earlier appearance; it is the previous audit's row only when
+    that day is the database's previous audit day (from ``days``, one row per
+    audit).  An object missing from the previous audit, or dropped and
+    recreated since, therefore counts as new.  A window partition holds one
+    object's audits, and ``rows`` is computed once.
+    """
+    w = Window.partitionBy("db_id", *keys).orderBy("snap_date")
+    lagged = rows.select(*K, *keys, *cols, F.lag("snap_date").over(w).alias("_lag_date"),
+                         *[F.lag(c).over(w).alias(f"old_{c}") for c in cols])
+    prev = with_previous(days)
+    out = lagged.join(prev, K, "left")
+    present = F.col("_lag_date").isNotNull() & (F.col("_lag_date") == F.col("prev_date"))
+    return out.select(*K, "prev_date", *keys, *cols, present.alias("was_present"),
+                      *[F.when(present, F.col(f"old_{c}")).alias(f"old_{c}") for c in cols])
 
 
-def tablespace_growth(history: DataFrame) -> DataFrame:
+def tablespace_growth(history: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Change of allocated and used MiB of each tablespace since the previous audit.
 
     A tablespace new since then has NULL deltas.  One extra row per audit, with
     a NULL tablespace, sums the changes over names present in both audits,
-    rounded to whole MiB.
+    rounded to whole MiB.  ``days`` are the audits that have tablespace rows
+    (derived from ``history`` when not given).
     """
     tbs = history.filter(F.col("kind") == "TBS").select(*K, "object", "total", "used")
-    prev = with_previous(tbs.select(*K))
-    cur = tbs.join(prev, K)
-    old = tbs.select("db_id", F.col("snap_date").alias("prev_date"), "object",
-                     F.col("total").alias("old_total"), F.col("used").alias("old_used"),
-                     F.lit(True).alias("old_present"))
-    cmp = cur.join(old, ["db_id", "prev_date", "object"], "left")
-    present = F.col("old_present").isNotNull()
-    d_alloc = F.when(present, F.col("total") - F.col("old_total"))
-    d_used = F.when(present, F.col("used") - F.col("old_used"))
+    days = days if days is not None else tbs.select(*K).distinct()
+    cmp = compare_with_previous(tbs, days, ["object"], ["total", "used"])
+    present = F.col("was_present")
     rows = cmp.select(*K, F.col("object").alias("tablespace"),
-                      mib_dec(d_alloc).alias("d_allocated"), mib_dec(d_used).alias("d_used"),
+                      mib_dec(F.col("total") - F.col("old_total")).alias("d_allocated"),
+                      mib_dec(F.col("used") - F.col("old_used")).alias("d_used"),
                       (~present).alias("is_new"))
     totals = (rows.filter(~F.col("is_new")).groupBy(*K)
               .agg(F.sum("d_allocated").alias("a"), F.sum("d_used").alias("u")))
-    totals = (tbs.select(*K).distinct().join(totals, K, "left")
+    totals = (days.select(*K).distinct().join(totals, K, "left")
               .select(*K, F.lit(None).cast("string").alias("tablespace"),
                       mib_dec(F.round("a", 0)).alias("d_allocated"),
                       mib_dec(F.round("u", 0)).alias("d_used"),
@@ -231,10 +238,15 @@ def tablespace_growth(history: DataFrame) -> DataFrame:
                       delta_severity(F.col("d_used")).alias("used_severity"))
 
 
-def memory_growth(history: DataFrame) -> DataFrame:
-    """Change of configured and used MiB of each memory area since the previous memory snapshot."""
+def memory_growth(history: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Change of configured and used MiB of each memory area since the previous memory snapshot.
+
+    ``days`` are the audits that have memory rows (derived from ``history``
+    when not given); a first audit gives no rows.
+    """
     sga = history.filter(F.col("kind") == "SGA").select(*K, "object", "total", "used")
-    cmp = _compare_with_previous(sga, "inner")
+    days = days if days is not None else sga.select(*K).distinct()
+    cmp = compare_with_previous(sga, days, ["object"], ["total", "used"]).filter(F.col("was_present"))
     d_total = mib_dec(F.col("total") - F.col("old_total"))
     d_used = mib_dec(F.col("used") - F.col("old_used"))
     return cmp.select(*K, F.col("object").alias("area"), d_total.alias("d_total"),
@@ -266,21 +278,36 @@ FROM o
 
 
 def parameter_drift(history: DataFrame, instances: DataFrame) -> DataFrame:
-    """Settings changed, added or reset to default since the previous audit (null-safe)."""
+    """Settings changed, added or reset to default since the previous audit (null-safe).
+
+    One window per setting name carries its previous and next appearance.  A
+    setting is added when its previous appearance is not the database's
+    previous audit, changed when it is and the value differs, and reset at
+    the next audit when its next appearance is not that audit.
+    """
     init = history.filter(F.col("kind") == "INIT").select(*K, F.col("object").alias("name"), "value")
-    prev = with_previous(instances.select(*K))
-    cur = init.join(prev, K, "right").select(*K, "prev_date", "name", F.col("value").alias("new_value"))
-    cur = cur.filter(F.col("name").isNotNull())
-    before = (prev.filter(F.col("prev_date").isNotNull())
-              .join(init.select("db_id", F.col("snap_date").alias("prev_date"), "name",
-                                F.col("value").alias("old_value")), ["db_id", "prev_date"]))
-    both = (cur.withColumn("is_now", F.lit(True)).drop("prev_date")
-            .join(before.withColumn("was", F.lit(True)).drop("prev_date"), K + ["name"], "full_outer"))
-    change = (F.when(F.col("was").isNull(), "added")
-              .when(F.col("is_now").isNull(), "reset")
-              .when(~F.col("old_value").eqNullSafe(F.col("new_value")), "changed"))
-    return (both.select(*K, "name", change.alias("change"), "old_value", "new_value")
-            .filter(F.col("change").isNotNull()))
+    w = Window.partitionBy("db_id", "name").orderBy("snap_date")
+    marked = init.select(*K, "name", "value",
+                         F.lag("snap_date").over(w).alias("lag_date"),
+                         F.lag("value").over(w).alias("lag_value"),
+                         F.lead("snap_date").over(w).alias("lead_date"))
+    days = with_previous(instances.select(*K))
+    nxt = days.select("db_id", F.col("prev_date").alias("snap_date"),
+                      F.col("snap_date").alias("next_date")).filter(F.col("snap_date").isNotNull())
+    out = marked.join(days, K, "left").join(nxt, K, "left")
+    linked = F.col("lag_date").isNotNull() & (F.col("lag_date") == F.col("prev_date"))
+    change = (F.when(~linked, "added")
+              .when(~F.col("lag_value").eqNullSafe(F.col("value")), "changed"))
+    now = out.select(*K, "name", change.alias("change"),
+                     F.when(linked, F.col("lag_value")).alias("old_value"),
+                     F.col("value").alias("new_value"))
+    gone = F.col("next_date").isNotNull() & ~F.coalesce(F.col("lead_date") == F.col("next_date"),
+                                                          F.lit(False))
+    reset = out.filter(gone).select("db_id", F.col("next_date").alias("snap_date"), "name",
+                                    F.lit("reset").alias("change"),
+                                    F.col("value").alias("old_value"),
+                                    F.lit(None).cast("string").alias("new_value"))
+    return now.filter(F.col("change").isNotNull()).unionByName(reset)
 
 
 PARAMETER_DRIFT_SQL = """

@@ -325,13 +325,12 @@ def segment_class_sizes(segments: DataFrame, instances: DataFrame | None = None)
 
 def segment_class_growth(segments: DataFrame) -> DataFrame:
     """Application MiB per class and its change since the previous audit (NULL on a first audit)."""
-    sizes = segment_class_sizes(segments)
-    prev = with_previous(segments.select(*K))
-    cur = sizes.join(prev, K)
-    old = sizes.select("db_id", F.col("snap_date").alias("prev_date"), "cls",
-                       F.col("mib").alias("old_mib"))
-    out = cur.join(old, ["db_id", "prev_date", "cls"], "left")
-    return out.select(*K, "cls", "mib", mib_dec(F.col("mib") - F.col("old_mib")).alias("delta"))
+    from fleetscope.operators.history import compare_with_previous
+    days = segments.select(*K).distinct()
+    sizes = segment_class_sizes(segments, days)
+    cmp = compare_with_previous(sizes, days, ["cls"], ["mib"])
+    delta = F.when(F.col("prev_date").isNotNull(), F.col("mib") - F.coalesce(F.col("old_mib"), F.lit(0)))
+    return cmp.select(*K, "cls", "mib", mib_dec(delta).alias("delta"))
 
 
 SEGMENT_CLASS_GROWTH_SQL = """

@@ -20,7 +20,7 @@ from fleetscope.operators import (config, features, findings, history, logs, rat
                                   storage, workload)
 from fleetscope.operators.common import K
 from fleetscope.plans.history_table import HistoryTable
-from fleetscope.plans.jobs import audit_as_of
+from fleetscope.plans.jobs import audit_as_of, tablespace_days
 from fleetscope.session import work_dir
 from fleetscope.sources import Fleet
 
@@ -45,7 +45,7 @@ def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]
     cap = storage.tablespace_capacity(f.tablespaces, f.datafiles, f.segments, inst)
     files = storage.datafile_capacity(f.datafiles, f.tablespaces, inst)
     snap = history.snapshot_storage(f.tablespaces, f.datafiles, f.segments, inst)
-    growth = history.tablespace_growth(snap).withColumn(
+    growth = history.tablespace_growth(snap, tablespace_days(f)).withColumn(
         "tablespace", F.coalesce(F.col("tablespace"), F.lit("(total)")))
     classes = storage.segment_class_growth(f.segments)
     config_rows = history.snapshot_config(inst, f.parameters)
@@ -53,7 +53,7 @@ def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]
     options = features.licensed_option_usage(f.feature_usage, f.schema_objects, f.parameters,
                                              f.tablespaces, inst, f.segments)
     perf = f.perf_counters
-    mem = history.memory_growth(history.snapshot_memory(perf, f.parameters))
+    mem = history.memory_growth(history.snapshot_memory(perf, f.parameters), perf.select(*K).distinct())
     messages = logs.log_noise_filter(
         logs.log_timestamp_fill(logs.log_lines_load(f.alert_lines)), inst)
     incidents = logs.log_incidents(logs.log_daily_digest(messages, inst)).join(latest, "db_id")

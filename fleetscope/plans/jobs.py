@@ -90,15 +90,22 @@ def history_upsert(spark: SparkSession, root: str, history_path: str | None = No
     return table.upsert(latest)
 
 
+def tablespace_days(f: Fleet) -> DataFrame:
+    """Audits with at least one permanent or temporary tablespace (those with TBS history)."""
+    return (f.tablespaces.filter(F.col("contents").isin("PERMANENT", "TEMPORARY"))
+            .select(*K).distinct())
+
+
 def tablespace_growth(spark: SparkSession, root: str) -> DataFrame:
     f = Fleet(spark, root)
     hist = history.snapshot_storage(f.tablespaces, f.datafiles, f.segments, f.instances)
-    return history.tablespace_growth(hist)
+    return history.tablespace_growth(hist, tablespace_days(f))
 
 
 def memory_growth(spark: SparkSession, root: str) -> DataFrame:
     f = Fleet(spark, root)
-    return history.memory_growth(history.snapshot_memory(f.perf_counters, f.parameters))
+    return history.memory_growth(history.snapshot_memory(f.perf_counters, f.parameters),
+                                 f.perf_counters.select(*K).distinct())
 
 
 def parameter_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -202,7 +209,8 @@ def fleet_growth_watch(spark: SparkSession, root: str) -> DataFrame:
     f = Fleet(spark, root)
     cap = storage.tablespace_capacity(f.tablespaces, f.datafiles, f.segments, f.instances)
     growth = history.tablespace_growth(
-        history.snapshot_storage(f.tablespaces, f.datafiles, f.segments, f.instances))
+        history.snapshot_storage(f.tablespaces, f.datafiles, f.segments, f.instances),
+        tablespace_days(f))
     return findings.fleet_growth_watch(cap, growth)
 
 
