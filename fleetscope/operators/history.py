@@ -82,7 +82,7 @@ def snapshot_storage(tablespaces: DataFrame, datafiles: DataFrame, segments: Dat
     props = audit_properties(instances).select(*K, "block_size")
     kinds = tablespaces.filter(F.col("contents").isin("PERMANENT", "TEMPORARY")) \
         .select(*TS, "contents").distinct()
-    files = datafiles.groupBy(*TS).agg(
+    files = datafiles.distinct().groupBy(*TS).agg(
         F.sum(F.when(~F.col("is_temp"), F.col("bytes"))).alias("data_bytes"),
         F.sum(F.when(F.col("is_temp"), F.col("bytes"))).alias("temp_bytes"))
     tbs = (kinds.join(files, TS, "left").join(_segment_blocks(segments), TS, "left")
@@ -359,8 +359,8 @@ def history_consolidate(*legacy: DataFrame) -> DataFrame:
     return allrows.join(latest, SCOPE + ["_export"]).select(*HISTORY_COLUMNS).distinct()
 
 
-AUDIT_HISTORY_SQL = (SNAPSHOT_CONFIG_SQL + "\nUNION ALL\n" + SNAPSHOT_STORAGE_SQL
-                     + "\nUNION ALL\n" + SNAPSHOT_MEMORY_SQL)
+AUDIT_HISTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({q})" for q in (SNAPSHOT_CONFIG_SQL, SNAPSHOT_STORAGE_SQL, SNAPSHOT_MEMORY_SQL))
 
 TABLESPACE_GROWTH_SQL = """
 WITH h AS ({storage}),

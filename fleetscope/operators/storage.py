@@ -23,7 +23,7 @@ def _file_max(df: DataFrame):
 
 def _file_sizes(datafiles: DataFrame, temp: bool) -> DataFrame:
     """Per audit and tablespace: summed maximum and allocated bytes, and any autoextending file."""
-    return (datafiles.filter(F.col("is_temp") == F.lit(temp))
+    return (datafiles.filter(F.col("is_temp") == F.lit(temp)).distinct()
             .groupBy(*TS)
             .agg(F.sum(_file_max(datafiles)).alias("max_bytes"),
                  F.sum("bytes").alias("alloc_bytes"),
@@ -178,7 +178,7 @@ def storage_totals(tablespaces: DataFrame, datafiles: DataFrame, segments: DataF
     props = audit_properties(instances).select(*K, "block_size")
     permanent = tablespaces.filter(F.col("contents") == "PERMANENT").select(*TS).distinct() \
         .withColumn("is_permanent", F.lit(True))
-    files = datafiles.join(permanent, TS, "left")
+    files = datafiles.distinct().join(permanent, TS, "left")
     file_max = _file_max(datafiles)
     files = files.groupBy(*K).agg(
         F.sum("bytes").alias("alloc_bytes"),
@@ -249,7 +249,7 @@ def datafile_capacity(datafiles: DataFrame, tablespaces: DataFrame, instances: D
     props = audit_properties(instances).select(*K, "block_size")
     undo = (tablespaces.filter(F.col("contents") == "UNDO").select(*TS).distinct()
             .withColumn("is_undo", F.lit(True)))
-    files = datafiles.dropDuplicates(K + ["file_id"])
+    files = datafiles.distinct()
     prev = with_previous(instances.select(*K))
     earlier = (files.select("db_id", F.col("snap_date").alias("prev_date"), "path").distinct()
                .withColumn("was_there", F.lit(True)))
