@@ -11,6 +11,8 @@ of the fleet's lines is therefore spread over many tasks.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,16 +69,19 @@ NOISE_PATTERNS = (
 LOG_ALLOCATION_PATTERN = "Thread _ cannot allocate new log, sequence%"
 
 
+def prepare_lines(alert_lines: DataFrame, max_line: int = MAX_LINE) -> DataFrame:
+    """Log lines as read: leading spaces trimmed, over-long lines dropped, repeats not yet removed."""
+    kept = alert_lines.filter(F.length("text") <= max_line)
+    return kept.select("db_id", "line_no", F.nullif(F.ltrim(F.col("text")), F.lit("")).alias("text"))
+
+
 def log_lines_load(alert_lines: DataFrame, max_line: int = MAX_LINE) -> DataFrame:
-    """Ordered log lines: copies once, leading spaces trimmed, over-long lines dropped.
+    """Ordered log lines: exact repeats once, leading spaces trimmed, over-long lines dropped.
 
     A line longer than ``max_line`` characters is left out silently, as a
     fixed-width log reader would; an emptied line becomes NULL.
     """
-    lines = alert_lines.dropDuplicates(["db_id", "line_no"])
-    lines = lines.filter(F.length("text") <= max_line)
-    text = F.regexp_replace(F.col("text"), r"^ +", "")
-    return lines.select("db_id", "line_no", F.when(text == "", None).otherwise(text).alias("text"))
+    return prepare_lines(alert_lines, max_line).distinct()
 
 
 def parse_stamp(text) -> F.Column:
@@ -89,48 +94,90 @@ def parse_stamp(text) -> F.Column:
             .when(text.rlike(ENGLISH_STAMP), english.cast("timestamp_ntz")))
 
 
+def like_to_regex(pattern: str) -> str:
+    """A SQL LIKE pattern as an equivalent regular expression for ``rlike`` (which searches)."""
+    body = pattern
+    head = "" if body.startswith("%") else "^"
+    tail = "" if body.endswith("%") else "$"
+    body = body.strip("%")
+    return head + "".join(".*" if c == "%" else "." if c == "_" else re.escape(c) for c in body) + tail
+
+
+def _alternation(patterns) -> str:
+    return "(?s)" + "|".join(f"(?:{like_to_regex(p)})" for p in patterns)
+
+
+NOISE_REGEX = _alternation([p for p, ignore_case in NOISE_PATTERNS if not ignore_case]
+                           + [LOG_ALLOCATION_PATTERN])
+NOISE_REGEX_ANY_CASE = _alternation([p for p, ignore_case in NOISE_PATTERNS if ignore_case])
+
+
+def is_noise(text) -> F.Column:
+    """True for a routine message: one of the listed patterns or the log-allocation message.
+
+    The patterns are folded into two regular expressions (case-sensitive, and
+    matched on the lower-cased text), which keeps the filter small enough for
+    whole-stage code generation.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return text.rlike(NOISE_REGEX) | F.lower(text).rlike(NOISE_REGEX_ANY_CASE)
+
+
+def drop_own_instance_lines(lines: DataFrame, instances: DataFrame) -> DataFrame:
+    """Drop lines that are just an instance name of their database in parentheses.
+
+    Only lines shaped like ``(name)`` are matched against the instance names
+    (a few per database); the keys of the matching lines form a small table
+    that is anti-joined back, which adaptive execution broadcasts, so the log
+    itself is not shuffled for this check.
+    """
+    shaped = F.coalesce(F.trim(F.col("text")).rlike(r"^\(.*\)$"), F.lit(False))
+    names = (instances.select("db_id", F.concat(F.lit("("), F.col("instance_name"), F.lit(")"))
+                              .alias("_own")).distinct())
+    hits = (lines.filter(shaped).join(names, "db_id")
+            .filter(F.expr("trim(text) LIKE _own")).select("db_id", "line_no").distinct())
+    return lines.join(hits, ["db_id", "line_no"], "left_anti")
+
+
 def log_noise_filter(lines: DataFrame, instances: DataFrame | None = None) -> DataFrame:
     """Drop blank lines, routine messages and the log-allocation message.
 
     With ``instances`` given, a line that is just an instance name of that
     database in parentheses is dropped too.
     """
-    text = F.col("text")
-    lower = F.lower(text)
-    noisy = F.lit(False)
-    for pattern, ignore_case in NOISE_PATTERNS:
-        noisy = noisy | (lower.like(pattern) if ignore_case else text.like(pattern))
-    noisy = noisy | text.like(LOG_ALLOCATION_PATTERN)
-    kept = lines.filter(text.isNotNull() & ~noisy)
-    if instances is None:
-        return kept
-    names = (instances.select("db_id", F.concat(F.lit("("), F.col("instance_name"), F.lit(")"))
-                              .alias("_own")).distinct())
-    own = kept.join(names, "db_id").filter(F.expr("trim(text) LIKE _own")) \
-        .select("db_id", "line_no").distinct()
-    return kept.join(own, ["db_id", "line_no"], "left_anti")
+    kept = lines.filter(F.col("text").isNotNull() & ~is_noise("text"))
+    return kept if instances is None else drop_own_instance_lines(kept, instances)
 
 
 def log_timestamp_fill(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Give each message line the nearest timestamp line above it in the same database.
 
-    ``lines`` are loaded lines (``log_lines_load``).  Lines before the first
-    timestamp of their database are left out; so are blank and stamp lines.
+    ``lines`` are prepared or loaded lines (exact repeats are removed here).
+    Lines before the first timestamp of their database are left out; so are
+    blank and stamp lines.  The lines are shuffled once, by database and
+    block; within a block one window drops repeats and a second, on the same
+    partitioning and order, carries the last stamp forward.  Each block's
+    last stamp comes from a separate partial aggregate of the lines (``max``
+    needs no de-duplication) and reaches later blocks through a window over
+    that summary, one row per block.
     """
-    stamped = lines.select("db_id", "line_no", "text",
-                           parse_stamp("text").alias("stamp"),
-                           F.floor(F.col("line_no") / block_lines).alias("block"))
+    block = F.floor(F.col("line_no") / block_lines).alias("block")
+    stamped = lines.select("db_id", "line_no", "text", parse_stamp("text").alias("stamp"), block)
+    once = Window.partitionBy("db_id", "block", "line_no", "text").orderBy("line_no")
     inside = Window.partitionBy("db_id", "block").orderBy("line_no") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = stamped.withColumn("inner_ts", F.last("stamp", ignorenulls=True).over(inside))
+    filled = (stamped.repartition("db_id", "block")
+              .withColumn("_copy", F.row_number().over(once))
+              .filter(F.col("_copy") == 1)
+              .withColumn("inner_ts", F.last("stamp", ignorenulls=True).over(inside)))
     blocks = stamped.groupBy("db_id", "block").agg(
         F.max(F.when(F.col("stamp").isNotNull(), F.struct("line_no", "stamp"))).alias("last"))
     earlier = Window.partitionBy("db_id").orderBy("block") \
         .rowsBetween(Window.unboundedPreceding, -1)
     carry = blocks.select("db_id", "block",
                           F.last(F.col("last.stamp"), ignorenulls=True).over(earlier).alias("carry"))
-    out = filled.filter(F.col("stamp").isNull() & F.col("text").isNotNull()).join(
-        carry, ["db_id", "block"], "left")
+    out = (filled.filter(F.col("stamp").isNull() & F.col("text").isNotNull())
+           .join(carry, ["db_id", "block"], "left"))
     ts = F.coalesce(F.col("inner_ts"), F.col("carry"))
     return out.select("db_id", "line_no", ts.alias("ts"), "text").filter(F.col("ts").isNotNull())
 
@@ -168,15 +215,18 @@ def log_incidents(digest: DataFrame) -> DataFrame:
 
 def alert_log_incident_digest(alert_lines: DataFrame, instances: DataFrame,
                               block_lines: int = BLOCK_LINES) -> DataFrame:
-    """The whole log pipeline: load, timestamp, drop routine noise, keep messages since the
+    """The whole log pipeline: load, drop routine noise, timestamp, keep messages since the
     previous audit and list the incidents per day with their counts.
 
-    Noise is dropped after the fill: routine messages never are timestamp
-    lines, so every remaining message keeps the stamp it would have had.
+    Noise is dropped before the fill but timestamp lines are always kept, so
+    every remaining message gets the stamp it has in the full log while the
+    fill handles fewer lines.
     """
-    messages = log_timestamp_fill(log_lines_load(alert_lines), block_lines)
-    messages = log_noise_filter(messages, instances)
-    return log_incidents(log_daily_digest(messages, instances))
+    lines = prepare_lines(alert_lines)
+    lines = lines.filter(parse_stamp("text").isNotNull()
+                         | (F.col("text").isNotNull() & ~is_noise("text")))
+    lines = drop_own_instance_lines(lines, instances)
+    return log_incidents(log_daily_digest(log_timestamp_fill(lines, block_lines), instances))
 
 
 def log_size_check(alert_lines: DataFrame, warn_mib: int = 100) -> DataFrame:
@@ -185,7 +235,7 @@ def log_size_check(alert_lines: DataFrame, warn_mib: int = 100) -> DataFrame:
     The size is the UTF-8 length of its distinct lines plus one newline each,
     which is the size of the log file they were read from.
     """
-    lines = alert_lines.dropDuplicates(["db_id", "line_no"])
+    lines = alert_lines.distinct()
     size = lines.groupBy("db_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.octet_length("text") + 1).alias("bytes"))
@@ -212,12 +262,12 @@ _STAMP_SQL = """CASE WHEN regexp_matches(text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9
 
 LOG_LINES_LOAD_SQL = """
 SELECT db_id, line_no, nullif(regexp_replace(text, '^ +', ''), '') AS text
-FROM (SELECT DISTINCT ON (db_id, line_no) * FROM alert_lines) WHERE length(text) <= 2000
+FROM (SELECT DISTINCT * FROM alert_lines) WHERE length(text) <= 2000
 """
 
 LOG_TIMESTAMP_FILL_SQL = """
 WITH l AS (SELECT db_id, line_no, nullif(regexp_replace(text, '^ +', ''), '') AS text
-           FROM (SELECT DISTINCT ON (db_id, line_no) * FROM alert_lines) WHERE length(text) <= 2000),
+           FROM (SELECT DISTINCT * FROM alert_lines) WHERE length(text) <= 2000),
 s AS (SELECT *, {stamp} AS stamp FROM l),
 f AS (SELECT db_id, line_no, text, stamp,
              max(CASE WHEN stamp IS NOT NULL THEN line_no END)

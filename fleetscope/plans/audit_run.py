@@ -54,9 +54,7 @@ def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]
                                              f.tablespaces, inst, f.segments)
     perf = f.perf_counters
     mem = history.memory_growth(history.snapshot_memory(perf, f.parameters), perf.select(*K).distinct())
-    messages = logs.log_noise_filter(
-        logs.log_timestamp_fill(logs.log_lines_load(f.alert_lines)), inst)
-    incidents = logs.log_incidents(logs.log_daily_digest(messages, inst)).join(latest, "db_id")
+    incidents = logs.alert_log_incident_digest(f.alert_lines, inst).join(latest, "db_id")
     per_day = redo.switches_per_day(f.redo_switches, as_of).join(latest, "db_id")
     log_size = logs.log_size_check(f.alert_lines).join(latest, "db_id")
     jobs_ = workload.job_last_status(f.job_runs, as_of).join(latest, "db_id")

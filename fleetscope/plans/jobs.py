@@ -340,12 +340,12 @@ def log_noise_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_timestamp_fill(spark: SparkSession, root: str) -> DataFrame:
-    return logs.log_timestamp_fill(logs.log_lines_load(Fleet(spark, root).alert_lines))
+    return logs.log_timestamp_fill(logs.prepare_lines(Fleet(spark, root).alert_lines))
 
 
 def log_daily_digest(spark: SparkSession, root: str) -> DataFrame:
     f = Fleet(spark, root)
-    messages = logs.log_timestamp_fill(logs.log_lines_load(f.alert_lines))
+    messages = logs.log_timestamp_fill(logs.prepare_lines(f.alert_lines))
     return logs.log_daily_digest(messages, f.instances)
 
 
