@@ -142,3 +142,57 @@ WHERE g.d_used > 0 AND c.used_mib > 0.8 * c.max_mib
 
 
 FLEET_GROWTH_WATCH_SQL = _fleet_growth_watch_sql()
+
+
+def tablespace_forecast(capacity: DataFrame, growth: DataFrame, days: DataFrame,
+                        warn_days: int = 90, alert_days: int = 30) -> DataFrame:
+    """Days until each data tablespace is full at its growth rate since the previous audit.
+
+    The rate is the used MiB gained per day between the two audits.  Full in
+    under ``alert_days`` days is ALERT, under ``warn_days`` WARN; a tablespace
+    that did not grow is OK, and one that is new since the previous audit NA.
+    """
+    from fleetscope.operators.common import with_previous
+    prev = with_previous(days)
+    g = growth.filter(F.col("tablespace").isNotNull()).select(*K, "tablespace", "d_used", "is_new")
+    both = (capacity.select(*K, "tablespace", "used_mib", "max_mib", "free_mib")
+            .join(g, K + ["tablespace"]).join(prev, K, "left"))
+    elapsed = F.datediff(F.col("snap_date"), F.col("prev_date"))
+    rate = F.try_divide(F.col("d_used").cast("double"), elapsed.cast("double"))
+    to_full = (F.when(F.col("free_mib") <= 0, F.lit(0))
+               .when(rate > 0, F.floor(F.col("free_mib").cast("double") / rate)))
+    severity = (F.when(F.col("is_new"), NA)
+                .when(to_full.isNull(), "OK")
+                .when(to_full < alert_days, "ALERT")
+                .when(to_full < warn_days, "WARN")
+                .otherwise("OK"))
+    return both.select(*K, "tablespace", "used_mib", "max_mib", "free_mib",
+                       elapsed.alias("days_between"), F.round(rate, 2).alias("mib_per_day"),
+                       to_full.cast("bigint").alias("days_to_full"), severity.alias("severity"))
+
+
+def _tablespace_forecast_sql() -> str:
+    from fleetscope.operators.history import TABLESPACE_GROWTH_SQL
+    from fleetscope.operators.storage import TABLESPACE_CAPACITY_SQL
+    return f"""
+WITH c AS ({TABLESPACE_CAPACITY_SQL}),
+g AS ({TABLESPACE_GROWTH_SQL}),
+d AS (SELECT DISTINCT db_id, snap_date FROM db_tablespaces WHERE contents IN ('PERMANENT', 'TEMPORARY')),
+p AS (SELECT a.db_id, a.snap_date,
+             (SELECT max(b.snap_date) FROM d b WHERE b.db_id = a.db_id AND b.snap_date < a.snap_date) AS prev
+      FROM d a),
+j AS (SELECT c.db_id, c.snap_date, c.tablespace, c.used_mib, c.max_mib, c.free_mib, g.d_used, g.is_new,
+             date_diff('day', p.prev, c.snap_date) AS days_between,
+             g.d_used / nullif(date_diff('day', p.prev, c.snap_date), 0) AS rate
+      FROM c JOIN g ON g.db_id = c.db_id AND g.snap_date = c.snap_date AND g.tablespace = c.tablespace
+      LEFT JOIN p ON p.db_id = c.db_id AND p.snap_date = c.snap_date),
+k AS (SELECT *, CAST(CASE WHEN free_mib <= 0 THEN 0 WHEN rate > 0 THEN floor(free_mib / rate) END AS BIGINT) AS days_to_full FROM j)
+SELECT db_id, snap_date, tablespace, used_mib, max_mib, free_mib, days_between, round(rate, 2) AS mib_per_day,
+       days_to_full,
+       CASE WHEN is_new THEN 'NA' WHEN days_to_full IS NULL THEN 'OK' WHEN days_to_full < 30 THEN 'ALERT'
+            WHEN days_to_full < 90 THEN 'WARN' ELSE 'OK' END AS severity
+FROM k
+"""
+
+
+TABLESPACE_FORECAST_SQL = _tablespace_forecast_sql()

@@ -45,7 +45,10 @@ def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]
     cap = storage.tablespace_capacity(f.tablespaces, f.datafiles, f.segments, inst)
     files = storage.datafile_capacity(f.datafiles, f.tablespaces, inst)
     snap = history.snapshot_storage(f.tablespaces, f.datafiles, f.segments, inst)
-    growth = history.tablespace_growth(snap, tablespace_days(f)).withColumn(
+    days = tablespace_days(f)
+    raw_growth = history.tablespace_growth(snap, days)
+    forecast = findings.tablespace_forecast(cap, raw_growth, days)
+    growth = raw_growth.withColumn(
         "tablespace", F.coalesce(F.col("tablespace"), F.lit("(total)")))
     classes = storage.segment_class_growth(f.segments)
     config_rows = history.snapshot_config(inst, f.parameters)
@@ -93,6 +96,7 @@ def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]
             rows(storage.dropped_tablespaces(f.tablespaces), "storage", "dropped_tablespaces",
                  "tablespace", F.lit(None), "severity"),
             rows(growth, "storage", "tablespace_growth", "tablespace", "d_used", "used_severity"),
+            rows(forecast, "storage", "tablespace_forecast", "tablespace", "days_to_full", "severity"),
             rows(classes, "storage", "segment_class_growth", "cls", "delta",
                  delta_severity(F.col("delta"))),
         ],

@@ -214,6 +214,15 @@ def fleet_growth_watch(spark: SparkSession, root: str) -> DataFrame:
     return findings.fleet_growth_watch(cap, growth)
 
 
+def tablespace_forecast(spark: SparkSession, root: str) -> DataFrame:
+    f = Fleet(spark, root)
+    days = tablespace_days(f)
+    cap = storage.tablespace_capacity(f.tablespaces, f.datafiles, f.segments, f.instances)
+    growth = history.tablespace_growth(
+        history.snapshot_storage(f.tablespaces, f.datafiles, f.segments, f.instances), days)
+    return findings.tablespace_forecast(cap, growth, days)
+
+
 # Redo
 def switches_per_day(spark: SparkSession, root: str) -> DataFrame:
     f = Fleet(spark, root)
