@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, StringType
 
 from fleetscope.functions import delta_severity, mib, mib_dec, parse_number
 from fleetscope.functions.owners import EXCLUDED_SQL

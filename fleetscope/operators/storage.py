@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions import ALERT, OK, WARN, delta_severity, hi, is_app_owner, mib, mib_dec
+from fleetscope.functions import ALERT, OK, WARN, hi, is_app_owner, mib, mib_dec
 from fleetscope.functions.owners import EXCLUDED_SQL
 from fleetscope.operators.common import K, audit_properties, with_previous
 

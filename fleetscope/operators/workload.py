@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions import ALERT, INFO, NA, OK, WARN, hi, mib, parse_number
+from fleetscope.functions import ALERT, INFO, NA, OK, WARN, hi, mib
 from fleetscope.operators.common import K, counters, settings
 
 CPU_RATIO = "Database CPU Time Ratio"

@@ -16,9 +16,8 @@ import shutil
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetscope.operators.history import HISTORY_COLUMNS, HISTORY_SCHEMA, SCOPE, history_upsert
+from fleetscope.operators.history import HISTORY_COLUMNS, HISTORY_SCHEMA, history_upsert
 
 PARTITIONS = ["snap_date", "kind"]
 
@@ -66,6 +65,3 @@ class HistoryTable:
             hpath = jvm.org.apache.hadoop.fs.Path(stage)
             hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
-
-def scope_of(batch: DataFrame) -> DataFrame:
-    return batch.select(*SCOPE).distinct().withColumn("replaced", F.lit(True))

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from helpers import D1, D2, MIB, instance, table
+from helpers import D1, MIB, instance, table
 
 from fleetscope.operators import logs, memory, redo, schema, workload
 
