@@ -36,11 +36,15 @@ def audit_properties(instances: DataFrame) -> DataFrame:
         F.max("db_name").alias("db_name"),
         F.max("audit_user").alias("audit_user"),
         F.max(F.col("is_container").cast("int")).cast("boolean").alias("is_container"),
-        F.count(F.lit(1)).alias("n_instance_rows"),
-        F.countDistinct("instance_name").alias("n_instances"),
     )
 
 
+def instance_counts(instances: DataFrame) -> DataFrame:
+    """Number of distinct instances per audit (two or more for a clustered database)."""
+    return instances.select(*K, "instance_name").distinct().groupBy(*K).agg(
+        F.count(F.lit(1)).alias("n_instances"))
+
+
 def with_previous(audit_keys: DataFrame, key: str = "db_id", day: str = "snap_date") -> DataFrame:
     """Add ``prev_date``: the latest earlier audit day of the same database.
 

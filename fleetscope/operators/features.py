@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions import ALERT, NA, OK, WARN, is_app_owner, parse_number
-from fleetscope.operators.common import K, audit_properties, settings
+from fleetscope.operators.common import K, audit_properties, instance_counts, settings
 
 EXPORT = "Oracle Utility Datapump (Export)"
 DATA_GUARD = "Data Guard"
@@ -205,7 +205,7 @@ def licensed_option_usage(feature_usage: DataFrame, schema_objects: DataFrame,
                  .select(*K, F.lit("Multitenant").alias("option"),
                          F.lit("container database").alias("what")))
     live = settings(parameters, ["cluster_database", "inmemory_size"])
-    clustered = (live.join(props, K)
+    clustered = (live.join(instance_counts(instances), K)
                  .filter((F.upper(F.trim(F.col("cluster_database"))) == "TRUE")
                          & (F.col("n_instances") > 1))
                  .select(*K, F.lit("Real Application Clusters").alias("option"),

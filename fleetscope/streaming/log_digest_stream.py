@@ -131,7 +131,11 @@ def open_days(spark: SparkSession, checkpoint: str) -> DataFrame:
                        F.col("e.n").alias("n"))
 
 
-def run_log_digest(spark: SparkSession, root: str, out_dir: str, max_files: int | None = None) -> DataFrame:
+MAX_FILES_PER_BATCH = 16
+
+
+def run_log_digest(spark: SparkSession, root: str, out_dir: str,
+                   max_files: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     sink, checkpoint = os.path.join(out_dir, "days"), os.path.join(out_dir, "checkpoint")
     plan = log_digest(read_stream(spark, root, "alert_lines", max_files))
     run_available(plan.writeStream.outputMode("append").format("parquet").option("path", sink),
