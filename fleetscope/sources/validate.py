@@ -36,7 +36,10 @@ def conform(raw: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
             src = F.col(field.name)
             if isinstance(field.dataType, StringType):
                 src = src.cast("string")
-                cast = F.when(src == "", None).otherwise(src)
+                cast = F.nullif(src, F.lit(""))
+                cols.append(cast.alias(field.name))
+                bad.append(F.lit(None).cast("string"))
+                continue
             else:
                 blank = F.trim(src.cast("string")) == ""
                 src = F.when(blank, None).otherwise(src)
