@@ -12,6 +12,7 @@ of the fleet's lines is therefore spread over many tasks.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,33 +95,36 @@ def parse_stamp(text) -> F.Column:
             .when(text.rlike(ENGLISH_STAMP), english.cast("timestamp_ntz")))
 
 
-def like_to_regex(pattern: str) -> str:
-    """A SQL LIKE pattern as an equivalent regular expression for ``rlike`` (which searches)."""
-    body = pattern
-    head = "" if body.startswith("%") else "^"
-    tail = "" if body.endswith("%") else "$"
-    body = body.strip("%")
-    return head + "".join(".*" if c == "%" else "." if c == "_" else re.escape(c) for c in body) + tail
+def _literal_piece(pattern: str) -> str:
+    """The longest run of plain characters in a LIKE pattern (every match contains it)."""
+    return max(re.split(r"[%_]", pattern), key=len)
 
 
-def _alternation(patterns) -> str:
-    return "(?s)" + "|".join(f"(?:{like_to_regex(p)})" for p in patterns)
+def _like(text, pattern: str) -> F.Column:
+    """``text LIKE pattern``, cheap first where the pattern needs a regular expression.
 
-
-NOISE_REGEX = _alternation([p for p, ignore_case in NOISE_PATTERNS if not ignore_case]
-                           + [LOG_ALLOCATION_PATTERN])
-NOISE_REGEX_ANY_CASE = _alternation([p for p, ignore_case in NOISE_PATTERNS if ignore_case])
+    Spark turns ``abc%``, ``%abc`` and ``%abc%`` into byte comparisons, but a
+    pattern with ``_`` or several inner ``%`` is run as a regular expression.
+    Such a pattern is preceded by a ``contains`` of its longest literal piece,
+    which every matching line has, so most lines never reach the expression.
+    """
+    plain = "_" not in pattern and "%" not in pattern.strip("%")
+    return text.like(pattern) if plain else text.contains(_literal_piece(pattern)) & text.like(pattern)
 
 
 def is_noise(text) -> F.Column:
     """True for a routine message: one of the listed patterns or the log-allocation message.
 
-    The patterns are folded into two regular expressions (case-sensitive, and
-    matched on the lower-cased text), which keeps the filter small enough for
-    whole-stage code generation.
+    Each pattern is its own ``LIKE`` (lower-cased on both sides where the
+    case is ignored), which keeps every test inside generated code and lets
+    the common shapes run as plain substring checks.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return text.rlike(NOISE_REGEX) | F.lower(text).rlike(NOISE_REGEX_ANY_CASE)
+    lower = F.lower(text)
+    tests = [_like(lower, p.lower()) if ignore_case else _like(text, p)
+             for p, ignore_case in NOISE_PATTERNS]
+    tests.append(_like(text, LOG_ALLOCATION_PATTERN))
+    return reduce(lambda a, b: a | b, tests)
 
 
 def drop_own_instance_lines(lines: DataFrame, instances: DataFrame) -> DataFrame:
@@ -157,20 +161,21 @@ def log_timestamp_fill(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Data
     blank and stamp lines.  The lines are shuffled once, by database and
     block; within a block one window drops repeats and a second, on the same
     partitioning and order, carries the last stamp forward.  Each block's
-    last stamp comes from a separate partial aggregate of the lines (``max``
-    needs no de-duplication) and reaches later blocks through a window over
-    that summary, one row per block.
+    last stamp comes from an aggregate of the same shuffled lines (already
+    partitioned by block, so the shuffle is reused and the lines are read
+    once) and reaches later blocks through a window over that summary, one
+    row per block.
     """
     block = F.floor(F.col("line_no") / block_lines).alias("block")
     stamped = lines.select("db_id", "line_no", "text", parse_stamp("text").alias("stamp"), block)
     once = Window.partitionBy("db_id", "block", "line_no", "text").orderBy("line_no")
     inside = Window.partitionBy("db_id", "block").orderBy("line_no") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = (stamped.repartition("db_id", "block")
-              .withColumn("_copy", F.row_number().over(once))
-              .filter(F.col("_copy") == 1)
-              .withColumn("inner_ts", F.last("stamp", ignorenulls=True).over(inside)))
-    blocks = stamped.groupBy("db_id", "block").agg(
+    distinct_lines = (stamped.repartition("db_id", "block")
+                      .withColumn("_copy", F.row_number().over(once))
+                      .filter(F.col("_copy") == 1))
+    filled = distinct_lines.withColumn("inner_ts", F.last("stamp", ignorenulls=True).over(inside))
+    blocks = distinct_lines.groupBy("db_id", "block").agg(
         F.max(F.when(F.col("stamp").isNotNull(), F.struct("line_no", "stamp"))).alias("last"))
     earlier = Window.partitionBy("db_id").orderBy("block") \
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -220,12 +225,13 @@ def alert_log_incident_digest(alert_lines: DataFrame, instances: DataFrame,
 
     Noise is dropped before the fill but timestamp lines are always kept, so
     every remaining message gets the stamp it has in the full log while the
-    fill handles fewer lines.
+    fill handles fewer lines.  Own instance-name lines are looked up first,
+    so that lookup passes over the log with its cheap shape test alone; as
+    neither step looks past its own line, the order does not change the result.
     """
-    lines = prepare_lines(alert_lines)
+    lines = drop_own_instance_lines(prepare_lines(alert_lines), instances)
     lines = lines.filter(parse_stamp("text").isNotNull()
                          | (F.col("text").isNotNull() & ~is_noise("text")))
-    lines = drop_own_instance_lines(lines, instances)
     return log_incidents(log_daily_digest(log_timestamp_fill(lines, block_lines), instances))
 
 

@@ -18,10 +18,20 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Lets HotSpot compile generated methods over its 8000-byte limit.  The log
+# filters (routine-message patterns and timestamp shapes in one predicate)
+# generate such a method, which otherwise runs interpreted at a fraction of
+# the speed.  Cluster configurations should carry the same flag.
+JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
+
 
 def build_session(master: str | None = None, app_name: str = "fleetscope",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the audit jobs assume."""
+    """Create (or reuse) a session with the settings the audit jobs assume.
+
+    JVM options apply only when this call starts the JVM; a session that
+    already exists (as under spark-submit) keeps its own.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -29,6 +39,8 @@ def build_session(master: str | None = None, app_name: str = "fleetscope",
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
+    for side in ("driver", "executor"):
+        conf.setdefault(f"spark.{side}.extraJavaOptions", JIT_OPTIONS)
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -127,3 +127,35 @@ def test_job_last_status_keeps_ties_and_jobs_without_runs(spark):
     got = sorted((r.job_name, r.last_status or "", r.severity)
                  for r in workload.job_last_status(table(spark, "job_runs", runs), as_of).collect())
     assert got == [("J", "FAILED", "WARN"), ("J", "SUCCEEDED", "OK"), ("OLD", "", "NA")]
+
+
+def _like_brute(text: str, pattern: str) -> bool:
+    """SQL LIKE by plain recursion: '%' any run of characters, '_' exactly one."""
+    if not pattern:
+        return not text
+    head, rest = pattern[0], pattern[1:]
+    if head == "%":
+        return any(_like_brute(text[i:], rest) for i in range(len(text) + 1))
+    if not text:
+        return False
+    return (head == "_" or head == text[0]) and _like_brute(text[1:], rest)
+
+
+def test_noise_patterns_match_like_semantics(spark):
+    texts = []
+    for pattern, _ in logs.NOISE_PATTERNS + ((logs.LOG_ALLOCATION_PATTERN, False),):
+        filled = pattern.replace("%", " x ").replace("_", "Z").strip()
+        texts += [filled, filled.upper(), filled.lower(), "pre " + filled, filled[:-1],
+                  filled.replace(" x ", "\n"), filled[1:]]
+    texts += ["Current log# 1 seq# 2", "Private_strands", "PrivateXstrands", "Privatestrands",
+              "ARC:", "ARC9: started", "Thread 12 cannot allocate new log, sequence 3", "", None]
+    rows = [dict(db_id=1, line_no=i, text=t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "db_id long, line_no long, text string")
+    got = {r.line_no: r.noise for r in df.select("line_no", logs.is_noise("text").alias("noise")).collect()}
+    for i, t in enumerate(texts):
+        if t is None:
+            assert got[i] is None
+            continue
+        want = any(_like_brute(t.lower(), p.lower()) if ci else _like_brute(t, p)
+                   for p, ci in logs.NOISE_PATTERNS) or _like_brute(t, logs.LOG_ALLOCATION_PATTERN)
+        assert got[i] == want, (t, got[i], want)
