@@ -48,10 +48,20 @@ def audit_findings(audit_keys: DataFrame, results: list[tuple[str, str, DataFram
     """Unite shaped check results ``(section, check, rows)``; a check with no row for an
     audit gets one NA row."""
     frames = [df.select(*FINDING_COLUMNS) for _, _, df in results]
-    allrows = frames[0]
-    for r in frames[1:]:
-        allrows = allrows.unionByName(r)
-    return with_placeholders(allrows, audit_keys, [(s, c) for s, c, _ in results])
+    return with_placeholders(union_all(frames), audit_keys, [(s, c) for s, c, _ in results])
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """One n-ary ``UNION ALL`` of frames with the same columns in the same order.
+
+    A chain of pairwise unions re-checks the growing plan at every step;
+    the statement is analysed once however many checks there are.
+    """
+    if len(frames) == 1:
+        return frames[0]
+    args = {f"part{i}": df for i, df in enumerate(frames)}
+    statement = " UNION ALL ".join(f"SELECT * FROM {{{name}}}" for name in args)
+    return frames[0].sparkSession.sql(statement, **args)
 
 
 def with_placeholders(allrows: DataFrame, audit_keys: DataFrame,

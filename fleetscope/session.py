@@ -16,6 +16,9 @@ SESSION_DEFAULTS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Skip capturing the Python call site of every DataFrame call; building the
+    # whole-audit plan makes thousands of such calls.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Lets HotSpot compile generated methods over its 8000-byte limit.  The log
