@@ -35,3 +35,16 @@ def test_grade_metrics_drops_rows_without_rule(spark):
                                   "metric string, limit double, margin double, direction string")
     got = sorted((r.metric, r.severity) for r in grade_metrics(metrics, rules).collect())
     assert got == [("cpu", "ALERT"), ("hit", "ALERT")]
+
+
+def test_union_all_keeps_every_row_of_every_frame(spark):
+    from fleetscope.operators.findings import union_all
+    schema = "a long, b string"
+    frames = [spark.createDataFrame([(1, "x"), (1, "x")], schema),
+              spark.createDataFrame([(None, None)], schema),
+              spark.createDataFrame([], schema),
+              spark.createDataFrame([(2, "y")], schema)]
+    got = sorted(union_all(frames).collect(), key=lambda r: (r.a is None, r.a or 0))
+    assert [tuple(r) for r in got] == [(1, "x"), (1, "x"), (2, "y"), (None, None)]
+    assert union_all(frames[:1]).count() == 2
+    assert union_all(frames).schema == frames[0].schema
