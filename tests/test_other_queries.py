@@ -2,6 +2,9 @@
 
 import datetime as dt
 import os
+import re
+
+import pytest
 
 from helpers import D1, D2, MIB, instance, table
 from pyspark.sql import functions as F
@@ -97,3 +100,76 @@ def test_software_inventory_and_summary_run_on_odd(spark, odd):
         "db_id", "snap_date").distinct().count()
     assert jobs.memory_summary(spark, odd).filter(F.col("mib").isNotNull()).count() > 0
     assert os.path.isdir(odd)
+
+
+def _like(text, pattern):
+    """SQL LIKE as a Python full match: '%' any run of characters, '_' exactly one."""
+    body = "".join(".*" if c == "%" else "." if c == "_" else re.escape(c) for c in pattern)
+    return re.fullmatch(body, text, re.S) is not None
+
+
+def _stamp(text):
+    if re.match(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}", text):
+        try:
+            return dt.datetime.strptime(text[:19], "%Y-%m-%dT%H:%M:%S")
+        except ValueError:
+            return None
+    if re.match(logs.ENGLISH_STAMP.replace(r"\d", "[0-9]").replace(r"\s", "[ \t\n\r\f\v]"), text):
+        try:
+            return dt.datetime.strptime(" ".join(text[4:].split()), "%b %d %H:%M:%S %Y")
+        except ValueError:
+            return None
+    return None
+
+
+def _incidents_brute_force(lines, instances):
+    """The incident digest computed line by line in plain Python."""
+    names = {}
+    for r in instances:
+        names.setdefault(r.db_id, set()).add(f"({r.instance_name})")
+    days = {}
+    for r in instances:
+        days.setdefault(r.db_id, set()).add(r.snap_date)
+    start = {}
+    for db, ds in days.items():
+        ordered = sorted(ds)
+        start[db] = ordered[-2] if len(ordered) > 1 else dt.date(ordered[-1].year, 1, 1)
+    by_db = {}
+    for db, no, text in set(lines):
+        if text is None or len(text) > logs.MAX_LINE:
+            continue
+        by_db.setdefault(db, []).append((no, text.lstrip(" ") or None))
+    digest = {}
+    for db, rows in by_db.items():
+        current = None
+        for _, text in sorted(rows, key=lambda r: r[0]):
+            if text is None:
+                continue
+            if any(_like(text.strip(" "), n) for n in names.get(db, ())):
+                continue
+            stamp = _stamp(text)
+            if stamp is not None:
+                current = stamp
+                continue
+            noise = any(_like(text.lower(), p.lower()) if ci else _like(text, p)
+                        for p, ci in logs.NOISE_PATTERNS) or _like(text, logs.LOG_ALLOCATION_PATTERN)
+            if noise or current is None or db not in start or current.date() < start[db]:
+                continue
+            low = text.lower()
+            incident = ("ORA-" in text or "TNS-" in text or "checkpoint not complete" in low
+                        or "create" in low or "drop" in low or "alter" in low
+                        or low.startswith("shutting down") or low.startswith("instance terminated"))
+            if incident:
+                first, n = digest.get((db, current.date(), text), (current, 0))
+                digest[(db, current.date(), text)] = (min(first, current), n + 1)
+    return digest
+
+
+@pytest.mark.parametrize("block_lines", [logs.BLOCK_LINES, 97])
+def test_incident_digest_matches_brute_force(spark, odd, block_lines):
+    f = Fleet(spark, odd)
+    got = {(r.db_id, r.day, r.text): (r.first_ts, r.n)
+           for r in logs.alert_log_incident_digest(f.alert_lines, f.instances, block_lines).collect()}
+    lines = [(r.db_id, r.line_no, r.text) for r in f.alert_lines.collect()]
+    expect = _incidents_brute_force(lines, f.instances.collect())
+    assert expect and got == expect
