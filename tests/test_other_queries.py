@@ -173,3 +173,19 @@ def test_incident_digest_matches_brute_force(spark, odd, block_lines):
     lines = [(r.db_id, r.line_no, r.text) for r in f.alert_lines.collect()]
     expect = _incidents_brute_force(lines, f.instances.collect())
     assert expect and got == expect
+
+
+def test_fleet_audit_run_writes_what_it_reports_and_reruns_cleanly(spark, odd, tmp_path):
+    from fleetscope.plans import audit_run
+    out = str(tmp_path / "run")
+    index = audit_run.fleet_audit_run(spark, odd, out).collect()
+    audits = {(r.db_id, r.snap_date) for r in Fleet(spark, odd).instances.select("db_id", "snap_date").collect()}
+    assert sorted((r.db_id, r.snap_date) for r in index) == sorted(audits)
+    written = spark.read.parquet(os.path.join(out, "findings")).select(*FINDING_COLUMNS)
+    expect = audit_run.audit_findings(spark, odd)
+    assert written.exceptAll(expect).count() == 0 and expect.exceptAll(written).count() == 0
+    history_rows = spark.read.parquet(os.path.join(out, "history")).count()
+    finding_rows_written = written.count()
+    audit_run.fleet_audit_run(spark, odd, out)
+    assert spark.read.parquet(os.path.join(out, "history")).count() == history_rows
+    assert spark.read.parquet(os.path.join(out, "findings")).count() == finding_rows_written
