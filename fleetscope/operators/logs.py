@@ -239,12 +239,17 @@ def log_size_check(alert_lines: DataFrame, warn_mib: int = 100) -> DataFrame:
     """Size of each database's landed server log; ``warn_mib`` MiB or more is WARN.
 
     The size is the UTF-8 length of its distinct lines plus one newline each,
-    which is the size of the log file they were read from.
+    which is the size of the log file they were read from.  Repeated rows of a
+    line number are copies, so lines are told apart by line number, byte
+    length and a 64-bit hash of the text: the shuffle that removes copies
+    carries four numbers per line instead of its text.
     """
-    lines = alert_lines.distinct()
+    keyed = alert_lines.select("db_id", "line_no", F.octet_length("text").alias("len"),
+                               F.xxhash64("text").alias("h"))
+    lines = keyed.distinct()
     size = lines.groupBy("db_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.octet_length("text") + 1).alias("bytes"))
+        F.sum(F.col("len") + 1).alias("bytes"))
     return size.select("db_id", "lines", "bytes", mib("bytes").alias("mib"),
                        F.when(F.col("bytes") >= warn_mib * 1048576, WARN).otherwise(OK)
                        .alias("severity"))
