@@ -28,6 +28,20 @@ SESSION_DEFAULTS = {
 JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
 
 
+def session_conf(shuffle_partitions: int | None = None, extra: dict | None = None) -> dict:
+    """The settings a session is built with: defaults, then the caller's, which win.
+
+    The JIT flag is added only where the caller names no JVM options of its own.
+    """
+    conf = dict(SESSION_DEFAULTS)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf.update(extra or {})
+    for side in ("driver", "executor"):
+        conf.setdefault(f"spark.{side}.extraJavaOptions", JIT_OPTIONS)
+    return conf
+
+
 def build_session(master: str | None = None, app_name: str = "fleetscope",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the audit jobs assume.
@@ -38,13 +52,7 @@ def build_session(master: str | None = None, app_name: str = "fleetscope",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    conf = dict(SESSION_DEFAULTS)
-    if shuffle_partitions:
-        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf.update(extra or {})
-    for side in ("driver", "executor"):
-        conf.setdefault(f"spark.{side}.extraJavaOptions", JIT_OPTIONS)
-    for key, value in conf.items():
+    for key, value in session_conf(shuffle_partitions, extra).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

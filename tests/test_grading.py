@@ -48,3 +48,4 @@ def test_union_all_keeps_every_row_of_every_frame(spark):
     assert [tuple(r) for r in got] == [(1, "x"), (1, "x"), (2, "y"), (None, None)]
     assert union_all(frames[:1]).count() == 2
     assert union_all(frames).schema == frames[0].schema
+
