@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.llm.phrase_index import cut_words, merged
-from fleetscope.llm.texts import NO_ID, SPACE_PATTERN, keyed, slices
+from fleetscope.llm.texts import SPACE_CHARS, SPACE_PATTERN, keyed, plain_id, slices
 
 SLICE_BYTES = 4 << 20
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 FOUND = "hash long, doc long, at long, n int, sure boolean"
-LAST = np.uint64(2**64 - 1)
+#: The low half of a packed pair of numbers.
+LOW = 2**31 - 1
 
 
 def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -159,10 +160,9 @@ def repeats(docs: DataFrame, length: int, window: int) -> DataFrame:
 
 
 def by_text(runs: DataFrame) -> DataFrame:
-    """Runs gathered per text: (doc, crc, runs)."""
-    word = F.col("at").bitwiseAND(F.lit(2**31 - 1)).cast("int").alias("start")
-    return runs.groupBy("doc", F.shiftright("at", 31).alias("crc")).agg(
-        F.collect_list(F.struct(word, "n")).alias("runs"))
+    """Runs gathered per text: (doc, crc, runs), each run packed as first word << 31 | number of windows."""
+    run = F.shiftleft(F.col("at").bitwiseAND(F.lit(LOW)), 31).bitwiseOR(F.col("n").cast("long"))
+    return runs.groupBy("doc", F.shiftright("at", 31).alias("crc")).agg(F.collect_list(run).alias("runs"))
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, first: int = 10) -> DataFrame:
@@ -173,7 +173,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, first: int = 10) -> DataFr
     the same one.  Windows are judged on the texts as they come.  Words are
     parted by ASCII white space and compared as they are.  What stands
     between removed words goes with them.  ``removed`` has n_words (before)
-    and n_removed.  Null texts have no words and stay null.  A null doc_id
+    and n_removed.  Null texts have no words and become empty.  A null doc_id
     comes before all others.  Rows with the same id and text count as one
     document, and each gets its result.  Columns of ``docs`` named
     ``removed``, ``doc``, ``crc`` or ``runs`` are replaced or dropped.
@@ -184,22 +184,22 @@ def remove_repeats(docs: DataFrame, window: int = 20, first: int = 10) -> DataFr
     for length in levels(window, first):
         source = texts
         if runs is not None:
-            near = F.flatten(F.transform("runs", lambda r: F.sequence(r["start"], r["start"] + r["n"] - 1)))
+            near = F.flatten(F.transform("runs", lambda r: F.sequence(
+                F.shiftright(r, 31), F.shiftright(r, 31) + r.bitwiseAND(F.lit(LOW)) - 1)))
             source = texts.join(by_text(runs), ["doc", "crc"]).select("doc", "crc", "text", near.alias("near"))
         runs = repeats(source, length, window)
 
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    marked = docs.withColumns({"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "crc": F.crc32(text)})
-    marked = marked.join(by_text(runs), ["doc", "crc"], "left").drop("doc", "crc")
-    marked = marked.withColumns({"text": F.col("text").cast("binary"),
-                                 "removed": F.lit(None).cast("struct<n_words:long,n_removed:long>")})
+    # With no columns but these two, the texts are dealt out by document once, for all joins.
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    marked = keyed(docs, *others).join(by_text(runs), ["doc", "crc"], "left").drop("crc")
+    marked = marked.withColumn("removed", F.lit(None).cast("struct<n_words:long,n_removed:long>"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, SLICE_BYTES):
             texts, removed = [], []
             for text, found in zip(part.column("text").to_pylist(), part.column("runs").to_pylist()):
-                spans = merged([(r["start"], r["start"] + r["n"] - 1 + window) for r in found or []])
-                removed.append((len((text or b"").split()), sum(b - a for a, b in spans)))
+                spans = merged([(r >> 31, (r >> 31) + (r & LOW) - 1 + window) for r in found or []])
+                removed.append((len(text.split()), sum(b - a for a, b in spans)))
                 texts.append(cut_words(text, spans, WORD) if spans else text)
             names = part.schema.names
             part = part.set_column(names.index("text"), part.schema.field("text"), pa.array(texts, pa.binary()))
@@ -208,11 +208,10 @@ def remove_repeats(docs: DataFrame, window: int = 20, first: int = 10) -> DataFr
             yield part.set_column(names.index("removed"), field, pa.array(values, field.type))
 
     done = marked.mapInArrow(cut, marked.schema)
-    return done.withColumn("text", F.col("text").cast("string")).drop("runs")
+    return done.select(plain_id().alias("doc_id"), F.col("text").cast("string").alias("text"), *others, "removed").select(
+        *docs.columns, "removed")
 
 
 def normal_spaces(text: str):
     """A text's words joined by one space."""
-    from fleetscope.llm.texts import SPACE_CHARS
-
     return F.regexp_replace(F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(SPACE_CHARS)), SPACE_PATTERN, " ")

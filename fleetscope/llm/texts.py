@@ -47,11 +47,14 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` as (doc, crc, text): a never-null id, a checksum that tells rows of one id apart, UTF-8 bytes."""
+def keyed(docs: DataFrame, *more: str) -> DataFrame:
+    """``docs`` as (doc, crc, text): a never-null id, a checksum that tells rows of one id apart, UTF-8 bytes.
+
+    ``more`` names columns to keep beside them.
+    """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
-                       F.crc32(text).alias("crc"), text.alias("text"))
+                       F.crc32(text).alias("crc"), text.alias("text"), *more)
 
 
 def plain_id(column: str = "doc"):
