@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm.texts import slices
 
-TABLE_WORDS = 500_000
-SLICE_BYTES = 4 << 20
+TABLE_WORDS = 300_000
+SLICE_BYTES = 1 << 20
 
 
 class WordTable:
