@@ -42,11 +42,11 @@ class PieceCounts:
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         if any("▁" in self.model.id_to_piece(i).lstrip("▁") for i in range(self.model.get_piece_size())):
             raise ValueError("this model has pieces that reach over a space")
-        self.counts: dict[bytes, int] = {}
+        self.counts: dict[bytes, int] = {b"": 1}
 
     def add(self, found: set[bytes]) -> None:
         if len(self.counts) + len(found) > TABLE_ENTRIES:
-            self.counts.clear()
+            self.counts = {b"": 1}  # a space with nothing after it is a piece of its own
         new = [x for x in found if x not in self.counts]
         ids = self.model.encode([x.decode() for x in new], num_threads=1) if new else []
         self.counts.update(zip(new, map(len, ids)))
