@@ -51,8 +51,11 @@ def laid_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8), np.cumsum(steps) - steps
 
 
-def answers(data: np.ndarray, tables: tuple[np.ndarray, np.ndarray], where: bool = False):
-    """The strongest answer of each filter in each step, and with ``where`` its place in the data."""
+def answers(data: np.ndarray, starts: np.ndarray, tables: tuple[np.ndarray, np.ndarray], where: bool = False):
+    """The strongest answer of each filter in each step, and with ``where`` its place in the data.
+
+    The last step of a text is filling and answers 0, whatever text comes next.
+    """
     pairs = np.zeros(len(data), np.intp)
     pairs[:-1] = data[:-1].astype(np.intp) << 8 | data[1:]
     best = np.empty((len(data) // STEP, len(tables[0])), np.float32)
@@ -64,6 +67,7 @@ def answers(data: np.ndarray, tables: tuple[np.ndarray, np.ndarray], where: bool
         if where:
             places[:, f] = out.argmax(axis=1) + np.arange(len(out)) * STEP
         best[:, f] = out.max(axis=1)
+    best[np.append(starts[1:], len(best)) - 1] = 0
     return (best, places) if where else best
 
 
@@ -86,7 +90,7 @@ def pooled(best: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def score(network: Network, texts: list[bytes], tables: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
     """The probability of label 1 for each text; an empty text is one chunk of zeros."""
     data, starts = laid_out([t or b"\0" for t in texts])
-    features = pooled(answers(data, tables or network.tables()), starts)[1]
+    features = pooled(answers(data, starts, tables or network.tables()), starts)[1]
     return 1 / (1 + np.exp(-(features @ network.weights + network.bias)))
 
 
@@ -107,7 +111,7 @@ def train(texts: list[bytes], labels: np.ndarray, seed: int = 7) -> Network:
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parts]
     column = np.arange(FILTERS)
     for turn in range(1, ROUNDS + 1):
-        best, places = answers(data, net.tables(), where=True)
+        best, places = answers(data, starts, net.tables(), where=True)
         chunks, features = pooled(best, starts)
         error = (1 / (1 + np.exp(-(features @ parts[1] + parts[2][0]))) - labels) * share
         # The mean passes a text's error to all its chunks, the maximum to the first that attains it.
