@@ -147,46 +147,7 @@ FROM m LEFT JOIN d USING (db_id, snap_date) LEFT JOIN f USING (db_id, snap_date)
 """
 
 
-def software_inventory(instances: DataFrame, feature_usage: DataFrame) -> DataFrame:
-    """Per audit: the product release, the component versions present and the options in use.
-
-    Without a patch or component registry in the landed data, components are
-    the distinct versions that feature statistics are recorded under (an
-    upgraded database keeps rows of its older release) and options are the
-    features currently in use.
-    """
-    release = instances.groupBy(*K).agg(
-        F.max("major_version").cast("string").alias("version"),
-        F.max("platform").alias("status"))
-    release = release.select(*K, F.lit("release").alias("kind"), F.lit("database").alias("name"),
-                             "version", "status", F.lit(None).cast("timestamp_ntz").alias("time"))
-    comps = feature_usage.groupBy(*K, "version").agg(F.max("last_used").alias("time"))
-    comps = comps.select(*K, F.lit("component").alias("kind"), F.lit("features").alias("name"),
-                         "version", F.lit("RECORDED").alias("status"), "time")
-    opts = (feature_usage.filter(F.col("in_use") == F.lit(True))
-            .groupBy(*K, "name").agg(F.max("version").alias("version"),
-                                     F.max("last_used").alias("time")))
-    opts = opts.select(*K, F.lit("option").alias("kind"), "name", "version",
-                       F.lit("IN USE").alias("status"), "time")
-    return release.unionByName(comps).unionByName(opts)
-
-
-def recovery_area_usage(parameters: DataFrame) -> DataFrame:
-    """Recovery area location and size limit per audit, in GiB.
-
-    The landed settings carry the limit (``db_recovery_file_dest_size``) but not
-    the space used, so ``used_gib`` is NULL and the used-space band grades WARN
-    until used bytes are landed; an audit with no recovery area named is WARN.
-    """
-    live = settings(parameters, ["db_recovery_file_dest", "db_recovery_file_dest_size"],
-                    aliases={"db_recovery_file_dest": "path",
-                             "db_recovery_file_dest_size": "limit_text"})
-    limit_bytes = parse_number(F.col("limit_text"))
-    used_bytes = F.lit(None).cast("double")
-    named = F.col("path").isNotNull() & (F.trim(F.col("path")) != "")
-    return live.select(
-        *K, "path",
-        F.round(limit_bytes / 1073741824.0, 2).alias("limit_gib"),
-        F.round(used_bytes / 1073741824.0, 2).alias("used_gib"),
-        F.when(~named, WARN).otherwise(hi(used_bytes, limit_bytes * 0.8, limit_bytes * 0.1))
-         .alias("severity"))
+def software_inventory(registry: DataFrame) -> DataFrame:
+    """Per audit: the patch history, the installed components and the enabled options."""
+    kept = registry.filter(F.col("kind").isin("patch", "component") | ((F.col("kind") == "option") & F.col("enabled")))
+    return kept.select(*K, "kind", "id", "name", "version", "status", "applied").distinct()

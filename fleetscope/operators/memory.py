@@ -77,26 +77,3 @@ def memory_summary(perf: DataFrame, parameters: DataFrame) -> DataFrame:
         F.col("name").alias("item"), mib("b").alias("mib"))
     out = total_rows.unionByName(area_rows).unionByName(setting_rows)
     return out.withColumn("severity", F.lit(INFO))
-
-
-def memory_advice(parameters: DataFrame, instances: DataFrame) -> DataFrame:
-    """The point of the sizing advice curve that the audit currently sits on.
-
-    Advice applies from release 11 with cache advice on; the SGA curve is used
-    when no memory target is set, otherwise the whole-memory curve.  The landed
-    settings give the current size (factor 1); the other points of the curve
-    need the advice views, which are not landed.
-    """
-    props = audit_properties(instances).select(*K, "major_version")
-    live = settings(parameters, ["db_cache_advice", "memory_target", "sga_target", "sga_max_size"])
-    out = props.join(live, K)
-    memory_target = F.coalesce(parse_number(F.col("memory_target")), F.lit(0.0))
-    sga = F.coalesce(F.when(parse_number(F.col("sga_target")) > 0, parse_number(F.col("sga_target"))),
-                     parse_number(F.col("sga_max_size")))
-    on = (F.col("major_version") >= 11) & F.upper(F.trim(F.col("db_cache_advice"))).isin("ON", "READY")
-    return out.filter(on).select(
-        *K, F.when(memory_target == 0, "SGA").otherwise("MEMORY").alias("curve"),
-        F.round(F.when(memory_target == 0, sga).otherwise(memory_target) / 1048576.0)
-         .cast("bigint").alias("size_mib"),
-        F.lit(1.0).alias("factor"), F.lit(None).cast("bigint").alias("est_time"),
-        F.lit(True).alias("is_current"))

@@ -24,8 +24,9 @@ def distinct_switches(switches: DataFrame) -> DataFrame:
 def switches_per_day(switches: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Switches per calendar day over the ``days`` days before ``as_of``; over 120 is WARN."""
     end = _instant(as_of)
-    sw = distinct_switches(switches).filter(
-        (F.col("first_time") > end - F.expr(f"INTERVAL {int(days)} DAYS")) & (F.col("first_time") <= end))
+    # Copies of a switch share their time, so old history is left out before they are compared.
+    sw = distinct_switches(switches.filter(
+        (F.col("first_time") > end - F.expr(f"INTERVAL {int(days)} DAYS")) & (F.col("first_time") <= end)))
     n = sw.groupBy("db_id", F.to_date("first_time").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     return n.withColumn("severity", F.when(F.col("n") > DAILY_LIMIT, WARN).otherwise(OK))
 
@@ -42,8 +43,9 @@ GROUP BY ALL
 def switches_per_month(switches: DataFrame, as_of, days: int = 365) -> DataFrame:
     """Switches per month (first day of the month) over the ``days`` days before ``as_of``."""
     end = _instant(as_of)
-    sw = distinct_switches(switches).filter(
-        (F.col("first_time") > end - F.expr(f"INTERVAL {int(days)} DAYS")) & (F.col("first_time") <= end))
+    # Copies of a switch share their time, so old history is left out before they are compared.
+    sw = distinct_switches(switches.filter(
+        (F.col("first_time") > end - F.expr(f"INTERVAL {int(days)} DAYS")) & (F.col("first_time") <= end)))
     month = F.trunc(F.to_date("first_time"), "month")
     return sw.groupBy("db_id", month.alias("month")).agg(F.count(F.lit(1)).alias("n"))
 

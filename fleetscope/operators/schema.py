@@ -178,7 +178,7 @@ def empty_schemas(objects: DataFrame, segments: DataFrame) -> DataFrame:
     """Application users who own no segment at all (owning only views or code counts as empty)."""
     users = (_kind(objects, "user").filter(is_app_owner("owner"))
              .select(*K, F.col("owner").alias("username")).distinct())
-    owners = segments.select(*K, F.col("owner").alias("username"))
+    owners = segments.select(*K, F.col("owner").alias("username")).distinct()
     return users.join(owners, K + ["username"], "left_anti")
 
 
@@ -266,3 +266,19 @@ def app_owner_filter(segments: DataFrame, column: str = "owner") -> DataFrame:
 APP_OWNER_FILTER_SQL = """
 SELECT * FROM db_segments WHERE owner IS NOT NULL AND owner NOT IN ({excluded})
 """.replace("{excluded}", EXCLUDED_SQL)
+
+
+def compile_errors(code: DataFrame) -> DataFrame:
+    """Each object's first compile error with its source line, where there is one.
+
+    Texts are trimmed and cut to 240 characters; ``position`` counts from 0.
+    Objects in the recycle bin are left out.
+    """
+    place = [*K, "owner", "name", "type", "line"]
+    errors = (code.filter((F.col("kind") == "error") & (F.col("sequence") == 1) & ~F.col("name").startswith("BIN$"))
+              .dropDuplicates([*K, "owner", "name", "type"]))
+    source = (code.filter(F.col("kind") == "source").select(*place, F.substring(F.btrim("text", F.lit(" \t\r\n")), 1, 240)
+                                                            .alias("source")).dropDuplicates(place))
+    return errors.join(source, place, "left").select(
+        *place, (F.col("position") - 1).alias("position"), "source",
+        F.substring(F.btrim("text", F.lit(" \t\r\n")), 1, 240).alias("message"))

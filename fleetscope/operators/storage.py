@@ -7,6 +7,8 @@ segments never fans out into files x segments rows.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ def tablespace_capacity(tablespaces: DataFrame, datafiles: DataFrame, segments:
         *TS, "max_mib", "allocated_mib", "used_mib",
         mib_dec(F.col("max_mib") - F.col("used_mib")).alias("free_mib"),
         F.when(F.col("seg_blocks").isNull(), F.lit(OK))
-         .otherwise(hi(F.col("used_mib"), F.col("max_mib") * 0.8, F.col("max_mib") * 0.1))
+         .otherwise(hi(F.col("used_mib"), F.col("max_mib") * Decimal("0.8"), F.col("max_mib") * Decimal("0.1")))
          .alias("severity"),
         "status",
         F.when(F.col("status") != "ONLINE", F.lit(ALERT)).otherwise(F.lit(OK))
@@ -264,7 +266,7 @@ def datafile_capacity(datafiles: DataFrame, tablespaces: DataFrame, instances: D
         size.alias("size_mib"),
         mib(F.col("increment_blocks") * F.col("block_size")).alias("next_mib"),
         F.when(F.col("is_temp") & (F.col("max_bytes") == 0), size).otherwise(maxm).alias("max_mib"),
-        F.when(graded, hi(used, maxm * 0.8, maxm * 0.08)).otherwise(F.lit(OK)).alias("severity"),
+        F.when(graded, hi(used, maxm * Decimal("0.8"), maxm * Decimal("0.08"))).otherwise(F.lit(OK)).alias("severity"),
         F.when(~F.col("autoextend"), F.lit(WARN)).otherwise(F.lit(OK)).alias("autoextend_severity"),
         (F.col("prev_date").isNotNull() & F.col("was_there").isNull()).alias("is_new"))
 

@@ -163,14 +163,12 @@ FROM c WHERE rank <= 10
 
 def top_costly_statements(statements: DataFrame, k: int = 20) -> DataFrame:
     """The costliest cached statements by elapsed time per execution, with per-execution averages."""
-    st = statements.dropDuplicates(K + ["address"])
-
     def per(c: str) -> Column:
         return F.col(c) / F.col("executions")
 
-    eligible = st.filter((F.col("executions") > 50) & (F.col("elapsed_us") > 1000)
+    eligible = statements.filter((F.col("executions") > 50) & (F.col("elapsed_us") > 1000)
                          & F.col("command_type").isin(2, 3, 6, 7)
-                         & (per("buffer_gets") > 100))
+                         & (per("buffer_gets") > 100)).dropDuplicates(K + ["address"])
     shaped = eligible.select(
         *K, "address", "text", "executions",
         F.round(per("elapsed_us")).cast("bigint").alias("elapsed_per_exec"),
@@ -319,13 +317,19 @@ FROM j LEFT JOIN r ON r.db_id = j.db_id AND r.owner = j.owner AND r.job_name = j
 STATS_JOBS = ("GATHER_STATS_JOB", "BSLN_MAINTAIN_STATS_JOB", "AUTO_SPACE_ADVISOR_JOB")
 
 
-def stats_job_status(job_runs: DataFrame, as_of, jobs=STATS_JOBS) -> DataFrame:
-    """State of the statistics and automatic maintenance jobs: last run and its result.
+def stats_job_status(job_runs: DataFrame, instances: DataFrame, jobs=STATS_JOBS) -> DataFrame:
+    """Per audit, the statistics and maintenance jobs with their latest run up to the end of the audit day.
 
-    Jobs are the system-owned maintenance jobs whose name is listed or
-    contains ``STATS``; a job that never ran in the last 7 days is NA.
+    Jobs are those owned by the system whose name is listed or contains
+    ``STATS``; a job that had not run yet is NA.
     """
-    sysjobs = job_runs.filter((F.col("owner") == "SYS")
-                              & (F.col("job_name").isin(*jobs)
-                                 | F.upper(F.col("job_name")).contains("STATS")))
-    return job_last_status(sysjobs, as_of)
+    job = ["db_id", "owner", "job_name"]
+    runs = job_runs.filter((F.col("owner") == "SYS") & (F.col("job_name").isin(*jobs)
+                                                        | F.upper(F.col("job_name")).contains("STATS")))
+    seen = F.to_date("logged") <= F.col("snap_date")
+    last = F.max(F.when(seen, F.struct("logged", "status")))
+    out = runs.join(instances.select(*K).distinct(), "db_id").groupBy("snap_date", *job).agg(last.alias("last"))
+    severity = (F.when(F.col("last").isNull(), NA)
+                .when(F.upper(F.col("last.status")).isin(*FAILED_STATES), WARN).otherwise(OK))
+    return out.select(*K, "owner", "job_name", F.col("last.logged").alias("last_run"),
+                      F.col("last.status").alias("last_status"), severity.alias("severity"))

@@ -13,8 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.operators import (config, features, findings, history, logs, memory, ratios, redo,
-                                  schema, storage, workload)
+from fleetscope.operators import (config, features, findings, history, logs, memory, ratios, readings,
+                                  redo, schema, storage, trends, workload)
 from fleetscope.operators.common import K
 from fleetscope.plans.history_table import HistoryTable
 from fleetscope.session import work_dir
@@ -129,8 +129,7 @@ def instance_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def software_inventory(spark: SparkSession, root: str) -> DataFrame:
-    f = Fleet(spark, root)
-    return config.software_inventory(f.instances, f.feature_usage)
+    return config.software_inventory(Fleet(spark, root).registry)
 
 
 def nondefault_parameters(spark: SparkSession, root: str) -> DataFrame:
@@ -144,7 +143,8 @@ def archive_posture(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recovery_area_usage(spark: SparkSession, root: str) -> DataFrame:
-    return config.recovery_area_usage(Fleet(spark, root).parameters)
+    f = Fleet(spark, root)
+    return readings.recovery_area_usage(f.audit_readings, f.instances)
 
 
 # Features and licences
@@ -287,7 +287,7 @@ def job_last_status(spark: SparkSession, root: str) -> DataFrame:
 
 def stats_job_status(spark: SparkSession, root: str) -> DataFrame:
     f = Fleet(spark, root)
-    return workload.stats_job_status(f.job_runs, audit_as_of(f))
+    return workload.stats_job_status(f.job_runs, f.instances)
 
 
 # Memory and ratios
@@ -303,7 +303,7 @@ def memory_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def memory_advice(spark: SparkSession, root: str) -> DataFrame:
     f = Fleet(spark, root)
-    return memory.memory_advice(f.parameters, f.instances)
+    return readings.memory_advice(f.audit_readings, f.parameters, f.instances)
 
 
 def dictionary_cache_ratio(spark: SparkSession, root: str) -> DataFrame:
@@ -459,3 +459,49 @@ SELECT t.db_id, t.snap_date, t.metric, t.value,
             ELSE (CASE WHEN t.value < r.lim - r.margin THEN 'OK' WHEN t.value > r.lim + r.margin THEN 'ALERT' ELSE 'WARN' END) END AS severity
 FROM t JOIN r USING (metric)
 """
+
+
+# Single readings, code and trends
+def redo_file_status(spark: SparkSession, root: str) -> DataFrame:
+    f = Fleet(spark, root)
+    return readings.redo_file_status(f.redo_members, f.audit_readings)
+
+
+def log_wait_sessions(spark: SparkSession, root: str) -> DataFrame:
+    f = Fleet(spark, root)
+    return readings.log_wait_sessions(f.audit_readings)
+
+
+def full_scan_ratio(spark: SparkSession, root: str) -> DataFrame:
+    f = Fleet(spark, root)
+    return readings.full_scan_ratio(f.datafiles, f.tablespaces, f.audit_readings)
+
+
+def compile_errors(spark: SparkSession, root: str) -> DataFrame:
+    f = Fleet(spark, root)
+    return schema.compile_errors(f.code_lines)
+
+
+def fleet_error_trend(spark: SparkSession, root: str) -> DataFrame:
+    f = Fleet(spark, root)
+    return trends.fleet_error_trend(logs.log_timestamp_fill(logs.prepare_lines(f.alert_lines)))
+
+
+def fleet_patch_gap(spark: SparkSession, root: str) -> DataFrame:
+    f = Fleet(spark, root)
+    return trends.fleet_patch_gap(f.registry, f.instances)
+
+
+def counter_activity(spark: SparkSession, root: str) -> DataFrame:
+    f = Fleet(spark, root)
+    return trends.counter_activity(f.perf_counters, f.instances)
+
+
+def statement_regressions(spark: SparkSession, root: str) -> DataFrame:
+    f = Fleet(spark, root)
+    return trends.statement_regressions(f.sql_areas)
+
+
+def schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    f = Fleet(spark, root)
+    return trends.schema_drift(f.schema_objects)

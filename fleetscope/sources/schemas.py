@@ -50,9 +50,17 @@ SCHEMAS: dict[str, StructType] = {
     "schema_objects": _schema(*AUDIT, ("kind", S), ("owner", S), ("name", S), ("obj_type", S),
                               ("status", S), ("tablespace", S), ("ref_owner", S),
                               ("ref_name", S), ("num_value", L), ("detail", S)),
+    "redo_members": _schema(*AUDIT, ("group_id", L), ("path", S), ("type", S), ("status", S)),
+    "audit_readings": _schema(*AUDIT, ("kind", S), ("id", L), ("name", S), ("state", S),
+                              ("amount", L), ("total", L), ("factor", D)),
+    "code_lines": _schema(*AUDIT, ("kind", S), ("owner", S), ("name", S), ("type", S),
+                          ("sequence", L), ("line", L), ("position", L), ("text", S)),
+    "registry": _schema(*AUDIT, ("kind", S), ("id", S), ("name", S), ("version", S),
+                        ("status", S), ("applied", T), ("enabled", B)),
 }
 
 # Columns that a well-formed export never leaves empty; a row missing one is rejected.
+# Lines of logs and source code may be blank.
 REQUIRED: dict[str, tuple[str, ...]] = {
     "db_instances": ("db_id", "snap_date", "db_name", "instance_name", "host", "platform",
                      "major_version", "block_size", "created", "started", "log_mode", "role",
@@ -64,13 +72,17 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "db_segments": ("db_id", "snap_date", "owner", "name", "type", "tablespace", "bytes",
                     "blocks"),
     "redo_switches": ("db_id", "first_time", "first_change", "switch_change"),
-    "alert_lines": ("db_id", "line_no", "text"),
+    "alert_lines": ("db_id", "line_no"),
     "sql_areas": ("db_id", "snap_date", "address", "text", "command_type", "executions",
                   "parse_calls", "sorts", "disk_reads", "elapsed_us", "buffer_gets"),
     "perf_counters": ("db_id", "snap_date", "source", "item", "stat", "value"),
     "job_runs": ("db_id", "owner", "job_name", "logged"),
     "feature_usage": ("db_id", "snap_date", "name", "version", "detected", "in_use"),
     "schema_objects": ("db_id", "snap_date", "kind", "owner"),
+    "redo_members": ("db_id", "snap_date", "group_id", "path", "type"),
+    "audit_readings": ("db_id", "snap_date", "kind", "id"),
+    "code_lines": ("db_id", "snap_date", "kind", "owner", "name", "type", "sequence", "line"),
+    "registry": ("db_id", "snap_date", "kind", "id"),
 }
 
 EVENT_TABLES = ("redo_switches", "alert_lines", "job_runs")

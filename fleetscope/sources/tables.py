@@ -82,3 +82,19 @@ class Fleet:
     @cached_property
     def schema_objects(self) -> DataFrame:
         return self.table("schema_objects")
+
+    @cached_property
+    def redo_members(self) -> DataFrame:
+        return self.table("redo_members")
+
+    @cached_property
+    def audit_readings(self) -> DataFrame:
+        return self.table("audit_readings")
+
+    @cached_property
+    def code_lines(self) -> DataFrame:
+        return self.table("code_lines")
+
+    @cached_property
+    def registry(self) -> DataFrame:
+        return self.table("registry")

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = ("db_instances", "db_parameters", "db_tablespaces", "db_datafiles", "db_segments",
           "redo_switches", "alert_lines", "sql_areas", "perf_counters", "job_runs",
-          "feature_usage", "schema_objects")
+          "feature_usage", "schema_objects", "redo_members", "audit_readings", "code_lines", "registry")
 AS_OF_SQL = "(SELECT CAST(max(snap_date) + INTERVAL 1 DAY AS TIMESTAMP) FROM db_instances)"
 
 

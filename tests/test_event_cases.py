@@ -174,20 +174,10 @@ def test_stats_job_status_keeps_system_statistics_jobs_only(spark):
             dict(db_id=1, owner="APP", job_name="APP_STATS", logged=as_of - dt.timedelta(hours=1),
                  status="FAILED")]
     got = sorted((r.job_name, r.last_status or "", r.severity)
-                 for r in workload.stats_job_status(table(spark, "job_runs", runs), as_of).collect())
-    assert got == [("AUTO_SPACE_ADVISOR_JOB", "FAILED", "WARN"), ("GATHER_STATS_JOB", "SUCCEEDED", "OK"),
-                   ("nightly_stats_refresh", "", "NA")]
-
-
-def test_recovery_area_limit_and_missing_area(spark):
-    from fleetscope.operators import config
-    gib = 1073741824
-    params = [dict(db_id=1, snap_date=D1, scope="live", name="db_recovery_file_dest", value="+FRA"),
-              dict(db_id=1, snap_date=D1, scope="live", name="db_recovery_file_dest_size",
-                   value=f" {10 * gib} "),
-              dict(db_id=2, snap_date=D1, scope="live", name="db_recovery_file_dest", value="  "),
-              dict(db_id=2, snap_date=D1, scope="live", name="db_recovery_file_dest_size", value="oops"),
-              dict(db_id=3, snap_date=D1, scope="stored", name="db_recovery_file_dest", value="/fra")]
-    got = {r.db_id: (r.limit_gib, r.used_gib, r.severity)
-           for r in config.recovery_area_usage(table(spark, "db_parameters", params)).collect()}
-    assert got == {1: (10.0, None, "WARN"), 2: (None, None, "WARN")}
+                 for r in workload.stats_job_status(
+                     table(spark, "job_runs", runs), table(spark, "db_instances", [
+                         instance(snap_date=as_of.date()), instance(snap_date=dt.date(2026, 3, 8))])).collect())
+    # At the later audit all have run, long ago or not; at the earlier one only the oldest had.
+    assert got == [("AUTO_SPACE_ADVISOR_JOB", "", "NA"), ("AUTO_SPACE_ADVISOR_JOB", "FAILED", "WARN"),
+                   ("GATHER_STATS_JOB", "", "NA"), ("GATHER_STATS_JOB", "SUCCEEDED", "OK"),
+                   ("nightly_stats_refresh", "SUCCEEDED", "OK"), ("nightly_stats_refresh", "SUCCEEDED", "OK")]

@@ -84,20 +84,10 @@ def test_log_size_matches_brute_force(spark, odd):
     assert got == expect
 
 
-def test_memory_advice_current_point(spark):
-    inst = table(spark, "db_instances", [instance(snap_date=D1), instance(snap_date=D2, major_version=10)])
-    params = [dict(db_id=1, snap_date=d, scope="live", name=n, value=v, is_default=False)
-              for d in (D1, D2) for n, v in (("db_cache_advice", "ON"), ("memory_target", "0"),
-                                             ("sga_target", str(4096 * MIB)))]
-    rows = memory.memory_advice(table(spark, "db_parameters", params), inst).collect()
-    assert [(r.snap_date, r.curve, r.size_mib, r.is_current) for r in rows] == [(D1, "SGA", 4096, True)]
-
-
 def test_software_inventory_and_summary_run_on_odd(spark, odd):
     from fleetscope.plans import jobs
     inv = jobs.software_inventory(spark, odd)
-    assert inv.filter(F.col("kind") == "release").count() == Fleet(spark, odd).instances.select(
-        "db_id", "snap_date").distinct().count()
+    assert {r.kind for r in inv.select("kind").distinct().collect()} == {"patch", "component", "option"}
     assert jobs.memory_summary(spark, odd).filter(F.col("mib").isNotNull()).count() > 0
     assert os.path.isdir(odd)
 
