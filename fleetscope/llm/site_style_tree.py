@@ -142,7 +142,7 @@ def site_branches(pages: DataFrame) -> DataFrame:
     values = seen.groupBy("site", "path", "is_text", F.xxhash64("value").alias("value")).agg(F.sum("n").alias("n"))
     n = F.col("n")
     nodes = values.groupBy("site", "path", "is_text").agg(F.sum(n).alias("n"), F.sum(n * F.log(n)).alias("s"))
-    nodes = nodes.withColumn("importance", F.when(n < MIN_PAGES, 1.0).otherwise(1 - F.col("s") / n / F.log(n)))
+    nodes = staged(nodes.withColumn("importance", F.when(n < MIN_PAGES, 1.0).otherwise(1 - F.col("s") / n / F.log(n))), "site-nodes")
     # A branch has the texts of all nodes below it.
     steps = F.split("path", "/")
     above = F.transform(F.sequence(F.lit(2), F.greatest(F.size(steps), F.lit(2))),
