@@ -47,3 +47,9 @@ def pct2(x) -> Column:
 def parse_number(text) -> Column:
     """A setting's text as a number; surrounding spaces ignored, anything else NULL."""
     return F.trim(_c(text)).try_cast("double")
+
+
+def utc_instant(local_time: Column | str) -> Column:
+    """A time without zone as the instant it names in UTC, whatever the session's time zone."""
+    local_time = F.col(local_time) if isinstance(local_time, str) else local_time
+    return F.concat(local_time.cast("string"), F.lit("Z")).cast("timestamp")

@@ -27,6 +27,8 @@ ISO_STAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}"
 ENGLISH_STAMP = (r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
                  r" +\d{1,2} \d{2}:\d{2}:\d{2} \d{4}\s*$")
 
+MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
+
 # Routine messages that are not worth reporting, as SQL LIKE patterns ('%' any text,
 # '_' any one character).  Case-sensitive unless marked; these values must stay
 # exactly as listed to drop the same lines as the established audit.
@@ -86,13 +88,16 @@ def log_lines_load(alert_lines: DataFrame, max_line: int = MAX_LINE) -> DataFram
 
 
 def parse_stamp(text) -> F.Column:
-    """The time of a timestamp line (to the second, zone dropped), else NULL."""
+    """The time of a timestamp line (to the second, zone dropped), else NULL.
+
+    Log times are local to their server, so they never pass through the session's time zone.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    iso = F.try_to_timestamp(F.substring(text, 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
-    english_text = F.regexp_replace(F.trim(F.substring(text, 5, 64)), r" +", " ")
-    english = F.try_to_timestamp(english_text, F.lit("MMM d HH:mm:ss yyyy"))
-    return (F.when(text.rlike(ISO_STAMP), iso.cast("timestamp_ntz"))
-            .when(text.rlike(ENGLISH_STAMP), english.cast("timestamp_ntz")))
+    _, month, day, time, year = [F.get(F.split(text, " +"), F.lit(i)) for i in range(5)]
+    month = ((F.instr(F.lit(MONTHS), month) + 2) / 3).cast("int").cast("string")
+    english = F.concat(F.substring(year, 1, 4), F.lit("-"), month, F.lit("-"), day, F.lit("T"), time)
+    return (F.when(text.rlike(ISO_STAMP), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
+            .when(text.rlike(ENGLISH_STAMP), english.try_cast("timestamp_ntz")))
 
 
 def _literal_piece(pattern: str) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions import OK, WARN
+from fleetscope.functions import OK, WARN, utc_instant
 from fleetscope.operators.workload import _instant
 
 DAILY_LIMIT = 120
@@ -85,8 +85,7 @@ SELECT db_id, CAST(round(avg(n)) AS BIGINT) AS avg_per_day FROM p GROUP BY db_id
 def switch_interval_stats(switches: DataFrame) -> DataFrame:
     """Minimum, maximum and mean seconds between chained redo logs."""
     pairs = chained_pairs(switches)
-    micros = (F.unix_micros(F.col("b_time").cast("timestamp"))
-              - F.unix_micros(F.col("a_time").cast("timestamp")))
+    micros = F.unix_micros(utc_instant("b_time")) - F.unix_micros(utc_instant("a_time"))
     gap = (micros / 1e6).alias("gap")
     g = pairs.select("db_id", gap)
     return g.groupBy("db_id").agg(F.min("gap").alias("min_s"), F.max("gap").alias("max_s"),

@@ -20,7 +20,7 @@ def _instant(as_of) -> Column:
         return as_of.cast("timestamp_ntz")
     if isinstance(as_of, _dt.date) and not isinstance(as_of, _dt.datetime):
         as_of = _dt.datetime.combine(as_of, _dt.time())
-    return F.lit(as_of).cast("timestamp_ntz")
+    return F.lit(as_of.isoformat()).cast("timestamp_ntz")
 
 
 def cpu_health(perf: DataFrame) -> DataFrame:

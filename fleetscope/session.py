@@ -60,7 +60,7 @@ def build_session(master: str | None = None, app_name: str = "fleetscope",
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for tables and stream checkpoints written by one run.
+    """The path of a fresh folder for tables and stream checkpoints written by one run.
 
     It lives under the shared folder named by ``spark.checkpoint.dir`` so that
     every executor sees it and lost executors can be replaced.  Only a local
@@ -76,9 +76,4 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="fleetscope-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = os.path.join(root, "fleetscope", f"{purpose}-{uuid.uuid4().hex}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return os.path.join(root, "fleetscope", f"{purpose}-{uuid.uuid4().hex}")

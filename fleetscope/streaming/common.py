@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetscope.sources.files import is_file
 from fleetscope.sources.schemas import SCHEMAS
 from fleetscope.sources.tables import table_path
 
@@ -20,8 +21,7 @@ def read_stream(spark: SparkSession, root: str, entity: str, max_files: int | No
     reader = spark.readStream.schema(SCHEMAS[entity])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    local = path.replace("file:", "", 1)
-    if "://" not in local and os.path.isfile(local):
+    if is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(local))
         path = os.path.dirname(path)
     return reader.parquet(path)

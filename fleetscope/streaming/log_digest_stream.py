@@ -1,149 +1,122 @@
 """Daily log digest maintained over a stream of log lines.
 
-A custom stateful operator (``applyInPandasWithState``), keyed by database,
-does what a log reader does line by line, but per micro-batch and with
-vectorised pandas: it drops repeated and over-long lines, trims them,
-recognises timestamp lines, carries the last timestamp across batches,
-groups messages per day and exact text, and emits a day once it has closed
-for that database (its newest timestamp is more than a day past the day's
-end).  Messages for an already closed day are late and dropped.  Each
-database's state is its last line, last timestamp and the digest of its
-open days.  Days still open when the input ends are read from the state.
-
-A database's lines of one micro-batch go to one group, so the batch size
-(``max_files``) bounds the work of one task; lines of a database are
-expected to land in line order, as a log is written.
+Lines may land in any order and in batches of any size, and a message belongs
+to the nearest timestamp line above it, which may land later.  So each
+micro-batch adds its lines to a table of open lines and settles those whose
+time is certain: an unbroken run of line numbers leads back to their timestamp
+line.  Settled messages of closed days (over a day older than the newest
+timestamp of their database) are counted and written out.  Their lines leave
+the open table; one timestamp line stands for each run of them, so that what
+follows still finds its time and a line that lands again is known.
+
+Runs are found within blocks of line numbers, so a busy database's log is
+spread over many tasks.  The digest adds up what was written out and the open
+lines, and equals the digest of the whole log computed at once.
 """
 
 from __future__ import annotations
 
-import json
 import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from fleetscope.operators.logs import ENGLISH_STAMP, ISO_STAMP, MAX_LINE
+from fleetscope.operators.logs import BLOCK_LINES, MAX_LINE, log_timestamp_fill, parse_stamp
 from fleetscope.session import work_dir
+from fleetscope.sources import files
 from fleetscope.streaming.common import read_stream, run_available
 
-OUTPUT_SCHEMA = "db_id long, day date, text string, first_ts timestamp, n long"
-STATE_SCHEMA = "last_line long, last_us long, max_us long, open_days string"
-US = pd.Timedelta(microseconds=1)
-EPOCH = pd.Timestamp("1970-01-01")
-
-
-def _stamps(text: pd.Series) -> pd.Series:
-    iso = text.str.match(ISO_STAMP, na=False)
-    eng = text.str.match(ENGLISH_STAMP, na=False)
-    out = pd.Series(pd.NaT, index=text.index, dtype="datetime64[ns]")
-    if iso.any():
-        out[iso] = pd.to_datetime(text[iso].str.slice(0, 19), format="%Y-%m-%dT%H:%M:%S",
-                                  errors="coerce")
-    if eng.any():
-        words = text[eng].str.slice(4).str.strip().str.replace(r" +", " ", regex=True)
-        out[eng] = pd.to_datetime(words, format="%b %d %H:%M:%S %Y", errors="coerce")
-    return out
-
-
-def _to_us(ts: pd.Timestamp) -> int:
-    return int((ts - EPOCH) // US)
-
-
-def digest_step(key, batches, state):
-    """One database's lines of one micro-batch -> its newly closed digest days."""
-    (db_id,) = key
-    if state.exists:
-        last_line, last_us, max_us, open_json = state.get
-    else:
-        last_line, last_us, max_us, open_json = None, None, None, "[]"
-    parts = [b for b in batches if len(b)]
-    if not parts:
-        return
-    lines = pd.concat(parts, ignore_index=True)
-    lines = lines.drop_duplicates("line_no")
-    if last_line is not None:
-        lines = lines[lines["line_no"] > last_line]
-    lines = lines.sort_values("line_no")
-    new_last_line = int(lines["line_no"].max()) if len(lines) else last_line
-    lines = lines[lines["text"].str.len() <= MAX_LINE]
-    text = lines["text"].str.replace(r"^ +", "", regex=True)
-    stamp = _stamps(text)
-    carry = EPOCH + last_us * US if last_us is not None else pd.NaT
-    filled = stamp.ffill().fillna(carry)
-    is_message = stamp.isna() & (text != "") & filled.notna()
-    msgs = pd.DataFrame({"text": text[is_message], "ts": filled[is_message]})
-    if stamp.notna().any():
-        last_us = _to_us(stamp.dropna().iloc[-1])
-    prior_max = max_us
-    if len(msgs):
-        newest = _to_us(msgs["ts"].max())
-        max_us = newest if max_us is None else max(max_us, newest)
-    opened = {(o["day"], o["text"]): o for o in json.loads(open_json)}
-    if prior_max is not None:
-        closed_before = (EPOCH + prior_max * US).normalize() - pd.Timedelta(days=1)
-        msgs = msgs[msgs["ts"].dt.normalize() >= closed_before]
-    if len(msgs):
-        msgs = msgs.assign(day=msgs["ts"].dt.strftime("%Y-%m-%d"))
-        grouped = msgs.groupby(["day", "text"], sort=False)["ts"].agg(["min", "count"])
-        for (day, txt), row in grouped.iterrows():
-            first = _to_us(row["min"])
-            cur = opened.get((day, txt))
-            if cur is None:
-                opened[(day, txt)] = {"day": day, "text": txt, "first": first, "n": int(row["count"])}
-            else:
-                cur["first"] = min(cur["first"], first)
-                cur["n"] += int(row["count"])
-    emit = []
-    if max_us is not None:
-        horizon = ((EPOCH + max_us * US).normalize() - pd.Timedelta(days=1)).strftime("%Y-%m-%d")
-        for k in [k for k in opened if k[0] < horizon]:
-            emit.append(opened.pop(k))
-    state.update((new_last_line, last_us, max_us, json.dumps(list(opened.values()))))
-    if emit:
-        yield pd.DataFrame({
-            "db_id": [db_id] * len(emit),
-            "day": pd.to_datetime([e["day"] for e in emit]).date,
-            "text": [e["text"] for e in emit],
-            "first_ts": [EPOCH + e["first"] * US for e in emit],
-            "n": [e["n"] for e in emit]})
-
-
-def log_digest(lines: DataFrame) -> DataFrame:
-    """Streaming plan: closed digest days of a stream of ``(db_id, line_no, text)``."""
-    return lines.groupBy("db_id").applyInPandasWithState(
-        digest_step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def open_days(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Digest rows of days not yet closed, read from the operator's state."""
-    state = spark.read.format("statestore").load(checkpoint)
-    entry = "struct<day:string,text:string,first:bigint,n:bigint>"
-    value = F.col("value")
-    if "groupState" in state.schema["value"].dataType.fieldNames():
-        value = value.getField("groupState")
-    rows = state.select(F.col("key.db_id").alias("db_id"),
-                        F.explode(F.from_json(value.getField("open_days"), f"array<{entry}>")).alias("e"))
-    return rows.select("db_id", F.to_date(F.col("e.day")).alias("day"), F.col("e.text").alias("text"),
-                       F.timestamp_micros(F.col("e.first")).alias("first_ts"),
-                       F.col("e.n").alias("n"))
-
-
+#: ``text`` stands for the lines from ``first_no`` to ``line_no``: one line, or a settled run under one timestamp.
+OPEN_SCHEMA = "db_id bigint, first_no bigint, line_no bigint, text string"
+DAYS_SCHEMA = "db_id bigint, day date, text string, first_ts timestamp_ntz, n bigint"
+BLOCK = ["db_id", "block"]
 MAX_FILES_PER_BATCH = 16
 
 
-def run_log_digest(spark: SparkSession, root: str, out_dir: str,
-                   max_files: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
-    sink, checkpoint = os.path.join(out_dir, "days"), os.path.join(out_dir, "checkpoint")
-    plan = log_digest(read_stream(spark, root, "alert_lines", max_files))
-    run_available(plan.writeStream.outputMode("append").format("parquet").option("path", sink),
-                  checkpoint)
-    closed = spark.read.schema(OUTPUT_SCHEMA).parquet(sink)
-    both = closed.unionByName(open_days(spark, checkpoint))
-    return both.select("db_id", "day", "text", F.col("first_ts").cast("timestamp_ntz").alias("first_ts"),
-                       F.col("n").cast("bigint").alias("n"))
+def arrived_lines(lines: DataFrame) -> DataFrame:
+    """Landed lines as open lines; an over-long line keeps its number but not its text."""
+    text = F.when(F.length("text") <= MAX_LINE, F.nullif(F.ltrim("text"), F.lit("")))
+    return lines.select("db_id", F.col("line_no").alias("first_no"), "line_no", text.alias("text"))
+
+
+def settle(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Open lines without repeats, each with ``ts``, ``run`` and whether it is ``settled``.
+
+    ``run`` numbers the settled lines that stand together within a block.
+    """
+    numbered = lines.withColumn("block", F.floor(F.col("line_no") / block_lines))
+    order = Window.partitionBy(*BLOCK).orderBy("line_no", F.col("line_no") - F.col("first_no"))
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = order.rowsBetween(1, Window.unboundedFollowing)
+    spans = F.col("first_no") < F.col("line_no")
+    next_span = F.first(F.when(spans, F.col("first_no")), ignorenulls=True).over(ahead)
+    repeat = (next_span <= F.col("line_no")) | (F.lag("line_no").over(order) == F.col("line_no"))
+    known = ~spans & F.coalesce(repeat, F.lit(False))
+    once = numbered.withColumn("known", known).filter(~F.col("known")).drop("known")
+
+    gap = F.coalesce(F.lag("line_no").over(order) + 1 != F.col("first_no"), F.lit(True))
+    timed = (once.withColumn("stamp", parse_stamp("text")).withColumn("gap", gap.cast("int"))
+             .withColumn("stretch", F.sum("gap").over(so_far)))
+    above = F.last(F.when(F.col("stamp").isNotNull(), F.struct("stamp", "stretch")), ignorenulls=True).over(so_far)
+    timed = timed.withColumn("above", above)
+
+    newest = timed.groupBy(*BLOCK).agg(F.max("stamp").alias("newest"))
+    newest = newest.select(*BLOCK, F.max("newest").over(Window.partitionBy("db_id")).alias("newest"))
+    closed = F.to_date("above.stamp") < F.date_sub(F.to_date("newest"), 1)
+    settled = F.coalesce((F.col("above.stretch") == F.col("stretch")) & closed, F.lit(False))
+    marked = timed.join(newest, BLOCK).withColumn("settled", settled)
+    starts = ~F.col("settled") | (F.col("gap") == 1) | ~F.coalesce(F.lag("settled").over(order), F.lit(False))
+    return marked.select(*BLOCK, "first_no", "line_no", "text", "stamp", F.col("above.stamp").alias("ts"), "settled",
+                         F.sum(starts.cast("int")).over(so_far).alias("run"))
+
+
+def digest(messages: DataFrame) -> DataFrame:
+    return messages.groupBy("db_id", F.to_date("ts").alias("day"), "text").agg(
+        F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("n"))
+
+
+def still_open(marked: DataFrame) -> DataFrame:
+    """Unsettled lines, and one timestamp line for each run of settled ones."""
+    stamp = F.replace(F.max_by("ts", "line_no").cast("string"), F.lit(" "), F.lit("T"))
+    runs = marked.filter("settled").groupBy(*BLOCK, "run").agg(
+        F.min("first_no").alias("first_no"), F.max("line_no").alias("last_no"), stamp.alias("text"))
+    return marked.filter(~F.col("settled")).select("db_id", "first_no", "line_no", "text").union(
+        runs.select("db_id", "first_no", "last_no", "text"))
+
+
+def run_log_digest(spark: SparkSession, root: str, out_dir: str, max_files: int | None = MAX_FILES_PER_BATCH,
+                   block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Process every line available under ``root``; return the digest of all lines so far.
+
+    ``out_dir`` keeps the settled days, the open lines after each of the last
+    batches and the stream's checkpoint.  A batch that runs again after a stop
+    starts from the open lines before it and replaces what it had written.
+    """
+    days, opened = os.path.join(out_dir, "days"), os.path.join(out_dir, "open")
+    made = set()
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = arrived_lines(batch)
+        if batch_id:
+            lines = lines.union(spark.read.schema(OPEN_SCHEMA).parquet(f"{opened}/{batch_id - 1}"))
+        marked = settle(lines, block_lines).persist()
+        messages = marked.filter(F.col("settled") & F.col("stamp").isNull() & F.col("text").isNotNull())
+        digest(messages).write.mode("overwrite").parquet(f"{days}/batch={batch_id}")
+        still_open(marked).write.mode("overwrite").parquet(f"{opened}/{batch_id}")
+        marked.unpersist()
+        made.add(batch_id)
+        if batch_id - 2 in made:  # the batch after it is complete, so it is not needed again
+            files.delete_made(spark, f"{opened}/{batch_id - 2}")
+
+    run_available(read_stream(spark, root, "alert_lines", max_files).writeStream.foreachBatch(each_batch),
+                  os.path.join(out_dir, "checkpoint"))
+    batches = [int(name) for name in files.children(spark, opened)]
+    if not batches:
+        return spark.createDataFrame([], DAYS_SCHEMA)
+    left = spark.read.schema(OPEN_SCHEMA).parquet(f"{opened}/{max(batches)}")
+    parts = spark.read.schema(DAYS_SCHEMA).parquet(days).select("db_id", "day", "text", "first_ts", "n").unionByName(
+        digest(log_timestamp_fill(left, block_lines)))
+    return parts.groupBy("db_id", "day", "text").agg(F.min("first_ts").alias("first_ts"), F.sum("n").alias("n"))
 
 
 def stream_log_digest_job(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions import OK, WARN
+from fleetscope.functions import OK, WARN, utc_instant
 from fleetscope.operators.redo import DAILY_LIMIT
 from fleetscope.session import work_dir
 from fleetscope.streaming.common import read_stream, run_available
@@ -24,12 +24,16 @@ LATENESS = "1 day"
 
 def switch_rate(switches: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Streaming plan: closed days ``(db_id, day, n)`` of a switch stream."""
-    timed = switches.withColumn("event_time", F.col("first_time").cast("timestamp"))
+    timed = switches.withColumn("event_time", utc_instant("first_time"))
     unique = (timed.withWatermark("event_time", lateness)
               .dropDuplicates(["db_id", "first_change", "event_time"]))
     counts = unique.groupBy("db_id", F.window("event_time", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("n"))
-    return counts.select("db_id", F.to_date(F.col("w.start")).alias("day"), "n")
+    return counts.select("db_id", utc_day(F.col("w.start")).alias("day"), "n")
+
+
+def utc_day(instant) -> F.Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
 def _graded(df: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     window = [f for f in state.schema["key"].dataType.fieldNames() if f != "db_id"][0]
     count = state.schema["value"].dataType.fieldNames()[0]
     return state.select(F.col("key.db_id").alias("db_id"),
-                        F.to_date(F.col("key").getField(window).getField("start")).alias("day"),
+                        utc_day(F.col("key").getField(window).getField("start")).alias("day"),
                         F.col("value").getField(count).cast("bigint").alias("n"))
 
 

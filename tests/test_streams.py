@@ -1,11 +1,15 @@
 """Each stream, fed file by file and resumed from its checkpoint, equals its batch form."""
 
+import datetime as dt
 import os
 
+from helpers import table
 from pyspark.sql import functions as F
 
 from fleetscope.operators import logs, redo
+from fleetscope.operators.history import HISTORY_SCHEMA
 from fleetscope.plans import jobs
+from fleetscope.plans.history_table import HistoryTable
 from fleetscope.sources import Fleet
 from fleetscope.streaming import history_stream, log_digest_stream, switch_rate_stream
 
@@ -42,20 +46,44 @@ def test_switch_rate_stream(spark, odd, tmp_path):
     assert as_set(again) == as_set(batch)
 
 
-def test_log_digest_stream_resumes(spark, odd, tmp_path):
-    root = str(tmp_path / "landing")
-    f = Fleet(spark, odd)
-    lines = f.alert_lines
-    first = lines.filter(F.col("line_no") <= 400)
-    land(first, os.path.join(root, "alert_lines.parquet"), 2, "line_no")
-    out = str(tmp_path / "out")
-    log_digest_stream.run_log_digest(spark, root, out, max_files=1)
-    land(lines.filter(F.col("line_no") > 400), os.path.join(root, "alert_lines.parquet"), 2, "line_no")
-    streamed = log_digest_stream.run_log_digest(spark, root, out, max_files=1)
-    msgs = logs.log_timestamp_fill(logs.log_lines_load(lines))
-    batch = msgs.groupBy("db_id", F.to_date("ts").alias("day"), "text").agg(
-        F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("n"))
-    assert as_set(streamed) == as_set(batch)
+def whole_digest(lines):
+    return log_digest_stream.digest(logs.log_timestamp_fill(logs.log_lines_load(lines)))
+
+
+def test_log_digest_stream_takes_lines_in_any_order(spark, odd, tmp_path):
+    root, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    lines = Fleet(spark, odd).alert_lines
+    folder = os.path.join(root, "alert_lines.parquet")
+    mixed = lines.withColumn("pile", F.pmod(F.xxhash64("db_id", F.floor(F.col("line_no") / 7)), F.lit(5)))
+    for pile in range(5):
+        mixed.filter(F.col("pile") == pile).drop("pile").coalesce(1).write.mode("append").parquet(folder)
+        if pile == 2:  # stop and go on from the checkpoint
+            log_digest_stream.run_log_digest(spark, root, out, max_files=1, block_lines=64)
+    lines.filter(F.col("line_no") % 3 == 0).coalesce(1).write.mode("append").parquet(folder)  # lands again
+    streamed = log_digest_stream.run_log_digest(spark, root, out, max_files=1, block_lines=64)
+    assert as_set(streamed) == as_set(whole_digest(lines))
+    assert log_digest_stream.run_log_digest(spark, root, out).count() == whole_digest(lines).count()
+
+
+def test_log_digest_stream_settles_closed_days(spark, tmp_path):
+    root, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    folder = os.path.join(root, "alert_lines.parquet")
+
+    def write(*rows):
+        table(spark, "alert_lines", [dict(db_id=1, line_no=n, text=t) for n, t in rows]).coalesce(1) \
+            .write.mode("append").parquet(folder)
+        return log_digest_stream.run_log_digest(spark, root, out)
+
+    write((11, "2026-03-02T10:00:00"), (12, "late start"))
+    write((1, "Mon Mar  2 08:00:00 2026"), (2, "early start"))
+    write((13, "2026-03-09T10:00:00"), (14, "next week"))
+    settled = spark.read.parquet(os.path.join(out, "days"))
+    assert {r.text for r in settled.collect()} == {"early start", "late start"}
+    found = write((12, "late start"), (3, "early start"))  # one line again, one line late
+    day, week = dt.date(2026, 3, 2), dt.date(2026, 3, 9)
+    assert as_set(found) == {(1, day, "early start", dt.datetime(2026, 3, 2, 8), 2),
+                             (1, day, "late start", dt.datetime(2026, 3, 2, 10), 1),
+                             (1, week, "next week", dt.datetime(2026, 3, 9, 10), 1)}
 
 
 def test_history_stream_replay_changes_nothing(spark, odd, tmp_path):
@@ -73,3 +101,42 @@ def test_history_stream_replay_changes_nothing(spark, odd, tmp_path):
     # The same audits landing again (a replayed batch) leave the history unchanged.
     f.instances.coalesce(1).write.mode("append").parquet(inst_dir)
     assert as_set(history_stream.run_history_stream(spark, root, hist, ck)) == expected
+
+
+def test_history_stream_takes_tables_in_any_order(spark, odd, tmp_path):
+    root = str(tmp_path / "landing")
+    f = Fleet(spark, odd)
+    for entity in history_stream.SNAPSHOT_TABLES:
+        f.table(entity).limit(0).write.parquet(os.path.join(root, f"{entity}.parquet"))
+    hist, ck = str(tmp_path / "history"), str(tmp_path / "ck")
+    first, rest = history_stream.SNAPSHOT_TABLES[:3], history_stream.SNAPSHOT_TABLES[3:]
+    for group in (first, rest):
+        for entity in group:
+            f.table(entity).write.mode("append").parquet(os.path.join(root, f"{entity}.parquet"))
+        streamed = as_set(history_stream.run_history_stream(spark, root, hist, ck))
+    assert streamed == as_set(jobs.audit_history_build(spark, odd, str(tmp_path / "batch_history")))
+
+
+def test_history_survives_a_stop_while_partitions_are_replaced(spark, tmp_path, monkeypatch):
+    def batch(db_id, value):
+        return spark.createDataFrame([(db_id, dt.date(2026, 3, 2), "VERS", "version", 0, 0, value)],
+                                     "db_id long, snap_date date, kind string, object string, total int, used int, "
+                                     "value string").select(*[F.col(c.name).cast(c.dataType) for c in HISTORY_SCHEMA])
+
+    history = HistoryTable(spark, str(tmp_path / "history"))
+    history.upsert(batch(1, "19").union(batch(2, "19")))
+
+    def stopped(self, run):
+        # As after a stop between deleting a partition and moving its new files in.
+        self.spark.createDataFrame([], HISTORY_SCHEMA).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").partitionBy("snap_date", "kind").parquet(self.path)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(HistoryTable, "_publish", stopped)
+        try:
+            history.upsert(batch(1, "21"))
+        except KeyboardInterrupt:
+            pass
+    again = HistoryTable(spark, str(tmp_path / "history")).upsert(batch(1, "21"))
+    assert {(r.db_id, r.value) for r in again.collect()} == {(1, "21"), (2, "19")}
