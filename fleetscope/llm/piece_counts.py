@@ -3,27 +3,22 @@
 A sentence-piece model that marks spaces never merges a letter with the space
 after it, so a text's pieces are those of its pre-tokens: runs of spaces with
 what follows up to the next space.  Pieces are counted once per distinct
-pre-token, joined to each document's pre-token frequencies and summed.  The
-table of counts is emptied at ``TABLE_ENTRIES`` entries, which bounds a task's
-memory but not its input.
+pre-token of the corpus, joined to each document's pre-token frequencies and
+summed.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from functools import lru_cache
 from operator import mul
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fleetscope.llm.texts import slices
+from fleetscope.llm.distinct_words import with_word_values
 
-TABLE_ENTRIES = 1_000_000
-SLICE_BYTES = 4 << 20
 LOOSE_SPACES = re.compile(b"^ |  | $")
 SPACED = re.compile(b" +[^ ]*")
 
@@ -35,27 +30,15 @@ def pre_tokens(text: bytes) -> list[bytes]:
     return text.split(b" ") if text else []
 
 
-class PieceCounts:
-    def __init__(self, path: str):
-        import sentencepiece
-
-        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        if any("▁" in self.model.id_to_piece(i).lstrip("▁") for i in range(self.model.get_piece_size())):
-            raise ValueError("this model has pieces that reach over a space")
-        self.counts: dict[bytes, int] = {b"": 1}
-
-    def add(self, found: set[bytes]) -> None:
-        if len(self.counts) + len(found) > TABLE_ENTRIES:
-            self.counts = {b"": 1}  # a space with nothing after it is a piece of its own
-        new = [x for x in found if x not in self.counts]
-        ids = self.model.encode([x.decode() for x in new], num_threads=1) if new else []
-        self.counts.update(zip(new, map(len, ids)))
-
-
 @lru_cache(maxsize=1)
-def piece_counts(path: str) -> PieceCounts:
-    """One table per worker process, kept from task to task."""
-    return PieceCounts(path)
+def load(path: str):
+    """The model, once per worker process."""
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    if any("▁" in model.id_to_piece(i).lstrip("▁") for i in range(model.get_piece_size())):
+        raise ValueError("this model has pieces that reach over a space")
+    return model
 
 
 def count_tokens(docs: DataFrame, model: str) -> DataFrame:
@@ -65,18 +48,18 @@ def count_tokens(docs: DataFrame, model: str) -> DataFrame:
     ids stay; other columns are ignored.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = piece_counts(model)
-        for part in slices(batches, SLICE_BYTES):
-            texts = [text or b"" for text in part.column("text").to_pylist()]
-            frequencies = [Counter(pre_tokens(text)) for text in texts]
-            table.add(set().union(*frequencies))
-            count = table.counts.__getitem__
-            yield pa.RecordBatch.from_arrays([
-                part.column("doc_id"),
-                pa.array([len(text) for text in texts], pa.int64()),
-                pa.array([sum(map(mul, map(count, f), f.values())) for f in frequencies], pa.int64()),
-            ], names=["doc_id", "n_bytes", "n_tokens"])
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")
+    def count(words: list[bytes]) -> list[bytes]:
+        ids = load(model).encode([x.decode() for x in words], num_threads=1) if words else []
+        # A space with nothing after it is a piece of its own.
+        return [str(len(x) if word else 1).encode() for word, x in zip(words, ids)]
+
+    def add_up(part: pa.Table, words: list[list[bytes]], counts: dict[bytes, bytes]) -> pa.Table:
+        number = {word: int(n) for word, n in counts.items()}
+        frequencies = [Counter(some) for some in words]
+        return pa.table({
+            "doc_id": part.column("doc_id"),
+            "n_bytes": pa.array(map(len, part.column("text").to_pylist()), pa.int64()),
+            "n_tokens": pa.array([sum(map(mul, map(number.__getitem__, f), f.values())) for f in frequencies],
+                                 pa.int64())})
+
+    return with_word_values(docs, pre_tokens, count, add_up, "doc_id long, n_bytes long, n_tokens long")

@@ -1,60 +1,33 @@
 """BPE encoding and decoding through a table of distinct words.
 
 The tokenizer lower-cases, drops white space and never merges across it, so a
-text's ids are those of its words in order.  Each task keeps a table of the
-distinct words it has met: a word is encoded once, its ids are turned into
-pieces through the id-to-piece table once, and both are joined back to the
-texts by position.  Nothing is shuffled, and the table is emptied when it
-reaches ``TABLE_WORDS`` entries, which bounds a task's memory but not its input.
+text's ids are those of its words in order.  Every distinct word of the corpus
+is encoded once and its ids are joined back to the texts by position; decoding
+joins ids to pieces.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fleetscope.llm.texts import slices
-
-TABLE_WORDS = 300_000
-SLICE_BYTES = 1 << 20
-
-
-class WordTable:
-    """Distinct words with their ids and pieces, each written as text with a trailing space."""
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.pieces = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
-        self.ids: dict[bytes, bytes] = {}
-        self.decoded: dict[bytes, str] = {}
-
-    def add(self, words: set[bytes]) -> None:
-        if len(self.ids) + len(words) > TABLE_WORDS:
-            self.ids.clear()
-            self.decoded.clear()
-        new = [w for w in words if w not in self.ids]
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, found):
-            ids = encoding.ids
-            self.ids[word] = "".join([f"{i} " for i in ids]).encode()
-            self.decoded[word] = "".join([self.pieces[i] + " " for i in ids])
+from fleetscope.llm.distinct_words import with_word_values
 
 
 @lru_cache(maxsize=1)
-def word_table(path: str) -> WordTable:
-    """One table per worker process, kept from task to task."""
-    return WordTable(path)
+def load(path: str):
+    """The tokenizer and its pieces by id, once per worker process."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    size = tokenizer.get_vocab_size(with_added_tokens=True)
+    return tokenizer, {str(i).encode(): (tokenizer.id_to_token(i) or "").encode() + b" " for i in range(size)}
 
 
 def encode_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -66,19 +39,20 @@ def encode_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     Repeated rows and null ids stay; other columns are ignored.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_table(tokenizer)
-        for part in slices(batches, SLICE_BYTES):
-            split = [(text or b"").split() for text in part.column("text").to_pylist()]
-            table.add(set().union(*split))
-            ids = [b"".join(map(table.ids.__getitem__, words)) for words in split]
-            decoded = ["".join(map(table.decoded.__getitem__, words)) for words in split]
-            yield pa.RecordBatch.from_arrays([
-                part.column("doc_id"),
-                pa.array([x.count(b" ") for x in ids], pa.int64()),
-                pa.array([x[:-1].decode() for x in ids], pa.string()),
-                pa.array([x[:-1] for x in decoded], pa.string()),
-            ], names=["doc_id", "n_tokens", "ids", "decoded"])
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, n_tokens long, ids string, decoded string")
+    def encode(words: list[bytes]) -> list[bytes]:
+        found = load(tokenizer)[0].encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return ["".join([f"{i} " for i in x.ids]).encode() for x in found]
+
+    def write(part: pa.Table, words: list[list[bytes]], ids_of: dict[bytes, bytes]) -> pa.Table:
+        piece = load(tokenizer)[1].__getitem__
+        text_of = {word: b"".join(map(piece, ids.split())) for word, ids in ids_of.items()}
+        ids = [b"".join(map(ids_of.__getitem__, some)) for some in words]
+        decoded = [b"".join(map(text_of.__getitem__, some)) for some in words]
+        return pa.table({
+            "doc_id": part.column("doc_id"),
+            "n_tokens": pa.array([x.count(b" ") for x in ids], pa.int64()),
+            "ids": pa.array([x[:-1] for x in ids], pa.binary()).cast(pa.string()),
+            "decoded": pa.array([x[:-1] for x in decoded], pa.binary()).cast(pa.string())})
+
+    return with_word_values(docs, bytes.split, encode, write,
+                            "doc_id long, n_tokens long, ids string, decoded string")
