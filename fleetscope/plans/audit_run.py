@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions import INFO, WARN, delta_severity
-from fleetscope.operators import (config, features, findings, history, logs, ratios, redo, schema,
-                                  storage, workload)
+from fleetscope.operators import (config, features, findings, history, logs, ratios, readings, redo,
+                                  schema, storage, workload)
 from fleetscope.operators.common import K
 from fleetscope.plans.history_table import HistoryTable
 from fleetscope.plans.jobs import audit_as_of, tablespace_days
@@ -63,6 +63,7 @@ def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]
     jobs_ = workload.job_last_status(f.job_runs, as_of).join(latest, "db_id")
     parse = ratios.parse_ratios(perf)
     redo_eff = ratios.redo_efficiency(perf)
+    namespaces = ratios.namespace_hit_ratios(perf)
     return {
         "information": [
             rows(history.version_drift(inst), "information", "version_drift", F.lit("version"),
@@ -96,6 +97,10 @@ def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]
             rows(storage.dropped_tablespaces(f.tablespaces), "storage", "dropped_tablespaces",
                  "tablespace", F.lit(None), "severity"),
             rows(growth, "storage", "tablespace_growth", "tablespace", "d_used", "used_severity"),
+            rows(growth, "storage", "tablespace_allocation_growth", "tablespace", "d_allocated",
+                 "allocated_severity"),
+            rows(readings.recovery_area_usage(f.audit_readings, inst), "storage", "recovery_area_usage",
+                 "path", "used_gib", "severity"),
             rows(forecast, "storage", "tablespace_forecast", "tablespace", "days_to_full", "severity"),
             rows(classes, "storage", "segment_class_growth", "cls", "delta",
                  delta_severity(F.col("delta"))),
@@ -105,8 +110,9 @@ def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]
                  F.lit("dictionary cache"), "pct", "severity"),
             rows(ratios.library_cache_ratio(perf), "instance", "library_cache_ratio",
                  F.lit("library cache"), "pct", "severity"),
-            rows(ratios.namespace_hit_ratios(perf), "instance", "namespace_hit_ratios", "namespace",
+            rows(namespaces, "instance", "namespace_hit_ratios", "namespace",
                  "get_pct", "get_severity"),
+            rows(namespaces, "instance", "namespace_pin_ratios", "namespace", "pin_pct", "pin_severity"),
             rows(parse, "instance", "parse_ratios", "ratio", "pct", "severity"),
             rows(ratios.table_scan_ratio(perf), "instance", "table_scan_ratio",
                  F.lit("blocks per scan"), "ratio", "severity"),
@@ -114,6 +120,8 @@ def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]
                  "severity"),
             rows(redo_eff, "instance", "redo_space_requests", F.lit("space requests"),
                  "space_requests", "requests_severity"),
+            rows(redo_eff, "instance", "redo_space_wait", F.lit("space wait"), "space_wait",
+                 "wait_severity"),
             rows(redo_eff, "instance", "redo_not_wasted", F.lit("redo not wasted"), "pct",
                  "pct_severity"),
             rows(ratios.sort_efficiency(perf), "instance", "sort_efficiency", F.lit("sorts"), "pct",
@@ -121,6 +129,7 @@ def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]
             rows(workload.top_hard_parse_sessions(perf), "instance", "top_hard_parse_sessions",
                  "sid", "pct", "severity"),
             rows(mem, "instance", "memory_growth", "area", "d_total", "total_severity"),
+            rows(mem, "instance", "memory_use_growth", "area", "d_used", "used_severity"),
         ],
         "log": [
             rows(incidents, "log", "log_incidents", "text", "n",
@@ -128,6 +137,8 @@ def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]
                  .otherwise(INFO)),
             rows(per_day, "log", "switches_per_day", F.col("day"), "n", "severity"),
             rows(log_size, "log", "log_size", F.lit("server log"), "mib", "severity"),
+            rows(workload.stats_job_status(f.job_runs, inst), "log", "stats_job_status",
+                 _dotted("owner", "job_name"), "last_status", "severity"),
             rows(jobs_, "log", "job_last_status", _dotted("owner", "job_name"), "last_status",
                  "severity"),
         ],
@@ -177,7 +188,8 @@ def fleet_audit_run(spark: SparkSession, root: str, out_dir: str | None = None,
     """Run the whole audit and return the index of written report documents.
 
     Writes ``history/`` (partitioned by snap_date and kind), ``findings/``
-    (partitioned by section, one write per section) and ``documents/``
+    (partitioned by snap_date and section, one write per section; a
+    later run into the same folder replaces only the days it audits) and ``documents/``
     (partitioned by snap_date) under ``out_dir``.
     """
     out_dir = out_dir or work_dir(spark, "audit-run")
@@ -191,7 +203,7 @@ def fleet_audit_run(spark: SparkSession, root: str, out_dir: str | None = None,
     for section, group in results.items():
         part = findings.audit_findings(f.instances, group)
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("section").parquet(found_path))
+         .partitionBy("snap_date", "section").parquet(found_path))
     written = spark.read.parquet(found_path).select(*findings.FINDING_COLUMNS)
     docs = findings.report_documents(written, f.instances, prefix)
     docs_path = os.path.join(out_dir, "documents")
