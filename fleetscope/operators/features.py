@@ -7,7 +7,10 @@ data (``OPTION_RULES``), not code paths, so adding an option is adding a row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions import ALERT, NA, OK, WARN, is_app_owner, parse_number
@@ -147,83 +150,112 @@ SELECT a.db_id, a.snap_date, 'pack_usage', CAST(coalesce(u.uses, 0) AS VARCHAR),
 FROM a LEFT JOIN u USING (db_id, snap_date)
 """
 
-# Separately licensed options: name, minimum release, and the feature-usage names whose
-# detected use is evidence.  Catalog, setting and storage evidence is added in code below.
+class OptionRule(NamedTuple):
+    """A separately licensed option: what must hold for it to count, and what shows its use."""
+
+    option: str
+    evidence: tuple[str, ...]  # names of used features, or of the facts below
+    min_version: int = 0
+    product: str | None = None  # the product option that must not be off
+    needs: str | None = None  # a fact that must hold
+
+
+COMPRESSED_TABLES = "compressed application tables"
+COMPRESSED_ARCHIVES = "compressed archive destinations"
+PARTITIONED = "partitioned application segments"
+ENCRYPTED = "encrypted tablespaces"
+CONTAINER = "container database"
+CLUSTERED = "clustered with several instances"
+IN_MEMORY = "in-memory area sized"
+#: Schemas that come with an option.
+OPTION_SCHEMAS = ("MDSYS", "DVSYS")
+ADVANCED_TABLE_COMPRESSION = ("FOR ALL OPERATIONS", "OLTP", "ADVANCED")
+
 OPTION_RULES = (
-    ("Advanced Compression", 11, ("Advanced Index Compression", "Backup BASIC Compression",
-                                  "Hybrid Columnar Compression", "SecureFiles (user)")),
-    ("Active Data Guard", 11, ("Active Data Guard - Real-Time Query on Physical Standby",)),
-    ("Real Application Clusters", 0, ("Real Application Clusters (RAC)",)),
-    ("Spatial", 11, ("Spatial",)),
-    ("Tuning Pack", 0, ("Tuning Pack", "SQL Tuning Advisor", "Automatic SQL Tuning Advisor",
-                        "Real-Time SQL Monitoring", "SQL Plan Management")),
-    ("Diagnostic Pack", 0, ("Diagnostic Pack", "Automatic Workload Repository")),
-    ("Multitenant", 12, ("Multitenant Database",)),
-    ("Partitioning", 0, ("Partitioning (user)",)),
-    ("Advanced Security", 11, ("Transparent Data Encryption",)),
-    ("Database Vault", 0, ("Database Vault",)),
-    ("Label Security", 0, ("Label Security",)),
-    ("OLAP", 11, ("OLAP - Analytic Workspaces",)),
-    ("Data Mining", 11, ("Data Mining",)),
-    ("Flashback Data Archive", 11, ("Flashback Data Archive",)),
-    ("In-Memory", 12, ("In-Memory Column Store", "Heat Map")),
+    OptionRule("Advanced Compression: tables", (COMPRESSED_TABLES,), 11, "Advanced Compression"),
+    OptionRule("Advanced Compression: LOBs", ("SecureFile Compression (user)", "SecureFile Deduplication (user)"),
+               11, "Advanced Compression"),
+    OptionRule("Advanced Compression: standby transport", ("dataguard_compression",), 11, "Advanced Compression"),
+    OptionRule("Advanced Compression: archives", (COMPRESSED_ARCHIVES,), 11, "Advanced Compression"),
+    OptionRule("Advanced Compression: exports", ("export_compression",), 11, "Advanced Compression"),
+    OptionRule("Advanced Compression: flashback archive", ("Flashback Data Archive",), 11, "Advanced Compression"),
+    OptionRule("Data Mining", ("Data Mining",), 11, "Data Mining"),
+    OptionRule("Active Data Guard", ("Active Data Guard - Real-Time Query on Physical Standby",), 11,
+               "Active Data Guard"),
+    OptionRule("Real Application Clusters", (CLUSTERED,), 0, "Real Application Clusters"),
+    OptionRule("Spatial", ("Spatial",), 0, "Spatial", "MDSYS"),
+    OptionRule("Tuning Pack", ("Tuning Pack", "SQL Tuning Advisor", "SQL Access Advisor", "SQL Profile",
+                               "SQL Tuning Set (user)")),
+    OptionRule("Diagnostic Pack", ("Diagnostic Pack",)),
+    OptionRule("Multitenant", (CONTAINER,), 12),
+    OptionRule("Partitioning", (PARTITIONED,), 0, "Partitioning"),
+    OptionRule("Advanced Security", (ENCRYPTED,), 11, None, ENCRYPTED),
+    OptionRule("Database Vault", ("Database Vault",), 0, None, "DVSYS"),
+    OptionRule("Label Security", ("Label Security",), 0, "Label Security"),
+    OptionRule("OLAP", ("OLAP - Analytic Workspaces", "OLAP - Cubes"), 11, "OLAP"),
+    OptionRule("In-Memory", ("In-Memory Column Store",), 12, None, IN_MEMORY),
 )
-ADVANCED_TABLE_COMPRESSION = ("ADVANCED", "OLTP", "QUERY HIGH", "QUERY LOW", "ARCHIVE HIGH",
-                              "ARCHIVE LOW")
+
+
+def option_facts(feature_usage: DataFrame, schema_objects: DataFrame, parameters: DataFrame,
+                 tablespaces: DataFrame, instances: DataFrame, segments: DataFrame,
+                 registry: DataFrame) -> DataFrame:
+    """Per audit, the set of facts that the option rules name: at most a few dozen short texts."""
+    def fact(df: DataFrame, name) -> DataFrame:
+        return df.select(*K, (F.lit(name) if isinstance(name, str) else name).alias("fact"))
+
+    app = is_app_owner("owner")
+    names = {e for rule in OPTION_RULES for e in rule.evidence}
+    products = {rule.product for rule in OPTION_RULES if rule.product}
+    live = parameters.filter(F.col("scope") == "live")
+    several = (live.filter(F.col("name") == "cluster_database").select(*K).distinct()
+               .join(instance_counts(instances), K).filter(F.col("n_instances") > 1))
+    found = [
+        fact(feature_usage.filter((F.col("detected") > 0) & F.col("name").isin(*names)), F.col("name")),
+        fact(feature_text_evidence(feature_usage).filter("used"), F.col("feature")),
+        fact(schema_objects.filter((F.col("kind") == "table") & app
+                                   & F.upper("detail").isin(*ADVANCED_TABLE_COMPRESSION)), COMPRESSED_TABLES),
+        fact(schema_objects.filter((F.col("kind") == "user") & F.col("owner").isin(*OPTION_SCHEMAS)), F.col("owner")),
+        fact(live.filter(F.lower("name").contains("log_archive_dest")
+                         & F.upper("value").contains("COMPRESSION=ENABLE")), COMPRESSED_ARCHIVES),
+        fact(live.filter((F.col("name") == "inmemory_size") & (parse_number(F.col("value")) > 0)), IN_MEMORY),
+        fact(segments.filter(app & F.col("type").contains("PARTITION")), PARTITIONED),
+        fact(tablespaces.filter("encrypted"), ENCRYPTED),
+        fact(instances.filter("is_container"), CONTAINER),
+        fact(several, CLUSTERED),
+        fact(registry.filter((F.col("kind") == "option") & F.col("id").isin(*products) & F.col("enabled").isNotNull()),
+             F.concat(F.col("id"), F.when(F.col("enabled"), F.lit(" is on")).otherwise(F.lit(" is off")))),
+    ]
+    return reduce(DataFrame.unionByName, found).groupBy(*K).agg(F.collect_set("fact").alias("facts"))
 
 
 def licensed_option_usage(feature_usage: DataFrame, schema_objects: DataFrame,
                           parameters: DataFrame, tablespaces: DataFrame, instances: DataFrame,
-                          segments: DataFrame) -> DataFrame:
-    """Per audit and licensed option: gate, evidence of use and severity.
+                          segments: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per audit and licensed option: whether it is installed, gated and used, with the evidence.
 
-    NA when the gate (minimum release, or the option's precondition) fails,
-    ALERT when there is evidence of use, otherwise OK.  ``evidence`` names
-    what was found.
+    ``installed`` is what the product registry says, NULL where it says
+    nothing.  ``gated`` is true if the release is recent enough, the option
+    is not known to be off and its precondition holds.  NA when it is false,
+    ALERT when there is evidence of use, otherwise OK.
     """
-    spark = feature_usage.sparkSession
-    rules = spark.createDataFrame(
-        [(o, v, f) for o, v, fs in OPTION_RULES for f in fs],
-        "option string, min_version int, feature string")
-    used_features = (feature_usage.filter(F.col("detected") > 0)
-                     .select(*K, F.col("name").alias("feature")).distinct())
-    fu_evidence = (used_features.join(F.broadcast(rules), "feature")
-                   .select(*K, "option", F.concat(F.lit("feature: "), F.col("feature")).alias("what")))
-    app = is_app_owner("owner")
-    compressed = (schema_objects.filter((F.col("kind") == "table") & app
-                                        & F.upper(F.col("detail")).isin(*ADVANCED_TABLE_COMPRESSION))
-                  .select(*K, F.lit("Advanced Compression").alias("option"),
-                          F.lit("compressed application tables").alias("what")))
-    partitioned = (segments.filter(app & F.col("type").contains("PARTITION"))
-                   .select(*K, F.lit("Partitioning").alias("option"),
-                           F.lit("partitioned application segments").alias("what")))
-    encrypted = (tablespaces.filter(F.col("encrypted") == F.lit(True))
-                 .select(*K, F.lit("Advanced Security").alias("option"),
-                         F.lit("encrypted tablespaces").alias("what")))
-    props = audit_properties(instances)
-    container = (props.filter(F.col("is_container") & (F.col("major_version") >= 12))
-                 .select(*K, F.lit("Multitenant").alias("option"),
-                         F.lit("container database").alias("what")))
-    live = settings(parameters, ["cluster_database", "inmemory_size"])
-    clustered = (live.join(instance_counts(instances), K)
-                 .filter((F.upper(F.trim(F.col("cluster_database"))) == "TRUE")
-                         & (F.col("n_instances") > 1))
-                 .select(*K, F.lit("Real Application Clusters").alias("option"),
-                         F.lit("clustered with several instances").alias("what")))
-    inmem = (live.filter(parse_number(F.col("inmemory_size")) > 0)
-             .select(*K, F.lit("In-Memory").alias("option"), F.lit("in-memory area sized").alias("what")))
-    evidence = (fu_evidence.unionByName(compressed).unionByName(partitioned).unionByName(encrypted)
-                .unionByName(container).unionByName(clustered).unionByName(inmem))
-    found = evidence.groupBy(*K, "option").agg(
-        F.array_sort(F.collect_set("what")).alias("evidence"))
-    options = spark.createDataFrame([(o, v) for o, v, _ in OPTION_RULES],
-                                    "option string, min_version int")
-    grid = props.select(*K, "major_version").withColumn(
-        "option", F.explode(F.array(*[F.lit(o) for o, _, _ in OPTION_RULES])))
-    grid = grid.join(F.broadcast(options), "option")
-    out = grid.join(found, K + ["option"], "left")
-    gated = F.col("major_version") >= F.col("min_version")
-    used = F.col("evidence").isNotNull()
-    return out.select(*K, "option", gated.alias("gated"), used.alias("used"),
-                      F.coalesce(F.col("evidence"), F.array().cast("array<string>")).alias("evidence"),
-                      F.when(~gated, NA).when(used, ALERT).otherwise(OK).alias("severity"))
+    facts = option_facts(feature_usage, schema_objects, parameters, tablespaces, instances, segments, registry)
+    audits = audit_properties(instances).select(*K, "major_version").join(facts, K, "left")
+    audits = audits.withColumn("facts", F.coalesce("facts", F.array().cast("array<string>")))
+
+    def holds(name: str) -> Column:
+        return F.array_contains("facts", name)
+
+    def judged(rule: OptionRule) -> Column:
+        installed = F.lit(None).cast("boolean")
+        if rule.product:
+            installed = F.when(holds(f"{rule.product} is on"), True).when(holds(f"{rule.product} is off"), False)
+        gated = (F.col("major_version") >= rule.min_version) & F.coalesce(installed, F.lit(True))
+        if rule.needs:
+            gated = gated & holds(rule.needs)
+        evidence = F.array_sort(F.array_intersect("facts", F.array(*map(F.lit, rule.evidence))))
+        return F.struct(F.lit(rule.option).alias("option"), installed.alias("installed"), gated.alias("gated"),
+                        (F.size(evidence) > 0).alias("used"), evidence.alias("evidence"))
+
+    rows = audits.select(*K, F.inline(F.array(*map(judged, OPTION_RULES))))
+    return rows.withColumn("severity", F.when(~F.col("gated"), NA).when(F.col("used"), ALERT).otherwise(OK))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions import OK, WARN, mib
@@ -132,20 +132,26 @@ def is_noise(text) -> F.Column:
     return reduce(lambda a, b: a | b, tests)
 
 
+def own_names(instances: DataFrame) -> DataFrame:
+    """Per database, its instance names in parentheses: a few short texts."""
+    return instances.groupBy("db_id").agg(
+        F.collect_set(F.concat(F.lit("("), F.col("instance_name"), F.lit(")"))).alias("own_names"))
+
+
+def is_own_name() -> Column:
+    """True for a line that is just an instance name of its database in parentheses."""
+    return F.coalesce(F.exists("own_names", lambda name: F.like(F.trim("text"), name)), F.lit(False))
+
+
 def drop_own_instance_lines(lines: DataFrame, instances: DataFrame) -> DataFrame:
     """Drop lines that are just an instance name of their database in parentheses.
 
-    Only lines shaped like ``(name)`` are matched against the instance names
-    (a few per database); the keys of the matching lines form a small table
-    that is anti-joined back, which adaptive execution broadcasts, so the log
-    itself is not shuffled for this check.
+    Only lines shaped like ``(name)`` are joined with the instance names; all
+    others pass by, so the log itself is never shuffled for this check.
     """
-    shaped = F.coalesce(F.trim(F.col("text")).rlike(r"^\(.*\)$"), F.lit(False))
-    names = (instances.select("db_id", F.concat(F.lit("("), F.col("instance_name"), F.lit(")"))
-                              .alias("_own")).distinct())
-    hits = (lines.filter(shaped).join(names, "db_id")
-            .filter(F.expr("trim(text) LIKE _own")).select("db_id", "line_no").distinct())
-    return lines.join(hits, ["db_id", "line_no"], "left_anti")
+    shaped = F.coalesce(F.trim("text").rlike(r"^\(.*\)$"), F.lit(False))
+    others = lines.filter(shaped).join(own_names(instances), "db_id", "left").filter(~is_own_name())
+    return lines.filter(~shaped).unionByName(others.select(*lines.columns))
 
 
 def log_noise_filter(lines: DataFrame, instances: DataFrame | None = None) -> DataFrame:
@@ -158,7 +164,8 @@ def log_noise_filter(lines: DataFrame, instances: DataFrame | None = None) -> Da
     return kept if instances is None else drop_own_instance_lines(kept, instances)
 
 
-def log_timestamp_fill(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def log_timestamp_fill(lines: DataFrame, block_lines: int = BLOCK_LINES,
+                       per_database: DataFrame | None = None) -> DataFrame:
     """Give each message line the nearest timestamp line above it in the same database.
 
     ``lines`` are prepared or loaded lines (exact repeats are removed here).
@@ -170,6 +177,10 @@ def log_timestamp_fill(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Data
     partitioned by block, so the shuffle is reused and the lines are read
     once) and reaches later blocks through a window over that summary, one
     row per block.
+
+    ``per_database`` has one row per ``db_id``; its other columns are added to
+    the messages by way of that summary, which saves a shuffle of the log by
+    database.  Messages of databases that it lacks are left out.
     """
     block = F.floor(F.col("line_no") / block_lines).alias("block")
     stamped = lines.select("db_id", "line_no", "text", parse_stamp("text").alias("stamp"), block)
@@ -186,10 +197,14 @@ def log_timestamp_fill(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Data
         .rowsBetween(Window.unboundedPreceding, -1)
     carry = blocks.select("db_id", "block",
                           F.last(F.col("last.stamp"), ignorenulls=True).over(earlier).alias("carry"))
+    added = []
+    if per_database is not None:
+        carry = carry.join(per_database, "db_id")
+        added = [c for c in per_database.columns if c != "db_id"]
     out = (filled.filter(F.col("stamp").isNull() & F.col("text").isNotNull())
-           .join(carry, ["db_id", "block"], "left"))
+           .join(carry, ["db_id", "block"], "left" if per_database is None else "inner"))
     ts = F.coalesce(F.col("inner_ts"), F.col("carry"))
-    return out.select("db_id", "line_no", ts.alias("ts"), "text").filter(F.col("ts").isNotNull())
+    return out.select("db_id", "line_no", ts.alias("ts"), "text", *added).filter(F.col("ts").isNotNull())
 
 
 def digest_start(instances: DataFrame) -> DataFrame:
@@ -201,10 +216,12 @@ def digest_start(instances: DataFrame) -> DataFrame:
     return latest.select("db_id", start.alias("start_day"))
 
 
-def log_daily_digest(messages: DataFrame, instances: DataFrame) -> DataFrame:
-    """One row per database, day and exact message since the previous audit day."""
-    start = digest_start(instances)
-    kept = messages.join(start, "db_id").filter(F.col("ts") >= F.col("start_day").cast("timestamp_ntz"))
+def log_daily_digest(messages: DataFrame) -> DataFrame:
+    """One row per database, day and exact message since the previous audit day.
+
+    ``messages`` carry their database's ``start_day`` (see ``digest_start``).
+    """
+    kept = messages.filter(F.col("ts") >= F.col("start_day").cast("timestamp_ntz"))
     return kept.groupBy("db_id", F.to_date("ts").alias("day"), "text").agg(
         F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("n"))
 
@@ -230,14 +247,16 @@ def alert_log_incident_digest(alert_lines: DataFrame, instances: DataFrame,
 
     Noise is dropped before the fill but timestamp lines are always kept, so
     every remaining message gets the stamp it has in the full log while the
-    fill handles fewer lines.  Own instance-name lines are looked up first,
-    so that lookup passes over the log with its cheap shape test alone; as
-    neither step looks past its own line, the order does not change the result.
+    fill handles fewer lines.  Start days and instance names reach the
+    messages with the fill's block summary, so the log's lines are shuffled
+    by database and block only.
     """
-    lines = drop_own_instance_lines(prepare_lines(alert_lines), instances)
+    lines = prepare_lines(alert_lines)
     lines = lines.filter(parse_stamp("text").isNotNull()
                          | (F.col("text").isNotNull() & ~is_noise("text")))
-    return log_incidents(log_daily_digest(log_timestamp_fill(lines, block_lines), instances))
+    known = digest_start(instances).join(own_names(instances), "db_id")
+    messages = log_timestamp_fill(lines, block_lines, known).filter(~is_own_name())
+    return log_incidents(log_daily_digest(messages))
 
 
 def log_size_check(alert_lines: DataFrame, warn_mib: int = 100) -> DataFrame:

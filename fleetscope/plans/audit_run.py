@@ -54,7 +54,7 @@ def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]
     config_rows = history.snapshot_config(inst, f.parameters)
     arch = config.archive_posture(inst, f.parameters)
     options = features.licensed_option_usage(f.feature_usage, f.schema_objects, f.parameters,
-                                             f.tablespaces, inst, f.segments)
+                                             f.tablespaces, inst, f.segments, f.registry)
     perf = f.perf_counters
     mem = history.memory_growth(history.snapshot_memory(perf, f.parameters), perf.select(*K).distinct())
     incidents = logs.alert_log_incident_digest(f.alert_lines, inst).join(latest, "db_id")

@@ -168,7 +168,7 @@ def management_pack_usage(spark: SparkSession, root: str) -> DataFrame:
 def licensed_option_usage(spark: SparkSession, root: str) -> DataFrame:
     f = Fleet(spark, root)
     return features.licensed_option_usage(f.feature_usage, f.schema_objects, f.parameters,
-                                          f.tablespaces, f.instances, f.segments)
+                                          f.tablespaces, f.instances, f.segments, f.registry)
 
 
 # Storage
@@ -354,8 +354,8 @@ def log_timestamp_fill(spark: SparkSession, root: str) -> DataFrame:
 
 def log_daily_digest(spark: SparkSession, root: str) -> DataFrame:
     f = Fleet(spark, root)
-    messages = logs.log_timestamp_fill(logs.prepare_lines(f.alert_lines))
-    return logs.log_daily_digest(messages, f.instances)
+    return logs.log_daily_digest(logs.log_timestamp_fill(
+        logs.prepare_lines(f.alert_lines), per_database=logs.digest_start(f.instances)))
 
 
 def log_incidents(spark: SparkSession, root: str) -> DataFrame:

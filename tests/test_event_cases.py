@@ -80,8 +80,8 @@ def test_repeats_counted_per_day(spark):
              "2026-03-01T03:00:00", "ORA-00060 deadlock", "2026-03-02T01:00:00", "ORA-00060 deadlock"]
     raw = table(spark, "alert_lines", [line(i + 1, t) for i, t in enumerate(texts)])
     inst = table(spark, "db_instances", [instance(snap_date=D1)])
-    msgs = logs.log_timestamp_fill(logs.log_lines_load(raw))
-    got = sorted((r.day, r.n, r.first_ts) for r in logs.log_incidents(logs.log_daily_digest(msgs, inst)).collect())
+    msgs = logs.log_timestamp_fill(logs.log_lines_load(raw), per_database=logs.digest_start(inst))
+    got = sorted((r.day, r.n, r.first_ts) for r in logs.log_incidents(logs.log_daily_digest(msgs)).collect())
     assert got == [(dt.date(2026, 3, 1), 3, dt.datetime(2026, 3, 1, 1)), (dt.date(2026, 3, 2), 1, dt.datetime(2026, 3, 2, 1))]
 
 

@@ -16,20 +16,50 @@ from fleetscope.sources.validate import conform
 
 
 def test_licensed_options_gate_and_evidence(spark):
-    inst = table(spark, "db_instances", [instance(snap_date=D1, major_version=10),
-                                         instance(snap_date=D2, major_version=19)])
-    fu = table(spark, "feature_usage", [
-        dict(db_id=1, snap_date=d, name="Spatial", version="19.0", detected=3, in_use=True) for d in (D1, D2)])
-    segs = table(spark, "db_segments", [dict(db_id=1, snap_date=D2, owner="APP", name="P", type="TABLE PARTITION",
-                                             tablespace="T", bytes=MIB, blocks=1)])
-    def empty(entity):
-        return table(spark, entity, [])
-    got = {(r.snap_date, r.option): (r.gated, r.used, r.severity) for r in features.licensed_option_usage(
-        fu, empty("schema_objects"), empty("db_parameters"), empty("db_tablespaces"), inst, segs).collect()}
-    assert got[(D1, "Spatial")] == (False, True, "NA")
-    assert got[(D2, "Spatial")] == (True, True, "ALERT")
-    assert got[(D2, "Partitioning")] == (True, True, "ALERT")
-    assert got[(D2, "OLAP")] == (True, False, "OK")
+    def rows(entity, *found):
+        return table(spark, entity, [dict(db_id=1, snap_date=D2) | r for r in found])
+
+    inst = table(spark, "db_instances", [instance(snap_date=D1, major_version=10), instance(snap_date=D2)])
+    used = rows("feature_usage", *[dict(name=n, version="19.0", detected=3, in_use=True) for n in (
+        "Spatial", "In-Memory Column Store", "Heat Map", "Backup BASIC Compression", "SQL Plan Management",
+        "Automatic SQL Tuning Advisor", "OLAP - Analytic Workspaces", "Data Mining", "Database Vault")])
+    objects = rows("schema_objects", dict(kind="user", owner="MDSYS"),
+                   dict(kind="table", owner="APP", name="A", detail="QUERY HIGH"))
+    settings = rows("db_parameters", dict(scope="live", name="inmemory_size", value="0"),
+                    dict(scope="live", name="log_archive_dest_2", value="SERVICE=x compression=enable"))
+    parts = rows("db_segments", dict(owner="APP", name="P", type="TABLE PARTITION", tablespace="T", bytes=MIB))
+    registry = rows("registry", dict(kind="option", id="Spatial", enabled=True),
+                    dict(kind="option", id="OLAP", enabled=False), dict(kind="option", id="Data Mining"))
+    got = {(r.snap_date, r.option): (r.installed, r.gated, r.used, r.severity) for r in features.licensed_option_usage(
+        used, objects, settings, table(spark, "db_tablespaces", []), inst, parts, registry).collect()}
+    assert len(got) == 2 * len(features.OPTION_RULES)
+    assert got[(D1, "Data Mining")] == (None, False, False, "NA")          # release too old
+    assert got[(D2, "Data Mining")] == (None, True, True, "ALERT")         # the registry does not say
+    assert got[(D2, "Spatial")] == (True, True, True, "ALERT")
+    assert got[(D2, "OLAP")] == (False, False, True, "NA")                 # option is off
+    assert got[(D2, "Database Vault")] == (None, False, True, "NA")        # its schema is missing
+    assert got[(D2, "In-Memory")] == (None, False, True, "NA")             # no area is set aside
+    assert got[(D2, "Partitioning")] == (None, True, True, "ALERT")
+    assert got[(D2, "Tuning Pack")] == (None, True, False, "OK")
+    assert got[(D2, "Advanced Compression: tables")] == (None, True, False, "OK")
+    assert got[(D2, "Advanced Compression: archives")] == (None, True, True, "ALERT")
+
+
+def test_incidents_shuffle_the_log_by_block_only(spark):
+    """With nothing small enough to broadcast, log lines are still dealt out by database and block."""
+    inst = table(spark, "db_instances", [instance()])
+    lines = table(spark, "alert_lines", [dict(db_id=1, line_no=1, text="x")])
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = logs.alert_log_incident_digest(lines, inst)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    dealt = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    by = [re.sub(r"#\d+L?|, \d+$", "", x) for x in dealt]
+    assert "db_id, block" in by and not any("line_no" in x for x in by)
 
 
 def test_findings_placeholder_and_rollup(spark):
