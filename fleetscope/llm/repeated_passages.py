@@ -130,6 +130,10 @@ def repeats(docs: DataFrame, length: int, window: int) -> DataFrame:
             doc = part.column("doc").to_numpy(zero_copy_only=False)[row]
             at = (part.column("crc").to_numpy(zero_copy_only=False)[row] << 31) | word
             order = np.lexsort((at, doc, hashes))
+            # Rows with the same id and text are one document: a window counts once, however often it was landed.
+            copy = np.zeros(len(order), bool)
+            copy[1:] = (np.diff(hashes[order]) == 0) & (np.diff(doc[order]) == 0) & (np.diff(at[order]) == 0)
+            order = order[~copy]
             new = np.ones(len(order), bool)
             new[1:] = np.diff(hashes[order]) != 0
             counts = np.diff(np.append(np.flatnonzero(new), len(order)))

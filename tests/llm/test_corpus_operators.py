@@ -122,6 +122,15 @@ def test_repeated_passages(docs):
         assert WORD.findall(got[i][2] or "") == [w for j, w in enumerate(words) if j not in gone]
 
 
+def test_document_landed_twice_keeps_its_text(spark):
+    rows = [(3, SHARED), (3, SHARED), (None, PROSE), (None, PROSE), (5, "Start " + SHARED), (5, "Start " + SHARED)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 6):  # copies in one slice, and each in its own
+        done = repeated_passages.remove_repeats(docs.repartition(parts)).select("doc_id", "text").collect()
+        own = {3: SHARED, None: PROSE, 5: "Start"}
+        assert sorted((r["doc_id"] or 0, r["text"].strip()) for r in done) == sorted((i or 0, own[i]) for i, _ in rows)
+
+
 def test_benchmark_passages(spark, docs, monkeypatch):
     items = [("b1", SHARED), ("b2", " ".join(SHARED.split()[5:20])), ("b3", "MER, ça"), ("b4", None), ("b5", "?!"),
              ("b6", "not in any text of this table at all, never"), (None, "smile")]
