@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.llm.texts import staged
+
 #: Cells per key range and round.
 CELLS = 64
 #: How far, as a share of a shard, the bytes below a boundary may be off before its range is narrowed further.
@@ -82,7 +84,7 @@ def boundaries(rows: DataFrame, shards: int, low: int, high: int, total: int) ->
     return sorted(best[t][1] for t in targets)
 
 
-def histogram_shards(rows: DataFrame, shards: int, key: str = "doc_id", size: str = "size") -> DataFrame:
+def histogram_shards(rows: DataFrame, shards: int, key: str = "doc_id", size: str | Column = "size") -> DataFrame:
     """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (0, 1, ... within the shard).
 
     Shards hold consecutive keys and near-equal sums of ``size``: each
@@ -91,13 +93,17 @@ def histogram_shards(rows: DataFrame, shards: int, key: str = "doc_id", size: st
     ordered by their other columns.  A null size counts as 0.  An empty table
     stays empty.  Columns of ``rows`` named ``shard`` or ``slot`` are replaced.
 
-    ``rows`` is read several times, but only its key and size.
+    ``rows`` is read twice: once for a table of keys and sizes, in which the
+    boundaries are searched, and once to exchange the whole rows.
     """
     rows = rows.drop("shard", "slot")
-    ends = rows.agg(F.min(key), F.max(key), F.coalesce(F.sum(size), F.lit(0))).first()
+    size = F.col(size) if isinstance(size, str) else size
+    sizes = staged(rows.select(F.col(key).cast("long").alias("key"),
+                               F.coalesce(size.cast("long"), F.lit(0)).alias("size")), "shard-sizes")
+    ends = sizes.agg(F.min("key"), F.max("key"), F.coalesce(F.sum("size"), F.lit(0))).first()
     low, high = (ends[0] - 1, ends[1]) if ends[0] is not None else (-1, -1)
     rank = F.coalesce(F.col(key).cast("long"), F.lit(low))
-    slim = rows.select(rank.alias("key"), F.coalesce(F.col(size).cast("long"), F.lit(0)).alias("size"))
+    slim = sizes.select(F.coalesce("key", F.lit(low)).alias("key"), "size")
     starts = [low, *boundaries(slim, shards, low, high, ends[2])]
 
     # Slots: rows counted by cell of a shard, then numbered within the cell, so no task orders a whole shard.

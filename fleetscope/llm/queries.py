@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm import (byte_cnn, histogram_shards, phrase_index, piece_counts, quality_rules, repeated_passages,
                             simhash_groups, site_style_tree, token_files, word_table_bpe)
-from fleetscope.llm.texts import staged, table
+from fleetscope.llm.texts import table
 from fleetscope.session import work_dir
 
 MAX_TOKENS = 4096
@@ -102,12 +102,20 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def stored_bytes() -> Column:
+    """Bytes that a document takes in a shard: its text and 16 for the rest."""
+    return (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long")
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document, whole, with its shard and slot; shards have near-equal bytes."""
+    return histogram_shards.histogram_shards(table(spark, root, "documents"), SHARDS, size=stored_bytes())
+
+
 def shard_places(spark: SparkSession, root: str) -> DataFrame:
-    """The shard and slot of every document, with shards of near-equal bytes."""
+    """The shard and slot of every document, with the size and checksum of the text that arrived there."""
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    sizes = table(spark, root, "documents").select(
-        F.col("doc_id").cast("long"), (F.octet_length(text) + 16).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"))
-    placed = histogram_shards.histogram_shards(staged(sizes, "sizes"), SHARDS)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"),
-                         F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
+    return sharded_documents(spark, root).select(
+        F.col("doc_id").cast("long"), stored_bytes().alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"), F.col("shard").cast("int"), F.col("slot").cast("long"),
+        F.lit(None).cast("int").alias("grown_shard"))

@@ -205,6 +205,31 @@ def test_histogram_shards(spark):
     assert all(a[1] < b[0] for a, b in zip(ends, ends[1:]))
 
 
+def test_shards_hold_whole_documents(spark, sf001):
+    from fleetscope.llm import queries
+
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    sharded = queries.sharded_documents(spark, sf001)
+    assert sharded.select(docs.columns).exceptAll(docs).count() == 0 and sharded.count() == docs.count()
+    # The checksum is taken from the rows in the shards: above the exchange, not before it.
+    plan = queries.shard_places(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("crc32(") < plan.index("Window")
+
+
+def test_shards_of_very_long_documents(spark):
+    """Invented texts of one source, every fiftieth of 2 MB."""
+    rows = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("one").alias("source"), F.expr(
+        "repeat(concat('t', id % 10), if(id % 50 = 7, 1000000, 100))").alias("text"))
+    placed = histogram_shards.histogram_shards(rows, 4, size=F.octet_length("text"))
+    got = placed.select("doc_id", "shard", F.length("text").alias("n"), F.sha2("text", 256).alias("sha")).collect()
+    want = {r["doc_id"]: r["sha"] for r in rows.select("doc_id", F.sha2("text", 256).alias("sha")).collect()}
+    sums = Counter()
+    for r in got:
+        sums[r["shard"]] += r["n"]
+    assert {r["doc_id"]: r["sha"] for r in got} == want and len(got) == 400
+    assert max(sums.values()) - min(sums.values()) <= 2 * 2_000_000
+
+
 def test_page_text(spark):
     page = ("<html><head><title>T</title><script>x('<p>')</script></head><body><nav><a>Home</a></nav><div class='ad'>Buy</div>"
             "<article><h1>A &amp; B</h1><p><b>One\n two<br><p>Three &lt;4&gt;</p><aside>See also</aside></article>"
