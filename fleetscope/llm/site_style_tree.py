@@ -8,7 +8,7 @@ site repeats itself it is low.  Branches of low importance are removed from
 every page of the host.
 
 What a page declares counts before statistics: menus, footers, forms and the
-like have no importance, and the branches of a declared article keep theirs,
+like have no importance unless the page's article stands in them, and the branches of a declared article keep theirs,
 also where a site shows one article on many pages.
 """
 
@@ -37,80 +37,141 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track"}
 ENDS_ITSELF = {"li", "dt", "dd", "tr", "td", "th", "option"}
 ARTICLE = {"article", "main"}
-#: Elements that never hold an article's text, and those that don't unless they stand in one.
-DROPPED = {"head", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select",
-           "option", "textarea", "svg", "iframe", "object", "canvas", "dialog", "menu", "audio", "video"}
+#: Elements whose text nobody reads, and those that don't hold the article unless it visibly stands in them.
+HIDDEN = {"head", "script", "style", "noscript", "template", "select", "option", "textarea", "svg", "iframe", "object",
+          "canvas", "audio", "video"}
+DROPPED = {"nav", "footer", "aside", "button", "dialog", "menu"}
 DROPPED_OUTSIDE = {"header"}
-#: Words in classes, ids and roles that name such parts.
+#: Classes, roles and ids that name such parts.  They count as a whole: "no-sidebar" is no "sidebar".
 NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "menu", "nav",
          "navbar", "navigation", "breadcrumb", "breadcrumbs", "sidebar", "footer", "cookie", "cookies", "consent",
          "notice", "notices", "comment", "comments", "share", "social", "related", "newsletter", "subscribe", "popup",
-         "modal", "complementary", "contentinfo", "search"}
-WORD = re.compile("[a-z]+")
+         "modal", "complementary", "contentinfo", "search", "main-nav", "main-menu", "nav-menu", "site-nav",
+         "site-footer", "page-footer", "cookie-banner", "cookie-notice", "related-posts", "social-share"}
+#: Elements whose id names a part of the page; those of headings and the like are made from titles.
+BOXES = {"div", "ul", "ol", "table", "section"}
+#: A form or named part with so much of the text around it wraps the article.
+MOST = 0.8
 
 
 class Page(HTMLParser):
-    """Reads a page into blocks (path, text) and the layout of every element, leaving out declared boilerplate."""
+    """Reads a page into blocks (path, in an article, text) and the layout of every element, without declared boilerplate.
+
+    What is boilerplate is settled when the page has been read, since an
+    element that holds the page's article is none, whatever it is called.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = []  # tag, path, dropped, in an article
+        self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, element, hidden
+        # Of every element, the page itself being the first: its parent, the article around it, style, path and mark.
+        self.parent, self.article, self.style, self.path, self.mark = [0], [0], [""], [""], [""]
+        self.articles: list[int] = []
         self.text: list[str] = []
-        self.blocks: list[tuple[str, bool, str]] = []
-        self.children: dict[str, list[str]] = {}
+        self.found: list[tuple[int, str]] = []
         self.feed(html)
         self.close()
         self.flush()
+        dropped = self.dropped()
+        self.blocks = [(self.path[i], self.article[i] > 0, text) for i, text in self.found if not dropped[i]]
+        self.children: dict[str, list[str]] = {}
+        for i in range(1, len(dropped)):
+            if not dropped[i]:
+                self.children.setdefault(self.path[self.parent[i]], []).append(self.style[i])
 
     def flush(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
             self.text = []
             if text:
-                path, declared = (self.open[-1][1], self.open[-1][3]) if self.open else ("", False)
-                self.blocks.append((path, declared, text))
+                self.found.append((self.open[-1][1], text))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in INLINE:
-            if attrs and not (self.open and self.open[-1][2]) and self.named(attrs):
+            if attrs and not self.open[-1][2] and self.named(tag, attrs):
                 self.push(tag, attrs)
             return
         if tag in VOID:
             self.text.append(" ")
             return
         # A new block ends an open paragraph, a new list item or cell the one before.
-        if self.open and (self.open[-1][0] == "p" or tag in ENDS_ITSELF and self.open[-1][0] == tag):
+        if self.open[-1][0] == "p" or tag in ENDS_ITSELF and self.open[-1][0] == tag:
             self.flush()
             self.open.pop()
         self.push(tag, attrs)
 
-    def named(self, attrs: list) -> bool:
-        return any(k in ("class", "id", "role") and v and not NAMES.isdisjoint(WORD.findall(v.lower()))
-                   for k, v in attrs)
+    def named(self, tag: str, attrs: list) -> bool:
+        for k, v in attrs:
+            if v and (k in ("class", "role") and not NAMES.isdisjoint(v.lower().split())
+                      or k == "id" and tag in BOXES and v.lower() in NAMES
+                      and not (tag == "section" and self.article[self.open[-1][1]])):
+                return True
+        return False
 
     def push(self, tag: str, attrs: list) -> None:
         self.flush()
-        _, above, dropped, article = self.open[-1] if self.open else ("", "", False, False)
-        article = article or tag in ARTICLE
-        dropped = (dropped or tag in DROPPED or tag in DROPPED_OUTSIDE and not article
-                   or tag not in ("html", "body") and self.named(attrs))
+        _, above, hidden = self.open[-1]
+        number, article = len(self.parent), self.article[above]
+        hidden = hidden or tag in HIDDEN
+        mark = ("hidden" if hidden else "part" if tag in DROPPED or tag in DROPPED_OUTSIDE and not article
+                else "wrapper" if tag == "form" or attrs and tag not in ("html", "body") and self.named(tag, attrs) else "")
+        if tag in ARTICLE and not hidden:
+            article = number
+            self.articles.append(number)
         style = tag + "".join(f".{v}" for k, v in attrs if k == "class" and v)
-        path = f"{above}/{style}"
-        if not dropped:
-            self.children.setdefault(above, []).append(style)
-        self.open.append((tag, path, dropped, article))
+        self.parent.append(above)
+        self.article.append(article)
+        self.style.append(style)
+        self.path.append(f"{self.path[above]}/{style}")
+        self.mark.append(mark)
+        self.open.append((tag, number, hidden))
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, -1, -1):
+        for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] == tag:
                 self.flush()
                 del self.open[depth:]
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        if not self.open[-1][2]:
             self.text.append(data)
 
+    def above(self, i: int) -> set[int]:
+        """The element and all that hold it."""
+        out = {i}
+        while i:
+            i = self.parent[i]
+            out.add(i)
+        return out
+
+    def dropped(self) -> list[bool]:
+        """Of every element, whether it is boilerplate."""
+        sizes = [0] * len(self.parent)
+        for i, text in self.found:
+            sizes[i] += len(text)
+        for i in range(len(sizes) - 1, 0, -1):
+            if self.mark[i] != "part":
+                sizes[self.parent[i]] += sizes[i]
+        # The page's article is the longest, or the one within it that has most of its text.
+        holds = {0}
+        if self.articles:
+            best = max(self.articles, key=sizes.__getitem__)
+            for i in self.articles:
+                if self.article[self.parent[i]] == best and 2 * sizes[i] > sizes[best]:
+                    best = i
+            holds = self.above(best)
+        out = [False] * len(sizes)
+        for i in range(1, len(sizes)):
+            mark, above = self.mark[i], self.parent[i]
+            if out[above] or mark == "hidden":
+                out[i] = True
+            elif mark and i not in holds:
+                around = self.article[above]
+                wraps = mark == "wrapper" and (around or not self.articles) and sizes[i] >= MOST * sizes[around]
+                out[i] = not wraps
+        return out
+
 
 def host(url: str):
     """The host of a URL column, in lower case; an empty text where there is none."""

@@ -244,6 +244,22 @@ def test_page_text(spark):
     assert [got[10 + i] for i in range(12)] == [f"Story {i} of b" for i in range(12)]
 
 
+def test_boilerplate_names_never_cost_the_article():
+    def text(html):
+        return "\n".join(text for _, _, text in site_style_tree.Page(html).blocks)
+
+    nav, story = "<nav>Home</nav>", "<p>A story of some length, told in full.</p>"
+    told = "A story of some length, told in full."
+    for page in (f"<main class='has-sidebar'>{story}</main>", f"<div class='content no-sidebar'>{story}</div>",
+                 f"<form id=aspnetForm>{nav}<div>{story}</div></form><footer>(c)</footer>",
+                 f"<form><article>{story}</article></form>", f"<article><form>{story}</form></article>",
+                 f"<div class=search><main>{story}</main></div><div class=related><article>Else</article></div>",
+                 f"<main class=banner>{story}</main><form>Your name</form><div class='box comments'>First!</div>"):
+        assert text(nav + page) == told, page
+    titled = "<article><h2 id='related-work'>Related</h2><h2 id=search>Search</h2><section id='search'>Methods</section>"
+    assert text(titled + "<div id=comments>First!</div></article>") == "Related\nSearch\nMethods"
+
+
 def test_odd_ids_and_empty_tables(spark, odd):
     benchmark = spark.createDataFrame([("b", PROSE)], "item_id string, text string")
     network = byte_cnn.train([], np.zeros(0, int))
