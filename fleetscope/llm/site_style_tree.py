@@ -8,8 +8,9 @@ site repeats itself it is low.  Branches of low importance are removed from
 every page of the host.
 
 What a page declares counts before statistics: menus, footers, forms and the
-like have no importance unless the page's article stands in them, and the branches of a declared article keep theirs,
-also where a site shows one article on many pages.
+like have no importance, unless the page's article stands in them.  Within
+articles the counts decide as elsewhere, but an article that a site shows on
+many pages counts once, so copies don't make it look like boilerplate.
 """
 
 from __future__ import annotations
@@ -182,25 +183,35 @@ def site_branches(pages: DataFrame) -> DataFrame:
     """Branches of low importance per site, from (site, html): site and their paths.
 
     Counts are summed within each task first, so a text that a large site
-    repeats is one row per task.
+    repeats outside its articles is one row per task.  Texts in articles carry
+    a hash of all that the page's articles say, by which copies are told.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import xxhash
+
+        def digest(text: str) -> int:
+            return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - 2**63
+
         for part in slices(batches, SLICE_BYTES, "html"):
             counts: Counter = Counter()
             for site, html in zip(part.column("site").to_pylist(), part.column("html").to_pylist()):
                 page = Page(html)
-                # Declared articles keep their branches, so theirs needn't be counted.
-                counts.update((site, path, True, text) for path, text in
-                              {(path, text) for path, declared, text in page.blocks if not declared})
-                counts.update((site, path, False, " ".join(styles)) for path, styles in page.children.items())
+                article = digest("\n".join(text for _, declared, text in page.blocks if declared))
+                counts.update({(site, path, True, digest(text), article if declared else None)
+                               for path, declared, text in page.blocks})
+                counts.update((site, path, False, digest(" ".join(styles)), None) for path, styles in page.children.items())
             if counts:
-                site, path, is_text, value = zip(*counts)
+                site, path, is_text, value, article = zip(*counts)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(site), pa.array(path), pa.array(is_text), pa.array(value),
-                    pa.array(counts.values(), pa.int64())], names=["site", "path", "is_text", "value", "n"])
-
-    seen = pages.mapInArrow(run, "site string, path string, is_text boolean, value string, n long")
-    values = seen.groupBy("site", "path", "is_text", F.xxhash64("value").alias("value")).agg(F.sum("n").alias("n"))
+                    pa.array(site), pa.array(path), pa.array(is_text), pa.array(value, pa.int64()),
+                    pa.array(article, pa.int64()), pa.array(counts.values(), pa.int64())],
+                    names=["site", "path", "is_text", "value", "article", "n"])
+
+    seen = pages.mapInArrow(run, "site string, path string, is_text boolean, value long, article long, n long")
+    value = ["site", "path", "is_text", "value"]
+    once = seen.groupBy(*value, "article").agg(F.sum("n").alias("n")).withColumn(
+        "n", F.when(F.col("article").isNull(), F.col("n")).otherwise(1))
+    values = once.groupBy(*value).agg(F.sum("n").alias("n"))
     n = F.col("n")
     nodes = values.groupBy("site", "path", "is_text").agg(F.sum(n).alias("n"), F.sum(n * F.log(n)).alias("s"))
     nodes = staged(nodes.withColumn("importance", F.when(n < MIN_PAGES, 1.0).otherwise(1 - F.col("s") / n / F.log(n))), "site-nodes")
@@ -234,8 +245,8 @@ def main_text(pages: DataFrame) -> DataFrame:
             for html, low in zip(part.column("html").to_pylist(), part.column("low").to_pylist()):
                 low = {f"{path}/" for path in low or []}
                 texts.append("\n".join([
-                    text for path, declared, text in Page(html).blocks
-                    if declared or not low or not any(f"{path}/".startswith(branch) for branch in low)]))
+                    text for path, _, text in Page(html).blocks
+                    if not low or not any(f"{path}/".startswith(branch) for branch in low)]))
             yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
 

@@ -244,6 +244,18 @@ def test_page_text(spark):
     assert [got[10 + i] for i in range(12)] == [f"Story {i} of b" for i in range(12)]
 
 
+def test_repeated_boxes_in_articles(spark):
+    """Invented sites: one repeats a box inside main on every page, the other shows two articles on many pages."""
+    rows = [(i, f"https://c.example/{i}", f"<main><div class=box>Call us now</div><div class=y><p>Story {i}</p></div></main>")
+            for i in range(12)]
+    rows += [(20 + i, f"https://d.example/{i}", f"<article><h1>Tale {i // 15}</h1><p>Text {i // 15}</p></article>")
+             for i in range(30)]
+    got = {r["page_id"]: r["text"] for r in site_style_tree.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()}
+    assert [got[i] for i in range(12)] == [f"Story {i}" for i in range(12)]
+    assert [got[20 + i] for i in range(30)] == [f"Tale {i // 15}\nText {i // 15}" for i in range(30)]
+
+
 def test_boilerplate_names_never_cost_the_article():
     def text(html):
         return "\n".join(text for _, _, text in site_style_tree.Page(html).blocks)
