@@ -56,6 +56,27 @@ def with_previous(audit_keys: DataFrame, key: str = "db_id", day: str = "snap_da
     return days.withColumn("prev_date", F.lag(day).over(w))
 
 
+def audit_periods(instances: DataFrame, as_of: Column) -> DataFrame:
+    """Per audit, the days whose events it covers: from the previous audit day to its own.
+
+    Audits take place during their day, so what happens on it belongs to this
+    audit and the next.  ``start_day`` is the previous audit day, or NULL; ``end_day``
+    is the audit day, for a database's latest audit the last day before ``as_of``.
+    ``latest`` marks that audit.
+    """
+    days = with_previous(instances.select("db_id", "snap_date"))
+    latest = F.col("snap_date") == F.max("snap_date").over(Window.partitionBy("db_id"))
+    last = F.to_date(as_of - F.expr("INTERVAL 1 SECOND"))
+    return days.withColumnRenamed("prev_date", "start_day").withColumn("latest", latest).withColumn(
+        "end_day", F.when(F.col("latest"), F.greatest(last, "snap_date")).otherwise(F.col("snap_date")))
+
+
+def in_period(day: Column, look_back: int) -> Column:
+    """Whether an audit covers ``day``; at least the last ``look_back`` days count."""
+    start = F.date_sub("end_day", look_back - 1)
+    return (day >= F.least(start, "start_day")) & (day <= F.col("end_day"))
+
+
 def settings(parameters: DataFrame, names: Iterable[str], scope: str = "live",
              aliases: dict[str, str] | None = None) -> DataFrame:
     """Widen chosen settings of one scope into columns, one row per audit.

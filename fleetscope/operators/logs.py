@@ -241,7 +241,7 @@ def log_incidents(digest: DataFrame) -> DataFrame:
 
 
 def alert_log_incident_digest(alert_lines: DataFrame, instances: DataFrame,
-                              block_lines: int = BLOCK_LINES) -> DataFrame:
+                              block_lines: int = BLOCK_LINES, start: DataFrame | None = None) -> DataFrame:
     """The whole log pipeline: load, drop routine noise, timestamp, keep messages since the
     previous audit and list the incidents per day with their counts.
 
@@ -249,16 +249,57 @@ def alert_log_incident_digest(alert_lines: DataFrame, instances: DataFrame,
     every remaining message gets the stamp it has in the full log while the
     fill handles fewer lines.  Start days and instance names reach the
     messages with the fill's block summary, so the log's lines are shuffled
-    by database and block only.
+    by database and block only.  ``start`` gives other start days than ``digest_start``.
     """
     lines = prepare_lines(alert_lines)
     lines = lines.filter(parse_stamp("text").isNotNull()
                          | (F.col("text").isNotNull() & ~is_noise("text")))
-    known = digest_start(instances).join(own_names(instances), "db_id")
+    known = (digest_start(instances) if start is None else start).join(own_names(instances), "db_id")
     messages = log_timestamp_fill(lines, block_lines, known).filter(~is_own_name())
     return log_incidents(log_daily_digest(messages))
 
 
+def audited_incidents(alert_lines: DataFrame, instances: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per audit, the incidents since the previous audit day, or since 1 January for a database's first audit.
+
+    The latest audit also has those that came after it.
+    """
+    periods = periods.withColumn("start_day", F.coalesce("start_day", F.make_date(F.year("snap_date"), F.lit(1), F.lit(1))))
+    start = periods.groupBy("db_id").agg(F.min("start_day").alias("start_day"))
+    found = alert_log_incident_digest(alert_lines, instances, start=start)
+    covered = (F.col("day") >= F.col("start_day")) & (F.col("latest") | (F.col("day") <= F.col("end_day")))
+    return found.join(periods, "db_id").filter(covered).select("snap_date", *found.columns)
+
+
+def audited_log_size(alert_lines: DataFrame, periods: DataFrame, warn_mib: int = 100) -> DataFrame:
+    """``log_size_check`` per audit: the log up to the first line stamped after the audit day, for the latest audit all of it."""
+    stamps = prepare_lines(alert_lines).select("db_id", "line_no", F.to_date(parse_stamp("text")).alias("day"))
+    days = stamps.filter(F.col("day").isNotNull()).groupBy("db_id", "day").agg(F.min("line_no").alias("line_no"))
+    later = ~F.col("latest") & (F.col("day") > F.col("end_day"))
+    ends = periods.join(days, "db_id", "left").groupBy("db_id", "snap_date").agg(
+        F.coalesce(F.min(F.when(later, F.col("line_no"))), F.lit(2**63 - 1)).alias("end"))
+    # Each line counts at the first audit that found it, and the sums add up from audit to audit.
+    audits = ends.groupBy("db_id").agg(F.array_sort(F.collect_list(F.struct("snap_date", "end"))).alias("audits"))
+    first = F.get(F.filter("audits", lambda a: F.coalesce("line_no", F.lit(0)) < a["end"]), F.lit(0))["snap_date"]
+    new = distinct_lengths(alert_lines).join(audits, "db_id").groupBy("db_id", first.alias("snap_date")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("len") + 1).alias("bytes"))
+    so_far = Window.partitionBy("db_id").orderBy("snap_date")
+    size = ends.join(new, ["db_id", "snap_date"], "left").select(
+        "db_id", "snap_date", F.sum("lines").over(so_far).alias("lines"), F.sum("bytes").over(so_far).alias("bytes"))
+    return graded_size(size.filter(F.col("lines") > 0), warn_mib)
+
+
+def distinct_lengths(alert_lines: DataFrame) -> DataFrame:
+    """Each line once, as its number, byte length and a hash."""
+    return alert_lines.select("db_id", "line_no", F.octet_length("text").alias("len"),
+                              F.xxhash64("text").alias("h")).distinct()
+
+
+def graded_size(size: DataFrame, warn_mib: int) -> DataFrame:
+    return size.select("*", mib("bytes").alias("mib"),
+                       F.when(F.col("bytes") >= warn_mib * 1048576, WARN).otherwise(OK).alias("severity"))
+
+
 def log_size_check(alert_lines: DataFrame, warn_mib: int = 100) -> DataFrame:
     """Size of each database's landed server log; ``warn_mib`` MiB or more is WARN.
 
@@ -268,15 +309,10 @@ def log_size_check(alert_lines: DataFrame, warn_mib: int = 100) -> DataFrame:
     length and a 64-bit hash of the text: the shuffle that removes copies
     carries four numbers per line instead of its text.
     """
-    keyed = alert_lines.select("db_id", "line_no", F.octet_length("text").alias("len"),
-                               F.xxhash64("text").alias("h"))
-    lines = keyed.distinct()
-    size = lines.groupBy("db_id").agg(
+    size = distinct_lengths(alert_lines).groupBy("db_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("len") + 1).alias("bytes"))
-    return size.select("db_id", "lines", "bytes", mib("bytes").alias("mib"),
-                       F.when(F.col("bytes") >= warn_mib * 1048576, WARN).otherwise(OK)
-                       .alias("severity"))
+    return graded_size(size, warn_mib)
 
 
 def log_file_sizes(spark, path_glob: str, warn_mib: int = 100) -> DataFrame:

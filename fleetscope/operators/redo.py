@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions import OK, WARN, utc_instant
+from fleetscope.operators.common import in_period
 from fleetscope.operators.workload import _instant
 
 DAILY_LIMIT = 120
@@ -27,10 +28,20 @@ def switches_per_day(switches: DataFrame, as_of, days: int = 30) -> DataFrame:
     # Copies of a switch share their time, so old history is left out before they are compared.
     sw = distinct_switches(switches.filter(
         (F.col("first_time") > end - F.expr(f"INTERVAL {int(days)} DAYS")) & (F.col("first_time") <= end)))
-    n = sw.groupBy("db_id", F.to_date("first_time").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    return graded_days(sw)
+
+
+def graded_days(switches: DataFrame) -> DataFrame:
+    n = switches.groupBy("db_id", F.to_date("first_time").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     return n.withColumn("severity", F.when(F.col("n") > DAILY_LIMIT, WARN).otherwise(OK))
 
 
+def audited_switches_per_day(switches: DataFrame, periods: DataFrame, days: int = 30) -> DataFrame:
+    """Per audit, the switches of each day since the previous audit, and of the last ``days`` days at least."""
+    return graded_days(distinct_switches(switches)).join(periods, "db_id").filter(
+        in_period(F.col("day"), days)).select("db_id", "snap_date", "day", "n", "severity")
+
+
 SWITCHES_PER_DAY_SQL = """
 SELECT db_id, CAST(first_time AS DATE) AS day, count(*) AS n,
        CASE WHEN count(*) > 120 THEN 'WARN' ELSE 'OK' END AS severity

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions import ALERT, INFO, NA, OK, WARN, hi, mib
-from fleetscope.operators.common import K, counters, settings
+from fleetscope.operators.common import K, counters, in_period, settings
 
 CPU_RATIO = "Database CPU Time Ratio"
 WAIT_RATIO = "Database Wait Time Ratio"
@@ -298,10 +298,28 @@ def job_last_status(job_runs: DataFrame, as_of, days: int = 7) -> DataFrame:
     latest = recent.groupBy(*job).agg(F.max("logged").alias("logged"))
     last = latest.join(recent, job + ["logged"])
     out = jobs.join(last, job, "left")
-    sev = (F.when(F.col("logged").isNull(), NA)
-           .when(F.upper(F.col("status")).isin(*FAILED_STATES), WARN).otherwise(OK))
     return out.select(*job, F.col("logged").alias("last_run"), F.col("status").alias("last_status"),
-                      sev.alias("severity"))
+                      run_severity().alias("severity"))
+
+
+def run_severity() -> Column:
+    return (F.when(F.col("logged").isNull(), NA)
+            .when(F.upper(F.col("status")).isin(*FAILED_STATES), WARN).otherwise(OK))
+
+
+def audited_job_status(job_runs: DataFrame, periods: DataFrame, days: int = 7) -> DataFrame:
+    """Per audit, each job with its latest run since the previous audit, or of the last ``days`` days if that is longer.
+
+    A job without such a run is NA; runs logged at the same time all stay.
+    """
+    job = ["db_id", "snap_date", "owner", "job_name"]
+    runs = job_runs.select("db_id", "owner", "job_name", "logged", "status").distinct().join(periods, "db_id")
+    covered = F.coalesce(in_period(F.to_date("logged"), days), F.lit(False))
+    latest = runs.groupBy(*job).agg(F.max(F.when(covered, F.col("logged"))).alias("logged"))
+    status = job_runs.select("db_id", "owner", "job_name", "logged", "status").distinct()
+    out = latest.join(status, ["db_id", "owner", "job_name", "logged"], "left")
+    return out.select(*job, F.col("logged").alias("last_run"), F.col("status").alias("last_status"),
+                      run_severity().alias("severity"))
 
 
 JOB_LAST_STATUS_SQL = """

@@ -1,8 +1,8 @@
 """The whole fleet audit: history, every graded check, findings and report documents.
 
 ``check_results`` shapes every graded check as findings rows.  Checks on
-event tables (log incidents, switches, jobs) belong to each database's
-latest audit, since they cover the time up to it.  ``fleet_audit_run``
+event tables (log incidents, log size, switches, jobs) are made for every
+audit, from the events up to it since the previous one.  ``fleet_audit_run``
 writes the history, then each section's findings separately (a plan per
 section rather than one very wide plan), reads them back and renders the
 documents from the written findings.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetscope.functions import INFO, WARN, delta_severity
 from fleetscope.operators import (config, features, findings, history, logs, ratios, readings, redo,
                                   schema, storage, workload)
-from fleetscope.operators.common import K
+from fleetscope.operators.common import K, audit_periods
 from fleetscope.plans.history_table import HistoryTable
 from fleetscope.plans.jobs import audit_as_of, tablespace_days
 from fleetscope.session import work_dir
@@ -30,10 +30,6 @@ def rows(df: DataFrame, section: str, check: str, subject, value, severity):
     return section, check, findings.finding_rows(df, section, check, subject, value, severity)
 
 
-def latest_audits(instances: DataFrame) -> DataFrame:
-    return instances.groupBy("db_id").agg(F.max("snap_date").alias("snap_date"))
-
-
 def _dotted(*cols):
     return F.concat_ws(".", *[F.col(c) for c in cols])
 
@@ -41,7 +37,7 @@ def _dotted(*cols):
 def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]]:
     """Every check of every audit, shaped as findings rows, grouped by report section."""
     inst = f.instances
-    latest = latest_audits(inst)
+    periods = audit_periods(inst, F.lit(as_of.isoformat()).cast("timestamp_ntz"))
     cap = storage.tablespace_capacity(f.tablespaces, f.datafiles, f.segments, inst)
     files = storage.datafile_capacity(f.datafiles, f.tablespaces, inst)
     snap = history.snapshot_storage(f.tablespaces, f.datafiles, f.segments, inst)
@@ -57,10 +53,10 @@ def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]
                                              f.tablespaces, inst, f.segments, f.registry)
     perf = f.perf_counters
     mem = history.memory_growth(history.snapshot_memory(perf, f.parameters), perf.select(*K).distinct())
-    incidents = logs.alert_log_incident_digest(f.alert_lines, inst).join(latest, "db_id")
-    per_day = redo.switches_per_day(f.redo_switches, as_of).join(latest, "db_id")
-    log_size = logs.log_size_check(f.alert_lines).join(latest, "db_id")
-    jobs_ = workload.job_last_status(f.job_runs, as_of).join(latest, "db_id")
+    incidents = logs.audited_incidents(f.alert_lines, inst, periods)
+    per_day = redo.audited_switches_per_day(f.redo_switches, periods)
+    log_size = logs.audited_log_size(f.alert_lines, periods)
+    jobs_ = workload.audited_job_status(f.job_runs, periods)
     parse = ratios.parse_ratios(perf)
     redo_eff = ratios.redo_efficiency(perf)
     namespaces = ratios.namespace_hit_ratios(perf)

@@ -1,8 +1,13 @@
 import datetime as dt
 
 from helpers import D1, MIB, instance, table
+from pyspark.sql import functions as F
 
 from fleetscope.operators import logs, memory, redo, schema, workload
+from fleetscope.operators.common import audit_periods
+from fleetscope.plans import audit_run
+from fleetscope.sources import Fleet
+from fleetscope.sources.schemas import SCHEMAS
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -181,3 +186,33 @@ def test_stats_job_status_keeps_system_statistics_jobs_only(spark):
     assert got == [("AUTO_SPACE_ADVISOR_JOB", "", "NA"), ("AUTO_SPACE_ADVISOR_JOB", "FAILED", "WARN"),
                    ("GATHER_STATS_JOB", "", "NA"), ("GATHER_STATS_JOB", "SUCCEEDED", "OK"),
                    ("nightly_stats_refresh", "SUCCEEDED", "OK"), ("nightly_stats_refresh", "SUCCEEDED", "OK")]
+
+
+def test_events_belong_to_the_audits_that_cover_them(spark, tmp_path):
+    """Two audits a fortnight apart and one long after: each has its own incidents, switches, job states and log size."""
+    days = [dt.date(2026, 1, 5), dt.date(2026, 1, 19), dt.date(2026, 3, 30)]
+    # Invented log lines, one incident before each audit.
+    lines = [line for day, error in (("2026-01-04", "ORA-00001"), ("2026-01-12", "ORA-00002"), ("2026-02-01", "ORA-00003"))
+             for line in (f"{day}T10:00:00.000000+00:00", error)]
+    at = [dt.datetime(2026, 1, 4, 5), dt.datetime(2026, 1, 12, 5), dt.datetime(2026, 2, 1, 5)]
+    tables = {
+        "db_instances": [instance(1, d) for d in days],
+        "alert_lines": [dict(db_id=1, line_no=i, text=t) for i, t in enumerate(lines, 1)],
+        "redo_switches": [switch(1, i, i + 1, t) for i, t in enumerate(at)],
+        "job_runs": [dict(db_id=1, owner="APP", job_name="J", logged=t, status=s)
+                     for t, s in zip(at, ("SUCCEEDED", "FAILED", "SUCCEEDED"))],
+    }
+    for name in SCHEMAS:
+        table(spark, name, tables.get(name, [])).write.parquet(f"{tmp_path}/{name}.parquet")
+    f = Fleet(spark, str(tmp_path))
+    found = audit_run.audit_findings_frame(f, dt.datetime(2026, 3, 31), ["log"]).collect()
+
+    def of(check):
+        return [sorted((r.subject, r.severity) for r in found if r.check == check and r.snap_date == d) for d in days]
+
+    assert of("log_incidents") == [[("ORA-00001", "WARN")], [("ORA-00002", "WARN")], [("ORA-00003", "WARN")]]
+    assert of("switches_per_day") == [[("2026-01-04", "OK")], [("2026-01-04", "OK"), ("2026-01-12", "OK")], [("2026-02-01", "OK")]]
+    assert of("job_last_status") == [[("APP.J", "OK")], [("APP.J", "WARN")], [("APP.J", "OK")]]
+    periods = audit_periods(f.instances, F.lit("2026-03-31").cast("timestamp_ntz"))
+    sizes = {r.snap_date: r.bytes for r in logs.audited_log_size(f.alert_lines, periods).collect()}
+    assert sizes == {d: sum(len(t) + 1 for t in lines[:2 * (i + 1)]) for i, d in enumerate(days)}
