@@ -4,7 +4,8 @@ A text is described by two histograms: its characters by class, and its words
 by the commonest words of a language.  Summed over the corpus they also give
 each language's own.  A text is kept if, for the language nearest to it, both
 lie within a Jensen-Shannon distance; texts too short for a histogram to mean
-anything skip that comparison.
+anything skip that comparison.  A language whose common words aren't listed has
+only its characters to be compared with.
 
 Texts are read once.  All measures are built-in expressions over one row, so
 only the small table of measures is written, summed and judged.
@@ -100,49 +101,63 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def language_references(measures: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """Per language of ``COMMON_WORDS``, the shares of its character classes and common words over all its texts."""
-    sums = measures.where(F.col("lang").isin(list(COMMON_WORDS))).groupBy("lang").agg(
+    """Per language, the shares of its character classes and common words over all its texts.
+
+    Languages that ``COMMON_WORDS`` lacks have no shares of words.
+    """
+    sums = measures.where(F.col("lang").isNotNull()).groupBy("lang").agg(
         F.sum("n_words"), F.array(*[F.sum(F.col("chars")[i]) for i in range(7)]),
         F.array(*[F.sum(F.col("common")[i]) for i in range(len(WORDS))]))
     out = {}
     for lang, n_words, chars, common in sums.collect():
         if n_words:
-            shares = [common[WORDS.index(w)] / n_words for w in COMMON_WORDS[lang]]
-            out[lang] = ([c / sum(chars) for c in chars], [*shares, 1 - sum(shares)])
+            shares = [common[WORDS.index(w)] / n_words for w in COMMON_WORDS.get(lang, [])]
+            out[lang] = ([c / sum(chars) for c in chars], [*shares, 1 - sum(shares)] if shares else [])
     return out
 
 
-def distance(counts: Column, total: Column, reference: list[float]) -> Column:
+def distance(counts: Column, total: Column, reference: list[float] | Column) -> Column:
     """Jensen-Shannon distance, 0 to 1, of counts over ``total`` from shares that sum to 1."""
     def part(p: Column, q: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
-    terms = F.zip_with(counts, F.lit(reference), lambda c, q: part(c / total, q) + part(q, c / total))
+    reference = reference if isinstance(reference, Column) else F.lit(reference)
+    terms = F.zip_with(counts, reference, lambda c, q: part(c / total, q) + part(q, c / total))
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2))
 
 
 def judged(measures: DataFrame, references: dict[str, tuple[list[float], list[float]]]) -> DataFrame:
     """``measures`` with base_failed, char_distance, word_distance and the verdict ``kept``.
 
-    The distances are those to the language with the nearest common words.
-    They are null, and don't count, for texts too short or without any
+    The distances are those to the language with the nearest common words.  A
+    text in a language without listed words has only a char_distance, to that
+    language; one that names no language has only a char_distance too.
+    Distances are null, and don't count, for texts too short or without any
     reference.
     """
     n, chars = F.col("n_words"), F.col("chars")
+    n_chars = F.aggregate(chars, F.lit(0).cast("long"), lambda a, x: a + x)
+    unlisted = {lang: char_shares for lang, (char_shares, word_shares) in references.items() if not word_shares}
+    listed = {lang: shares for lang, shares in references.items() if lang not in unlisted}
     near = []
-    for lang, (char_shares, word_shares) in sorted(references.items()):
+    for lang, (char_shares, word_shares) in sorted(listed.items()):
         own = [F.col("common")[WORDS.index(w)] for w in COMMON_WORDS[lang]]
         counts = F.array(*own, n - sum(own[1:], own[0]))
         near.append(F.struct(distance(counts, n, word_shares).alias("word"),
-                             distance(chars, F.aggregate(chars, F.lit(0).cast("long"), lambda a, x: a + x),
-                                      char_shares).alias("char")))
+                             distance(chars, n_chars, char_shares).alias("char")))
     none = F.lit(None).cast("double")
     best = F.when(n >= MIN_CHAR_WORDS, F.array_min(F.array(*near))) if near else F.struct(none.alias("word"),
                                                                                          none.alias("char"))
     failed = (n < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n)
     out = measures.withColumns({"best": best, "base_failed": failed})
-    out = out.withColumns({"char_distance": F.col("best")["char"],
-                           "word_distance": F.when(n >= MIN_COMMON_WORDS, F.col("best")["word"])})
+    char = F.col("best")["char"]
+    if unlisted:
+        own = F.create_map(*[x for lang, shares in sorted(unlisted.items()) for x in (F.lit(lang), F.lit(shares))])
+        char = F.when(F.col("lang").isin(list(unlisted)), F.when(
+            n >= MIN_CHAR_WORDS, distance(chars, n_chars, own[F.col("lang")]))).otherwise(char)
+    known = F.col("lang").isin(list(listed))
+    out = out.withColumns({"char_distance": char,
+                           "word_distance": F.when(known & (n >= MIN_COMMON_WORDS), F.col("best")["word"])})
     kept = (~F.col("base_failed") & F.coalesce(F.col("char_distance") <= MAX_CHAR_DISTANCE, F.lit(True))
             & F.coalesce(F.col("word_distance") <= MAX_WORD_DISTANCE, F.lit(True)))
     return out.withColumn("kept", kept).drop("best")

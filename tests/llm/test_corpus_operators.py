@@ -76,6 +76,20 @@ def test_quality_keeps_prose_and_drops_symbols(spark):
     assert sorted(r["doc_id"] for r in quality_rules.keep_good(rows).collect()) == list(range(20))
 
 
+def test_quality_keeps_languages_without_listed_words(spark):
+    """Invented word lists in three languages and without one, and a noisy text in Finnish."""
+    english = "the man of the town and a dog in it is what that was for on to".split()
+    finnish = "talo on suuri ja vanha mutta koira juoksee metsässä kun aurinko paistaa järven yllä".split()
+    russian = "дом стоит на берегу реки и собака бежит по лесу когда светит солнце".split()
+    chinese = "房子 很 大 也 很 旧 但是 狗 在 森林 里 跑".split()
+    rows = [(10 * k + i, " ".join(np.random.default_rng(i).permutation(words * 12).tolist()), lang)
+            for k, (words, lang) in enumerate([(english, "en"), (finnish, "fi"), (russian, "ru"), (chinese, "zh"), (finnish, None)])
+            for i in range(10)]
+    noisy = (99, " ".join(f"{w}{i}***###" for i, w in enumerate(finnish * 12)), "fi")
+    docs = spark.createDataFrame([*rows, noisy], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in quality_rules.keep_good(docs).collect()) == list(range(50))
+
+
 def test_word_bpe_equals_library(docs):
     model = tokenizer("word_bpe_49k.json")
     got = by_id(word_table_bpe.encode_decode(docs, path("word_bpe_49k.json")), "n_tokens", "ids", "decoded")
