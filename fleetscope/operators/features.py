@@ -103,20 +103,31 @@ WHERE in_use AND name NOT IN ('Oracle Utility Datapump (Export)', 'Data Guard')
 """
 
 
+#: Features of the diagnostic and tuning packs: whole names, parts of names and beginnings of names.
+PACK_NAMES = ("automatic workload repository", "sql access", "addm")
+PACK_PARTS = ("awr report", "awr baseline", "sql tuning", "sql monit")
+PACK_STARTS = ("sql perf", "em perf")
+
+
 def management_pack_usage(parameters: DataFrame, feature_usage: DataFrame) -> DataFrame:
-    """Pack access and DDL logging settings, and any diagnostic or tuning pack use."""
+    """Pack access and DDL logging settings, and any diagnostic or tuning pack use.
+
+    Every audit with a setting or a feature row counts; one without a matching
+    feature has used neither pack.
+    """
     live = settings(parameters, ["control_management_pack_access", "enable_ddl_logging"],
                     aliases={"control_management_pack_access": "pack",
                              "enable_ddl_logging": "ddl"})
     name = F.lower(F.col("name"))
     packs = (feature_usage.distinct()
-             .filter(name.like("%diagnostic%") | name.like("%tuning%"))
+             .filter(name.isin(*PACK_NAMES) | reduce(Column.__or__, map(name.contains, PACK_PARTS))
+                     | reduce(Column.__or__, map(name.startswith, PACK_STARTS)))
              .groupBy(*K).agg(F.sum("detected").alias("uses")))
-    keys = feature_usage.select(*K).distinct()
+    keys = feature_usage.select(*K).unionByName(parameters.select(*K)).distinct()
     out = keys.join(live, K, "left").join(packs, K, "left")
 
     def squeeze(c):
-        return F.upper(F.regexp_replace(F.col(c), r"\s", ""))
+        return F.upper(F.trim(F.col(c)))
 
     uses = F.coalesce(F.col("uses"), F.lit(0))
     rows = F.array(
@@ -130,19 +141,21 @@ def management_pack_usage(parameters: DataFrame, feature_usage: DataFrame) -> Da
 
 
 MANAGEMENT_PACK_USAGE_SQL = """
-WITH a AS (SELECT DISTINCT db_id, snap_date FROM feature_usage),
+WITH a AS (SELECT db_id, snap_date FROM feature_usage UNION SELECT db_id, snap_date FROM db_parameters),
 l AS (SELECT db_id, snap_date,
              max(value) FILTER (WHERE name = 'control_management_pack_access') AS pack,
              max(value) FILTER (WHERE name = 'enable_ddl_logging') AS ddl
       FROM db_parameters WHERE scope = 'live' GROUP BY ALL),
 u AS (SELECT db_id, snap_date, sum(detected) AS uses FROM (SELECT DISTINCT * FROM feature_usage)
-      WHERE name ILIKE '%diagnostic%' OR name ILIKE '%tuning%' GROUP BY ALL)
+      WHERE regexp_matches(lower(name),
+        '^(automatic workload repository|sql access|addm)$|awr report|awr baseline|sql tuning|sql monit|^sql perf|^em perf')
+      GROUP BY ALL)
 SELECT a.db_id, a.snap_date, 'pack_access' AS item, l.pack AS value,
-       CASE WHEN upper(regexp_replace(l.pack, '\\s', '', 'g')) = 'NONE' THEN 'OK' ELSE 'WARN' END AS severity
+       CASE WHEN upper(trim(l.pack)) = 'NONE' THEN 'OK' ELSE 'WARN' END AS severity
 FROM a LEFT JOIN l USING (db_id, snap_date)
 UNION ALL
 SELECT a.db_id, a.snap_date, 'ddl_logging', l.ddl,
-       CASE WHEN upper(regexp_replace(l.ddl, '\\s', '', 'g')) = 'FALSE' THEN 'OK' ELSE 'WARN' END
+       CASE WHEN upper(trim(l.ddl)) = 'FALSE' THEN 'OK' ELSE 'WARN' END
 FROM a LEFT JOIN l USING (db_id, snap_date)
 UNION ALL
 SELECT a.db_id, a.snap_date, 'pack_usage', CAST(coalesce(u.uses, 0) AS VARCHAR),

@@ -160,7 +160,7 @@ def tablespace_forecast(capacity: DataFrame, growth: DataFrame, days: DataFrame,
 
     The rate is the used MiB gained per day between the two audits.  Full in
     under ``alert_days`` days is ALERT, under ``warn_days`` WARN; a tablespace
-    that did not grow is OK, and one that is new since the previous audit NA.
+    that did not grow is OK; one that is new, or was never audited before, is NA.
     """
     from fleetscope.operators.common import with_previous
     prev = with_previous(days)
@@ -171,7 +171,7 @@ def tablespace_forecast(capacity: DataFrame, growth: DataFrame, days: DataFrame,
     rate = F.try_divide(F.col("d_used").cast("double"), elapsed.cast("double"))
     to_full = (F.when(F.col("free_mib") <= 0, F.lit(0))
                .when(rate > 0, F.floor(F.col("free_mib").cast("double") / rate)))
-    severity = (F.when(F.col("is_new"), NA)
+    severity = (F.when(F.col("is_new") | elapsed.isNull(), NA)
                 .when(to_full.isNull(), "OK")
                 .when(to_full < alert_days, "ALERT")
                 .when(to_full < warn_days, "WARN")
@@ -199,7 +199,7 @@ j AS (SELECT c.db_id, c.snap_date, c.tablespace, c.used_mib, c.max_mib, c.free_m
 k AS (SELECT *, CAST(CASE WHEN free_mib <= 0 THEN 0 WHEN rate > 0 THEN floor(free_mib / rate) END AS BIGINT) AS days_to_full FROM j)
 SELECT db_id, snap_date, tablespace, used_mib, max_mib, free_mib, days_between, round(rate, 2) AS mib_per_day,
        days_to_full,
-       CASE WHEN is_new THEN 'NA' WHEN days_to_full IS NULL THEN 'OK' WHEN days_to_full < 30 THEN 'ALERT'
+       CASE WHEN is_new OR days_between IS NULL THEN 'NA' WHEN days_to_full IS NULL THEN 'OK' WHEN days_to_full < 30 THEN 'ALERT'
             WHEN days_to_full < 90 THEN 'WARN' ELSE 'OK' END AS severity
 FROM k
 """

@@ -213,7 +213,8 @@ def compare_with_previous(rows: DataFrame, days: DataFrame, keys: list[str], col
 def tablespace_growth(history: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Change of allocated and used MiB of each tablespace since the previous audit.
 
-    A tablespace new since then has NULL deltas.  One extra row per audit, with
+    A tablespace new since then has NULL deltas.  A first audit is compared with
+    itself: nothing has changed and no name is new.  One extra row per audit, with
     a NULL tablespace, sums the changes over names present in both audits,
     rounded to whole MiB.  ``days`` are the audits that have tablespace rows
     (derived from ``history`` when not given).
@@ -221,10 +222,14 @@ def tablespace_growth(history: DataFrame, days: DataFrame | None = None) -> Data
     tbs = history.filter(F.col("kind") == "TBS").select(*K, "object", "total", "used")
     days = days if days is not None else tbs.select(*K).distinct()
     cmp = compare_with_previous(tbs, days, ["object"], ["total", "used"])
-    present = F.col("was_present")
+    first = F.col("prev_date").isNull()
+    present = F.col("was_present") | first
+
+    def change(col: str):
+        return mib_dec(F.col(col) - F.when(first, F.col(col)).otherwise(F.col(f"old_{col}")))
+
     rows = cmp.select(*K, F.col("object").alias("tablespace"),
-                      mib_dec(F.col("total") - F.col("old_total")).alias("d_allocated"),
-                      mib_dec(F.col("used") - F.col("old_used")).alias("d_used"),
+                      change("total").alias("d_allocated"), change("used").alias("d_used"),
                       (~present).alias("is_new"))
     totals = (rows.filter(~F.col("is_new")).groupBy(*K)
               .agg(F.sum("d_allocated").alias("a"), F.sum("d_used").alias("u")))
@@ -367,7 +372,8 @@ WITH h AS ({storage}),
 t AS (SELECT * FROM h WHERE kind = 'TBS'),
 d AS (SELECT DISTINCT db_id, snap_date FROM t),
 pr AS (SELECT a.db_id, a.snap_date,
-              (SELECT max(b.snap_date) FROM d b WHERE b.db_id = a.db_id AND b.snap_date < a.snap_date) AS prev
+              coalesce((SELECT max(b.snap_date) FROM d b WHERE b.db_id = a.db_id AND b.snap_date < a.snap_date),
+                       a.snap_date) AS prev
        FROM d a),
 r AS (SELECT c.db_id, c.snap_date, c.object AS tablespace,
              CAST(c.total - o.total AS DECIMAL(20,2)) AS d_allocated,

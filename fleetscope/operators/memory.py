@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions import INFO, mib, parse_number
+from fleetscope.functions import INFO, hi, mib, parse_number
 from fleetscope.operators.common import K, audit_properties, settings
 
 POOLS = ("shared pool", "large pool", "java pool")
 SIZING = ("sga_max_size", "sga_target", "memory_target", "pga_aggregate_target",
           "shared_pool_size", "large_pool_size", "java_pool_size", "db_cache_size")
+#: The allocation that no session can use while it changes hands between areas.
+NO_ACCESS = "KGH: NO ACCESS"
 
 
 def pool_usage(perf: DataFrame, parameters: DataFrame) -> DataFrame:
@@ -53,21 +55,22 @@ FROM g LEFT JOIN s USING (db_id, snap_date, pool) LEFT JOIN p USING (db_id, snap
 def memory_summary(perf: DataFrame, parameters: DataFrame) -> DataFrame:
     """Memory figures per audit as rows ``(section, item, mib, severity)``.
 
-    The SGA total with and without its free part, every SGA area, the sizing
-    settings both as stored in the parameter file and live, the log buffer and
-    the sort area.  Ungraded figures are INFO.
+    The SGA total over all allocations, the part that is locked while memory
+    moves between areas (graded: it grows when memory is short), every SGA
+    area, the sizing settings both as stored in the parameter file and live,
+    the log buffer and the sort area.  Ungraded figures are INFO.
     """
     info = perf.filter((F.col("source") == "sgainfo") & (F.col("stat") == "bytes")).distinct()
     areas = info.groupBy(*K, "item").agg(F.max("value").alias("b"))
     area_rows = areas.select(*K, F.lit("area").alias("section"), F.col("item"), mib("b").alias("mib"))
-    totals = info.groupBy(*K).agg(
-        F.sum(F.when(F.col("item") != "Maximum SGA Size", F.col("value"))).alias("with_free"),
-        F.sum(F.when(~F.col("item").isin("Maximum SGA Size", "Free SGA Memory Available"),
-                     F.col("value"))).alias("without_free"))
+    allocations = perf.filter((F.col("source") == "sgastat") & (F.col("stat") == "bytes")).distinct()
+    locked = F.col("item") == NO_ACCESS
+    totals = allocations.groupBy(*K).agg(F.sum(F.when(~locked, F.col("value"))).alias("total"),
+                                         F.coalesce(F.sum(F.when(locked, F.col("value"))), F.lit(0.0)).alias("locked"))
     total_rows = totals.select(*K, F.lit("sga").alias("section"), F.inline(F.array(
-        F.struct(F.lit("SGA total").alias("item"), mib("with_free").alias("mib")),
-        F.struct(F.lit("SGA total without free memory").alias("item"),
-                 mib("without_free").alias("mib")))))
+        F.struct(F.lit("SGA total").alias("item"), mib("total").alias("mib"), F.lit(INFO).alias("severity")),
+        F.struct(F.lit("SGA without access").alias("item"), mib("locked").alias("mib"),
+                 hi(mib("locked"), 60, 10).alias("severity")))))
     names = list(SIZING) + ["log_buffer", "sort_area_size"]
     chosen = parameters.filter(F.col("scope").isin("live", "stored") & F.col("name").isin(names))
     setting_rows = chosen.groupBy(*K, "scope", "name").agg(
@@ -75,5 +78,4 @@ def memory_summary(perf: DataFrame, parameters: DataFrame) -> DataFrame:
     setting_rows = setting_rows.select(
         *K, F.concat(F.lit("setting "), F.col("scope")).alias("section"),
         F.col("name").alias("item"), mib("b").alias("mib"))
-    out = total_rows.unionByName(area_rows).unionByName(setting_rows)
-    return out.withColumn("severity", F.lit(INFO))
+    return total_rows.unionByName(area_rows.unionByName(setting_rows).withColumn("severity", F.lit(INFO)))

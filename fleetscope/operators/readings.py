@@ -35,15 +35,18 @@ def log_wait_sessions(readings: DataFrame) -> DataFrame:
 
 
 def full_scan_ratio(datafiles: DataFrame, tablespaces: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per data file, the share of its blocks that came by multi-block reads; undo and system spaces are left out."""
+    """Per data file, the share of its blocks that came by multi-block reads; undo and system spaces are left out.
+
+    The share is graded in whole percents.
+    """
     reads = _kind(readings, "file_reads").select(*K, F.col("id").alias("file_id"), F.col("amount").alias("reads"),
                                                  F.col("total").alias("blocks_read"))
     undo = tablespaces.filter(F.col("contents") == "UNDO").select(*K, "tablespace")
     files = (datafiles.filter(~F.col("is_temp") & ~F.col("tablespace").isin("SYSTEM", "SYSAUX"))
              .select(*K, "file_id", "path", "tablespace").distinct().join(undo, [*K, "tablespace"], "left_anti"))
-    pct = F.round(100 * (1 - F.col("reads") / F.greatest("blocks_read", F.lit(1))), 2)
+    pct = 100 * (1 - F.col("reads") / F.greatest("blocks_read", F.lit(1)))
     return files.join(reads, [*K, "file_id"]).select(
-        *K, "file_id", "path", "tablespace", "reads", "blocks_read", pct.alias("pct"), hi(pct, 50, 5).alias("severity"))
+        *K, "file_id", "path", "tablespace", "reads", "blocks_read", F.round(pct, 2).alias("pct"), hi(F.round(pct), 50, 5).alias("severity"))
 
 
 def recovery_area_usage(readings: DataFrame, instances: DataFrame) -> DataFrame:

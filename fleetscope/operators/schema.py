@@ -22,16 +22,17 @@ def _kind(objs: DataFrame, kind: str) -> DataFrame:
 
 
 def invalid_objects(objects: DataFrame) -> DataFrame:
-    """Objects of any owner whose status is not valid; recycle-bin names are skipped."""
+    """Objects of any owner whose status is not valid; recycle-bin names are skipped, missing names are not."""
     obj = _kind(objects, "object")
     status_ok = F.upper(F.trim(F.col("status"))) == "VALID"
-    bad = obj.filter(~F.coalesce(status_ok, F.lit(False)) & ~F.col("name").startswith(RECYCLED))
+    bad = obj.filter(~F.coalesce(status_ok, F.lit(False)) & ~F.coalesce(F.col("name").startswith(RECYCLED), F.lit(False)))
     return bad.select(*K, "owner", "name", "obj_type", "status").distinct()
 
 
 INVALID_OBJECTS_SQL = """
 SELECT DISTINCT db_id, snap_date, owner, name, obj_type, status FROM schema_objects
-WHERE kind = 'object' AND (status IS NULL OR upper(trim(status)) <> 'VALID') AND NOT starts_with(name, 'BIN$')
+WHERE kind = 'object' AND (status IS NULL OR upper(trim(status)) <> 'VALID')
+  AND (name IS NULL OR NOT starts_with(name, 'BIN$'))
 """
 
 

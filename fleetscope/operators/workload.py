@@ -130,14 +130,18 @@ def sessions(perf: DataFrame, stats=SESSION_STATS) -> DataFrame:
         *[F.max(F.when(F.col("stat") == s, F.col("value"))).alias(s) for s in stats])
 
 
-def top_hard_parse_sessions(perf: DataFrame, k: int = 10, auditor: str = "AUDIT_RO") -> DataFrame:
-    """The user sessions with most hard parses per audit, with their share of all parses graded."""
+def top_hard_parse_sessions(perf: DataFrame, instances: DataFrame, k: int = 10) -> DataFrame:
+    """The user sessions with most hard parses per audit, with their share of all parses graded.
+
+    Sessions of the users who made the audit are left out.
+    """
     s = sessions(perf, ("parse count (hard)", "parse count (total)"))
     s = s.select(*K, F.col("sid_text").try_cast("bigint").alias("sid"), "username",
                  F.col("parse count (hard)").cast("bigint").alias("hard"),
                  F.col("parse count (total)").cast("bigint").alias("total"))
-    cand = s.filter(F.col("username").isNotNull() & (F.col("username") != auditor)
-                    & (F.col("total") > 0))
+    auditors = instances.select(*K, F.col("audit_user").alias("username")).distinct()
+    cand = (s.filter(F.col("username").isNotNull() & (F.col("total") > 0))
+            .join(auditors, [*K, "username"], "left_anti"))
     w = Window.partitionBy(*K).orderBy(F.col("hard").desc_nulls_last(), F.col("sid").asc_nulls_last())
     ranked = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     share = F.col("hard") * 100.0 / F.col("total")
@@ -153,7 +157,9 @@ WITH s AS (SELECT db_id, snap_date, TRY_CAST(item AS BIGINT) AS sid, max(qualifi
            FROM perf_counters WHERE source = 'session_stat'
              AND stat IN ('parse count (hard)', 'parse count (total)') GROUP BY db_id, snap_date, item),
 c AS (SELECT *, row_number() OVER (PARTITION BY db_id, snap_date ORDER BY hard DESC NULLS LAST, sid ASC NULLS LAST) AS rank
-      FROM s WHERE username IS NOT NULL AND username <> 'AUDIT_RO' AND total > 0)
+      FROM s WHERE username IS NOT NULL AND total > 0
+        AND NOT EXISTS (SELECT 1 FROM db_instances i WHERE i.db_id = s.db_id AND i.snap_date = s.snap_date
+                        AND i.audit_user = s.username))
 SELECT db_id, snap_date, CAST(rank AS INTEGER) AS rank, sid, username, hard, total,
        round(hard * 100.0 / total, 2) AS pct,
        CASE WHEN hard * 100.0 / total <= 10 THEN 'OK' WHEN hard * 100.0 / total >= 20 THEN 'ALERT' ELSE 'WARN' END AS severity

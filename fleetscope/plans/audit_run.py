@@ -122,7 +122,7 @@ def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]
                  "pct_severity"),
             rows(ratios.sort_efficiency(perf), "instance", "sort_efficiency", F.lit("sorts"), "pct",
                  "severity"),
-            rows(workload.top_hard_parse_sessions(perf), "instance", "top_hard_parse_sessions",
+            rows(workload.top_hard_parse_sessions(perf, inst), "instance", "top_hard_parse_sessions",
                  "sid", "pct", "severity"),
             rows(mem, "instance", "memory_growth", "area", "d_total", "total_severity"),
             rows(mem, "instance", "memory_use_growth", "area", "d_used", "used_severity"),

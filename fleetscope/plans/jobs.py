@@ -260,7 +260,8 @@ def io_wait_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_hard_parse_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return workload.top_hard_parse_sessions(Fleet(spark, root).perf_counters)
+    f = Fleet(spark, root)
+    return workload.top_hard_parse_sessions(f.perf_counters, f.instances)
 
 
 def top_costly_statements(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ def read_stream(spark: SparkSession, root: str, entity: str, max_files: int | No
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if is_file(spark, path):
-        reader = reader.option("pathGlobFilter", os.path.basename(local))
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)
 

@@ -19,16 +19,13 @@ AS_OF_SQL = "(SELECT CAST(max(snap_date) + INTERVAL 1 DAY AS TIMESTAMP) FROM db_
 def norm(v):
     if v is None:
         return None
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    if isinstance(v, (decimal.Decimal, float)):
+        # Ten figures: sums of large doubles depend on the order of their terms.
+        return "nan" if math.isnan(v) else float(f"{v:.10g}")
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
-        return float(v)
+        return v if abs(v) >= 10**10 else float(v)
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
     if isinstance(v, (list, tuple)):

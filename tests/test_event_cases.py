@@ -52,13 +52,16 @@ def test_top_k_keeps_costliest_first(spark):
 
 def test_hard_parse_shares(spark):
     rows = []
-    for sid, hard in ((1, 10), (2, 11), (3, 20)):
+    users = {4: "AUDIT_RO", 5: "CHECKER", 6: "Checker"}
+    for sid, hard in ((1, 10), (2, 11), (3, 20), (4, 90), (5, 90), (6, 10)):
         for stat, v in (("parse count (hard)", hard), ("parse count (total)", 100)):
-            rows.append(dict(db_id=1, snap_date=D1, source="session_stat", qualifier="APP", item=str(sid),
+            rows.append(dict(db_id=1, snap_date=D1, source="session_stat", qualifier=users.get(sid, "APP"), item=str(sid),
                              stat=stat, value=float(v)))
     perf = table(spark, "perf_counters", rows)
-    got = {r.sid: r.severity for r in workload.top_hard_parse_sessions(perf).collect()}
-    assert got == {1: "OK", 2: "WARN", 3: "ALERT"}
+    inst = table(spark, "db_instances", [instance(), instance(instance_name="db1b", audit_user="CHECKER"),
+                                         instance(db_id=2, audit_user="APP")])
+    got = {r.sid: r.severity for r in workload.top_hard_parse_sessions(perf, inst).collect()}
+    assert got == {1: "OK", 2: "WARN", 3: "ALERT", 6: "OK"}
 
 
 def line(no, text, db=1):

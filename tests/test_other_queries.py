@@ -45,6 +45,36 @@ def test_licensed_options_gate_and_evidence(spark):
     assert got[(D2, "Advanced Compression: archives")] == (None, True, True, "ALERT")
 
 
+@pytest.mark.parametrize("name, counts", [
+    ("Automatic Workload Repository", True), ("SQL Access", True), ("ADDM", True), ("An AWR Report", True),
+    ("AWR Baseline Template", True), ("SQL Tuning Advisor", True), ("Real-Time SQL Monitoring", True),
+    ("SQL Performance Analyzer", True), ("EM Performance Page", True), ("SQL Access Advisor", False),
+    ("Diagnostic Pack", False), ("My SQL Performance", False), ("Tuning", False)])
+def test_management_pack_names(spark, name, counts):
+    uses = table(spark, "feature_usage", [dict(db_id=1, snap_date=D1, name=name, version=v, detected=2)
+                                          for v in ("12.1", "19.0", "19.0")])
+    live = table(spark, "db_parameters", [dict(db_id=d, snap_date=D1, scope="live", name="enable_ddl_logging", value=" false ")
+                                          for d in (1, 2)])
+    got = {(r.db_id, r.item): (r.value, r.severity) for r in features.management_pack_usage(live, uses).collect()}
+    assert got[(1, "pack_usage")] == (("4", "ALERT") if counts else ("0", "OK"))
+    assert got[(2, "pack_usage")] == ("0", "OK") and got[(2, "ddl_logging")] == (" false ", "OK")
+    assert got[(1, "pack_access")] == (None, "WARN")
+
+
+def test_memory_summary_counts_every_allocation(spark):
+    perf = table(spark, "perf_counters", [
+        dict(db_id=d, snap_date=D1, source="sgastat", stat="bytes", qualifier=q, item=i, value=float(v * MIB))
+        for d, q, i, v in ((1, None, "buffer_cache", 300), (1, "shared pool", "free memory", 20),
+                           (1, "shared pool", "free memory", 20), (1, "large pool", "free memory", 5),
+                           (1, "shared pool", "KGH: NO ACCESS", 71), (2, None, "buffer_cache", 8))]
+        + [dict(db_id=1, snap_date=D1, source="sgainfo", stat="bytes", item="Maximum SGA Size", value=float(999 * MIB))])
+    live = table(spark, "db_parameters", [dict(db_id=1, snap_date=D1, scope="stored", name="sga_target", value="2097152")])
+    got = {(r.db_id, r.section, r.item): (float(r.mib), r.severity) for r in memory.memory_summary(perf, live).collect()}
+    assert got == {(1, "sga", "SGA total"): (325.0, "INFO"), (1, "sga", "SGA without access"): (71.0, "ALERT"),
+                   (2, "sga", "SGA total"): (8.0, "INFO"), (2, "sga", "SGA without access"): (0.0, "OK"),
+                   (1, "area", "Maximum SGA Size"): (999.0, "INFO"), (1, "setting stored", "sga_target"): (2.0, "INFO")}
+
+
 def test_incidents_shuffle_the_log_by_block_only(spark):
     """With nothing small enough to broadcast, log lines are still dealt out by database and block."""
     inst = table(spark, "db_instances", [instance()])

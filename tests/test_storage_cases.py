@@ -72,7 +72,9 @@ def test_gap_and_new_tablespace(spark):
     assert (float(data.d_allocated), data.allocated_severity, data.used_severity) == (50.0, "WARN", "INFO")
     total = rows[(D3, None)]
     assert float(total.d_allocated) == 50.0
-    assert rows[(D1, "DATA")].is_new
+    first = rows[(D1, "DATA")]  # a first audit is compared with itself
+    assert (first.is_new, float(first.d_allocated), float(first.d_used), first.used_severity) == (False, 0, 0, "INFO")
+    assert float(rows[(D1, None)].d_used) == 0.0
 
 
 def test_dropped_and_recreated_is_new(spark):
