@@ -57,7 +57,7 @@ def unpacked_lists(part: pa.RecordBatch | pa.Table) -> Iterator[tuple[bytes, int
 
 
 def deal(words: Iterable[list[bytes]], buckets: int) -> dict[int, list[bytes]]:
-    """The distinct words of some texts by bucket, in order of appearance."""
+    """The distinct words of some texts, given one text at a time, by bucket and in order of appearance."""
     distinct: dict[bytes, None] = {}
     for some in words:
         distinct.update(dict.fromkeys(some))
@@ -69,10 +69,11 @@ def deal(words: Iterable[list[bytes]], buckets: int) -> dict[int, list[bytes]]:
 
 def with_word_values(docs: DataFrame, split: Callable[[bytes], list[bytes]],
                      evaluate: Callable[[list[bytes]], list[bytes]],
-                     finish: Callable[[pa.Table, list[list[bytes]], dict[bytes, bytes]], pa.Table],
+                     finish: Callable[[pa.Table, Iterator[list[bytes]], dict[bytes, bytes]], pa.Table],
                      schema: str) -> DataFrame:
     """``finish`` for each slice of ``docs``: its rows (doc_id, text), their words, and each word's value.
 
+    The words come text by text, and those of one text are all that is held.
     ``split`` parts a text into words, and ``evaluate`` gives the values of a
     list of distinct words.  A null text is empty.
     """
@@ -84,7 +85,7 @@ def with_word_values(docs: DataFrame, split: Callable[[bytes], list[bytes]],
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, data in zip(*(c.to_pylist() for c in batch.columns)):
-                yield packed_lists(name, deal(map(split, unpack(data).column("text").to_pylist()), buckets))
+                yield packed_lists(name, deal((split(text.as_py()) for text in unpack(data).column("text")), buckets))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, values = None, {}
@@ -98,14 +99,17 @@ def with_word_values(docs: DataFrame, split: Callable[[bytes], list[bytes]],
 
     def join_back(packed: pa.Table, found: pa.Table) -> pa.Table:
         values_of = {bucket: values for _, bucket, values in unpacked_lists(found)}
+
+        def texts(part: pa.Table) -> Iterator[list[bytes]]:
+            return (split(text.as_py()) for text in part.column("text"))
+
         done = []
         for data in packed.column("data").to_pylist():  # one, but for slices that are equal throughout
             part = unpack(data)
-            words = [split(text) for text in part.column("text").to_pylist()]
             values: dict[bytes, bytes] = {}
-            for bucket, some in deal(words, buckets).items():
+            for bucket, some in deal(texts(part), buckets).items():
                 values.update(zip(some, values_of[bucket], strict=True))
-            done.append(finish(part, words, values))
+            done.append(finish(part, texts(part), values))
         return pa.concat_tables(done)
 
     # Both the word lists and the join read the slices from one shuffle.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 from operator import mul
 
@@ -21,10 +22,13 @@ from fleetscope.llm.distinct_words import with_word_values
 
 LOOSE_SPACES = re.compile(b"^ |  | $")
 SPACED = re.compile(b" +[^ ]*")
+#: The model writes spaces as this character, so one that stands in a text is a space to it.
+SPACE_MARK = "▁".encode()
 
 
 def pre_tokens(text: bytes) -> list[bytes]:
     """The parts of a text whose pieces can be counted apart, each without the one space that the model adds."""
+    text = text.replace(SPACE_MARK, b" ")
     if LOOSE_SPACES.search(text):
         return [x[1:] for x in SPACED.findall(b" " + text)]
     return text.split(b" ") if text else []
@@ -53,9 +57,9 @@ def count_tokens(docs: DataFrame, model: str) -> DataFrame:
         # A space with nothing after it is a piece of its own.
         return [str(len(x) if word else 1).encode() for word, x in zip(words, ids)]
 
-    def add_up(part: pa.Table, words: list[list[bytes]], counts: dict[bytes, bytes]) -> pa.Table:
+    def add_up(part: pa.Table, words: Iterator[list[bytes]], counts: dict[bytes, bytes]) -> pa.Table:
         number = {word: int(n) for word, n in counts.items()}
-        frequencies = [Counter(some) for some in words]
+        frequencies = map(Counter, words)
         return pa.table({
             "doc_id": part.column("doc_id"),
             "n_bytes": pa.array(map(len, part.column("text").to_pylist()), pa.int64()),

@@ -12,15 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import (byte_cnn, histogram_shards, phrase_index, piece_counts, quality_rules, repeated_passages,
-                            simhash_groups, site_style_tree, token_files, word_table_bpe)
+from fleetscope.llm import (byte_cnn, collocations, compression_language, hard_negatives, histogram_shards,
+                            phrase_index, piece_counts, quality_rules, repeated_passages, simhash_groups,
+                            site_style_tree, token_files, word_table_bpe)
 from fleetscope.llm.texts import table
 from fleetscope.session import work_dir
 
 MAX_TOKENS = 4096
 SHARDS = 40
-#: One labelled document in so many is held out of the classifier's training.
+#: One labelled document in so many is held out of the quality classifier's training, and of the language dictionaries.
 FOLDS = 5
+LANGUAGE_FOLDS = 3
+#: Classes of the embeddings; one vector in so many is given the next class, as a wrong label; one in so many is an anchor.
+CLASSES = 10
+MISLABELLED = 7
+ANCHORS = 100
 
 
 def tokenizer_file(name: str) -> str:
@@ -89,16 +95,18 @@ def simhash_components(spark: SparkSession, root: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def fold(folds: int) -> Column:
+    """Which of ``folds`` equal parts a document's id falls in."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document by a classifier that never saw the held-out ones."""
     docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
 
-    def fold(doc_id):
-        return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % FOLDS
-
-    texts, marks = byte_cnn.training_sample(docs, labels.where(fold(F.col("doc_id")) != 0), "quality")
+    texts, marks = byte_cnn.training_sample(docs, labels.where(fold(FOLDS) != 0), "quality")
     scores = byte_cnn.scored(docs, byte_cnn.train(texts, marks))
-    return scores.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "score",
+    return scores.select("doc_id", (fold(FOLDS) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
@@ -119,3 +127,24 @@ def shard_places(spark: SparkSession, root: str) -> DataFrame:
         F.col("doc_id").cast("long"), stored_bytes().alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("bytes").alias("law"), F.col("shard").cast("int"), F.col("slot").cast("long"),
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, by dictionaries that hold none of the held-out ones."""
+    docs = table(spark, root, "documents")
+    held_out = fold(LANGUAGE_FOLDS) == 1
+    found = compression_language.predict(docs, compression_language.learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, root, "documents"))
+
+
+def hard_negative_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors of other classes that score close to, but clearly below, the positives of every hundredth vector."""
+    label = F.when(F.col("vec_id") % MISLABELLED == 0, (F.col("label") + 1) % CLASSES).otherwise(F.col("label"))
+    return hard_negatives.mine(table(spark, root, "embeddings").select(
+        F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"),
+        (F.col("vec_id") % ANCHORS == 0).alias("anchor")))

@@ -9,6 +9,7 @@ joins ids to pieces.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -43,16 +44,18 @@ def encode_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
         found = load(tokenizer)[0].encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         return ["".join([f"{i} " for i in x.ids]).encode() for x in found]
 
-    def write(part: pa.Table, words: list[list[bytes]], ids_of: dict[bytes, bytes]) -> pa.Table:
+    def write(part: pa.Table, words: Iterator[list[bytes]], ids_of: dict[bytes, bytes]) -> pa.Table:
         piece = load(tokenizer)[1].__getitem__
         text_of = {word: b"".join(map(piece, ids.split())) for word, ids in ids_of.items()}
-        ids = [b"".join(map(ids_of.__getitem__, some)) for some in words]
-        decoded = [b"".join(map(text_of.__getitem__, some)) for some in words]
+        ids, decoded = [], []
+        for some in words:
+            ids.append(b"".join(map(ids_of.__getitem__, some))[:-1])
+            decoded.append(b"".join(map(text_of.__getitem__, some))[:-1])
         return pa.table({
             "doc_id": part.column("doc_id"),
-            "n_tokens": pa.array([x.count(b" ") for x in ids], pa.int64()),
-            "ids": pa.array([x[:-1] for x in ids], pa.binary()).cast(pa.string()),
-            "decoded": pa.array([x[:-1] for x in decoded], pa.binary()).cast(pa.string())})
+            "n_tokens": pa.array([x.count(b" ") + 1 if x else 0 for x in ids], pa.int64()),
+            "ids": pa.array(ids, pa.binary()).cast(pa.string()),
+            "decoded": pa.array(decoded, pa.binary()).cast(pa.string())})
 
     return with_word_values(docs, bytes.split, encode, write,
                             "doc_id long, n_tokens long, ids string, decoded string")
