@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm.texts import slices, staged
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 #: Bits of the filter of frequent phrases: 8 MB, whatever the corpus.
 FILTER_BITS = 1 << 26
 UNKNOWN = "und"
+#: The best phrases of a language are chosen in so many parts first.
+RANKED_APART = 256
 #: A-Z become a-z, tabs become spaces, and what ends a piece becomes a line end.
 CHARACTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
 COUNTS = "lang string, phrase string, f long"
@@ -190,7 +192,9 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, covered: in
     if held:
         candidates = candidates.join(reduce(DataFrame.unionByName, held).hint("merge"), ["lang", "phrase"], "left_anti")
     scored = candidates.select("lang", "phrase", F.col("f").alias("a"), F.expr(LOWEST_CUT).alias("least"))
-    order = Window.partitionBy("lang").orderBy(F.desc("least.score"), F.desc("a"), "phrase")
-    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    best = scored.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_APART)))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("least.score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "least.l",
                                             "least.r", "n", "least.score")
