@@ -71,10 +71,18 @@ def audit_periods(instances: DataFrame, as_of: Column) -> DataFrame:
         "end_day", F.when(F.col("latest"), F.greatest(last, "snap_date")).otherwise(F.col("snap_date")))
 
 
-def in_period(day: Column, look_back: int) -> Column:
-    """Whether an audit covers ``day``; at least the last ``look_back`` days count."""
-    start = F.date_sub("end_day", look_back - 1)
-    return (day >= F.least(start, "start_day")) & (day <= F.col("end_day"))
+def period_start(look_back: int) -> Column:
+    """The first day that an audit covers; at least the last ``look_back`` days count."""
+    return F.least(F.date_sub("end_day", look_back - 1), "start_day")
+
+
+def covered_days(periods: DataFrame, start: Column) -> DataFrame:
+    """A row (db_id, day, snap_date) for every day from ``start`` to the end of an audit's period.
+
+    Events counted by day meet their audits in an equi-join on it, so they are
+    never compared with other audits.
+    """
+    return periods.select(*K, F.explode(F.sequence(start, F.col("end_day"))).alias("day"))
 
 
 def settings(parameters: DataFrame, names: Iterable[str], scope: str = "live",

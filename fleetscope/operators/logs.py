@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions import OK, WARN, mib
-from fleetscope.operators.common import with_previous
+from fleetscope.operators.common import covered_days, with_previous
 
 MAX_LINE = 2000
 BLOCK_LINES = 1 << 16
@@ -267,26 +267,49 @@ def audited_incidents(alert_lines: DataFrame, instances: DataFrame, periods: Dat
     periods = periods.withColumn("start_day", F.coalesce("start_day", F.make_date(F.year("snap_date"), F.lit(1), F.lit(1))))
     start = periods.groupBy("db_id").agg(F.min("start_day").alias("start_day"))
     found = alert_log_incident_digest(alert_lines, instances, start=start)
-    covered = (F.col("day") >= F.col("start_day")) & (F.col("latest") | (F.col("day") <= F.col("end_day")))
-    return found.join(periods, "db_id").filter(covered).select("snap_date", *found.columns)
+    # What came after the latest audit's last day is counted there.
+    last = periods.filter("latest").select("db_id", F.col("end_day").alias("last_day"))
+    placed = found.withColumnRenamed("day", "logged_day").join(last, "db_id").withColumn(
+        "day", F.least("logged_day", "last_day"))
+    return placed.join(covered_days(periods, F.col("start_day")), ["db_id", "day"]).drop("day").withColumnRenamed(
+        "logged_day", "day").select("snap_date", *found.columns)
 
 
 def audited_log_size(alert_lines: DataFrame, periods: DataFrame, warn_mib: int = 100) -> DataFrame:
-    """``log_size_check`` per audit: the log up to the first line stamped after the audit day, for the latest audit all of it."""
+    """``log_size_check`` per audit: the log up to the first line stamped after the audit day, for the latest audit all of it.
+
+    Lines are added up by block of line numbers; only blocks in which an
+    audit's part of the log ends are split there.  The running sums of a
+    database then go over its blocks, not its lines.
+    """
     stamps = prepare_lines(alert_lines).select("db_id", "line_no", F.to_date(parse_stamp("text")).alias("day"))
     days = stamps.filter(F.col("day").isNotNull()).groupBy("db_id", "day").agg(F.min("line_no").alias("line_no"))
-    later = ~F.col("latest") & (F.col("day") > F.col("end_day"))
-    ends = periods.join(days, "db_id", "left").groupBy("db_id", "snap_date").agg(
-        F.coalesce(F.min(F.when(later, F.col("line_no"))), F.lit(2**63 - 1)).alias("end"))
-    # Each line counts at the first audit that found it, and the sums add up from audit to audit.
-    audits = ends.groupBy("db_id").agg(F.array_sort(F.collect_list(F.struct("snap_date", "end"))).alias("audits"))
-    first = F.get(F.filter("audits", lambda a: F.coalesce("line_no", F.lit(0)) < a["end"]), F.lit(0))["snap_date"]
-    new = distinct_lengths(alert_lines).join(audits, "db_id").groupBy("db_id", first.alias("snap_date")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(F.col("len") + 1).alias("bytes"))
-    so_far = Window.partitionBy("db_id").orderBy("snap_date")
-    size = ends.join(new, ["db_id", "snap_date"], "left").select(
-        "db_id", "snap_date", F.sum("lines").over(so_far).alias("lines"), F.sum("bytes").over(so_far).alias("bytes"))
-    return graded_size(size.filter(F.col("lines") > 0), warn_mib)
+    marks = days.withColumn("audit", F.lit(None).cast("date")).unionByName(
+        periods.filter(~F.col("latest")).select("db_id", F.col("end_day").alias("day"), F.lit(None).cast("long").alias("line_no"),
+                                                F.col("snap_date").alias("audit")))
+    later = Window.partitionBy("db_id").orderBy(F.desc("day"), F.col("audit").desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    found = marks.withColumn("end", F.min("line_no").over(later)).filter(F.col("audit").isNotNull() & F.col("end").isNotNull())
+    ends = periods.select("db_id", "snap_date").join(
+        found.select("db_id", F.col("audit").alias("snap_date"), "end"), ["db_id", "snap_date"], "left").withColumn(
+        "end", F.coalesce("end", F.lit(2**63 - 1)))
+
+    def block(line_no: str) -> Column:
+        return F.floor(F.col(line_no) / BLOCK_LINES).alias("block")
+
+    borders = ends.groupBy("db_id", block("end")).agg(F.collect_set("end").alias("ends"))
+    lines = distinct_lengths(alert_lines).withColumn("line_no", F.coalesce("line_no", F.lit(0)))
+    part = F.coalesce(F.size(F.filter("ends", lambda end: end <= F.col("line_no"))), F.lit(0))
+    blocks = lines.select("*", block("line_no")).join(borders, ["db_id", "block"], "left").groupBy(
+        "db_id", "block", part.alias("part")).agg(
+        F.min("line_no").alias("at"), F.count(F.lit(1)).alias("lines"), F.sum(F.col("len") + 1).alias("bytes"))
+    # A part of the log that ends at a line doesn't hold it.
+    before = Window.partitionBy("db_id").orderBy("at", F.col("snap_date").desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    both = blocks.select("db_id", "at", "lines", "bytes").unionByName(
+        ends.withColumnRenamed("end", "at"), allowMissingColumns=True)
+    size = both.select("db_id", "snap_date", F.sum("lines").over(before).alias("lines"), F.sum("bytes").over(before).alias("bytes"))
+    return graded_size(size.filter(F.col("snap_date").isNotNull() & (F.col("lines") > 0)), warn_mib)
 
 
 def distinct_lengths(alert_lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions import OK, WARN, utc_instant
-from fleetscope.operators.common import in_period
+from fleetscope.operators.common import covered_days, period_start
 from fleetscope.operators.workload import _instant
 
 DAILY_LIMIT = 120
@@ -38,8 +38,9 @@ def graded_days(switches: DataFrame) -> DataFrame:
 
 def audited_switches_per_day(switches: DataFrame, periods: DataFrame, days: int = 30) -> DataFrame:
     """Per audit, the switches of each day since the previous audit, and of the last ``days`` days at least."""
-    return graded_days(distinct_switches(switches)).join(periods, "db_id").filter(
-        in_period(F.col("day"), days)).select("db_id", "snap_date", "day", "n", "severity")
+    covered = covered_days(periods, period_start(days))
+    return graded_days(distinct_switches(switches)).join(covered, ["db_id", "day"]).select(
+        "db_id", "snap_date", "day", "n", "severity")
 
 
 SWITCHES_PER_DAY_SQL = """

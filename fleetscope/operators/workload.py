@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions import ALERT, INFO, NA, OK, WARN, hi, mib
-from fleetscope.operators.common import K, counters, in_period, settings
+from fleetscope.operators.common import K, counters, period_start, settings
 
 CPU_RATIO = "Database CPU Time Ratio"
 WAIT_RATIO = "Database Wait Time Ratio"
@@ -271,6 +271,7 @@ FROM s LEFT JOIN t USING (db_id, snap_date)
 """
 
 FAILED_STATES = ("FAILED", "BROKEN")
+JOB = ["db_id", "owner", "job_name"]
 
 
 def job_failure_history(job_runs: DataFrame) -> DataFrame:
@@ -297,14 +298,13 @@ def job_last_status(job_runs: DataFrame, as_of, days: int = 7) -> DataFrame:
     runs, which keeps every tie and needs no per-job sort.
     """
     end = _instant(as_of)
-    job = ["db_id", "owner", "job_name"]
-    jobs = job_runs.select(*job).distinct()
+    jobs = job_runs.select(*JOB).distinct()
     recent = job_runs.filter((F.col("logged") > end - F.expr(f"INTERVAL {int(days)} DAYS"))
-                             & (F.col("logged") <= end)).select(*job, "logged", "status").distinct()
-    latest = recent.groupBy(*job).agg(F.max("logged").alias("logged"))
-    last = latest.join(recent, job + ["logged"])
-    out = jobs.join(last, job, "left")
-    return out.select(*job, F.col("logged").alias("last_run"), F.col("status").alias("last_status"),
+                             & (F.col("logged") <= end)).select(*JOB, "logged", "status").distinct()
+    latest = recent.groupBy(*JOB).agg(F.max("logged").alias("logged"))
+    last = latest.join(recent, JOB + ["logged"])
+    out = jobs.join(last, JOB, "left")
+    return out.select(*JOB, F.col("logged").alias("last_run"), F.col("status").alias("last_status"),
                       run_severity().alias("severity"))
 
 
@@ -318,14 +318,29 @@ def audited_job_status(job_runs: DataFrame, periods: DataFrame, days: int = 7) -
 
     A job without such a run is NA; runs logged at the same time all stay.
     """
-    job = ["db_id", "snap_date", "owner", "job_name"]
-    runs = job_runs.select("db_id", "owner", "job_name", "logged", "status").distinct().join(periods, "db_id")
-    covered = F.coalesce(in_period(F.to_date("logged"), days), F.lit(False))
-    latest = runs.groupBy(*job).agg(F.max(F.when(covered, F.col("logged"))).alias("logged"))
-    status = job_runs.select("db_id", "owner", "job_name", "logged", "status").distinct()
-    out = latest.join(status, ["db_id", "owner", "job_name", "logged"], "left")
-    return out.select(*job, F.col("logged").alias("last_run"), F.col("status").alias("last_status"),
-                      run_severity().alias("severity"))
+    latest = latest_by_audit(job_runs, periods.withColumn("from_day", period_start(days)), F.col("logged"))
+    recent = F.when(F.to_date("carried") >= F.col("from_day"), F.col("carried"))
+    status = job_runs.select(*JOB, "logged", "status").distinct()
+    out = latest.withColumn("logged", recent).join(status, [*JOB, "logged"], "left")
+    return out.select("db_id", "snap_date", "owner", "job_name", F.col("logged").alias("last_run"),
+                      F.col("status").alias("last_status"), run_severity().alias("severity"))
+
+
+def latest_by_audit(runs: DataFrame, periods: DataFrame, value: Column) -> DataFrame:
+    """Every audit of every job's database with the job's greatest ``value`` up to the audit's ``end_day``, or NULL, as ``carried``.
+
+    ``value`` has to grow with the time of the run.  Runs are reduced to one
+    row per job and day; then the audits take their places among these days
+    and the latest value is carried forward.  Work grows with runs and audits
+    together, and a job's history in one task with its days.
+    """
+    daily = runs.groupBy(*JOB, F.to_date("logged").alias("day")).agg(F.max(value).alias("carried"))
+    audits = runs.select(*JOB).distinct().join(periods, "db_id").withColumn("day", F.col("end_day"))
+    # On an audit's last day its runs come first.
+    so_far = Window.partitionBy(*JOB).orderBy("day", F.col("snap_date").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    both = daily.unionByName(audits, allowMissingColumns=True)
+    return both.withColumn("carried", F.last("carried", ignorenulls=True).over(so_far)).filter(F.col("snap_date").isNotNull())
 
 
 JOB_LAST_STATUS_SQL = """
@@ -347,13 +362,11 @@ def stats_job_status(job_runs: DataFrame, instances: DataFrame, jobs=STATS_JOBS)
     Jobs are those owned by the system whose name is listed or contains
     ``STATS``; a job that had not run yet is NA.
     """
-    job = ["db_id", "owner", "job_name"]
     runs = job_runs.filter((F.col("owner") == "SYS") & (F.col("job_name").isin(*jobs)
                                                         | F.upper(F.col("job_name")).contains("STATS")))
-    seen = F.to_date("logged") <= F.col("snap_date")
-    last = F.max(F.when(seen, F.struct("logged", "status")))
-    out = runs.join(instances.select(*K).distinct(), "db_id").groupBy("snap_date", *job).agg(last.alias("last"))
-    severity = (F.when(F.col("last").isNull(), NA)
-                .when(F.upper(F.col("last.status")).isin(*FAILED_STATES), WARN).otherwise(OK))
-    return out.select(*K, "owner", "job_name", F.col("last.logged").alias("last_run"),
-                      F.col("last.status").alias("last_status"), severity.alias("severity"))
+    audits = instances.select(*K, F.col("snap_date").alias("end_day")).distinct()
+    out = latest_by_audit(runs, audits, F.struct("logged", "status"))
+    severity = (F.when(F.col("carried").isNull(), NA)
+                .when(F.upper(F.col("carried.status")).isin(*FAILED_STATES), WARN).otherwise(OK))
+    return out.select(*K, "owner", "job_name", F.col("carried.logged").alias("last_run"),
+                      F.col("carried.status").alias("last_status"), severity.alias("severity"))

@@ -39,3 +39,24 @@ def delete_made(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller made itself in this run."""
     fs, where = _located(spark, path)
     fs.delete(where, True)
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """All data files at or below a path, in order; none where it is missing."""
+    fs, where = _located(spark, path)
+    if not fs.exists(where):
+        return []
+    found, files = fs.listFiles(where, True), []
+    while found.hasNext():
+        file = found.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            files.append(file.getPath().toString())
+    return sorted(files)
+
+
+def parquet_columns(spark: SparkSession, path: str) -> str:
+    """Names and types of a Parquet file's columns, as its footer states them."""
+    _, where = _located(spark, path)
+    footer = spark.sparkContext._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(
+        spark.sparkContext._jsc.hadoopConfiguration(), where)
+    return footer.getFileMetaData().getSchema().toString().partition("\n")[2]

@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetscope.sources.files import exists
 from fleetscope.sources.schemas import SCHEMAS
 
 
@@ -21,8 +22,15 @@ def table_path(root: str, entity: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    """Scan one landed entity with its declared schema."""
-    return spark.read.schema(SCHEMAS[entity]).parquet(table_path(root, entity))
+    """Scan one landed entity with its declared schema.
+
+    Releases differ in the views they have, so an entity that no database
+    exported is an empty table.  Only the list of audited instances must exist.
+    """
+    path = table_path(root, entity)
+    if entity != "db_instances" and not exists(spark, path):
+        return spark.createDataFrame([], SCHEMAS[entity])
+    return spark.read.schema(SCHEMAS[entity]).parquet(path)
 
 
 class Fleet:
