@@ -2,15 +2,19 @@
 
 ``check_results`` shapes every graded check as findings rows.  Checks on
 event tables (log incidents, log size, switches, jobs) are made for every
-audit, from the events up to it since the previous one.  ``fleet_audit_run``
-writes the history, then each section's findings separately (a plan per
-section rather than one very wide plan), reads them back and renders the
-documents from the written findings.
+audit, from the events up to it since the previous one.
+
+Dozens of checks read the same few tables.  ``shared_tables`` therefore reads
+each of these once and writes it by what checks select on, so that a check
+scans only the part it needs.  Findings are written a section at a time, a
+plan per section instead of one very wide plan; documents and summaries read
+the written findings.
 """
 
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +28,35 @@ from fleetscope.plans.jobs import audit_as_of, tablespace_days
 from fleetscope.session import work_dir
 from fleetscope.sources import Fleet
 
+#: Tables that many checks read, with the column that each check selects on.
+SHARED = {"perf_counters": "source", "db_parameters": "scope", "schema_objects": "kind"}
+
+
+def kept_in(path: str, df: DataFrame, by: str | None = None) -> DataFrame:
+    """Write ``df`` to a new folder, parted by a column if one is named, and read it back."""
+    out = (df.hint("rebalance", by) if by else df.coalesce(1)).write
+    (out.partitionBy(by) if by else out).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+class AuditTables(Fleet):
+    """A fleet's tables, with the storage history that several checks compare."""
+
+    @cached_property
+    def storage_history(self) -> DataFrame:
+        return history.snapshot_storage(self.tablespaces, self.datafiles, self.segments, self.instances)
+
+
+def shared_tables(f: Fleet) -> AuditTables:
+    """The fleet's tables, those that many checks read being copied once, by what checks select on."""
+    path = work_dir(f.spark, "audit-tables")
+    shared = AuditTables(f.spark, f.root)
+    shared.perf_counters = kept_in(f"{path}/counters", f.perf_counters, SHARED["perf_counters"])
+    shared.parameters = kept_in(f"{path}/parameters", f.parameters, SHARED["db_parameters"])
+    shared.instances = kept_in(f"{path}/instances", f.instances.distinct())
+    shared.schema_objects = kept_in(f"{path}/objects", f.schema_objects, SHARED["schema_objects"])
+    shared.storage_history = kept_in(f"{path}/storage", shared.storage_history)
+    return shared
 
 
 def rows(df: DataFrame, section: str, check: str, subject, value, severity):
@@ -34,13 +67,13 @@ def _dotted(*cols):
     return F.concat_ws(".", *[F.col(c) for c in cols])
 
 
-def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]]:
+def check_results(f: AuditTables, as_of) -> dict[str, list[tuple[str, str, DataFrame]]]:
     """Every check of every audit, shaped as findings rows, grouped by report section."""
     inst = f.instances
     periods = audit_periods(inst, F.lit(as_of.isoformat()).cast("timestamp_ntz"))
     cap = storage.tablespace_capacity(f.tablespaces, f.datafiles, f.segments, inst)
     files = storage.datafile_capacity(f.datafiles, f.tablespaces, inst)
-    snap = history.snapshot_storage(f.tablespaces, f.datafiles, f.segments, inst)
+    snap = f.storage_history
     days = tablespace_days(f)
     raw_growth = history.tablespace_growth(snap, days)
     forecast = findings.tablespace_forecast(cap, raw_growth, days)
@@ -59,6 +92,7 @@ def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]
     jobs_ = workload.audited_job_status(f.job_runs, periods)
     parse = ratios.parse_ratios(perf)
     redo_eff = ratios.redo_efficiency(perf)
+    redo_files = readings.redo_file_status(f.redo_members, f.audit_readings)
     namespaces = ratios.namespace_hit_ratios(perf)
     return {
         "information": [
@@ -90,6 +124,8 @@ def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]
             rows(cap, "storage", "tablespace_status", "tablespace", "status", "status_severity"),
             rows(files, "storage", "datafile_capacity", "path", "size_mib", "severity"),
             rows(files, "storage", "datafile_autoextend", "path", "max_mib", "autoextend_severity"),
+            rows(readings.full_scan_ratio(f.datafiles, f.tablespaces, f.audit_readings), "storage", "full_scan_ratio",
+                 "path", "pct", "severity"),
             rows(storage.dropped_tablespaces(f.tablespaces), "storage", "dropped_tablespaces",
                  "tablespace", F.lit(None), "severity"),
             rows(growth, "storage", "tablespace_growth", "tablespace", "d_used", "used_severity"),
@@ -131,6 +167,8 @@ def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]
             rows(incidents, "log", "log_incidents", "text", "n",
                  F.when(F.col("text").contains("ORA-") | F.col("text").contains("TNS-"), WARN)
                  .otherwise(INFO)),
+            rows(redo_files, "log", "redo_file_status", "path", "status", "severity"),
+            rows(redo_files, "log", "redo_file_type", "path", "type", "type_severity"),
             rows(per_day, "log", "switches_per_day", F.col("day"), "n", "severity"),
             rows(log_size, "log", "log_size", F.lit("server log"), "mib", "severity"),
             rows(workload.stats_job_status(f.job_runs, inst), "log", "stats_job_status",
@@ -158,25 +196,35 @@ def check_results(f: Fleet, as_of) -> dict[str, list[tuple[str, str, DataFrame]]
 
 
 def audit_findings_frame(f: Fleet, as_of, sections=None) -> DataFrame:
-    results = check_results(f, as_of)
+    results = check_results(AuditTables(f.spark, f.root), as_of)
     if sections:
         results = {s: results[s] for s in sections}
     return findings.audit_findings(f.instances, [r for group in results.values() for r in group])
 
 
+def write_findings(f: Fleet, path: str) -> DataFrame:
+    """Make every check of every audit, write the findings by day and section, and read them back.
+
+    A later run into the same folder replaces only the days it audits.
+    """
+    shared = shared_tables(f)
+    parts = [findings.audit_findings(shared.instances, group) for group in check_results(shared, audit_as_of(f)).values()]
+    for part in parts:
+        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("snap_date", "section").parquet(path))
+    return f.spark.read.schema(parts[0].schema).parquet(path).select(*findings.FINDING_COLUMNS)
+
+
 def audit_findings(spark: SparkSession, root: str) -> DataFrame:
-    f = Fleet(spark, root)
-    return audit_findings_frame(f, audit_as_of(f))
+    return write_findings(Fleet(spark, root), os.path.join(work_dir(spark, "findings"), "table"))
 
 
 def report_documents(spark: SparkSession, root: str) -> DataFrame:
-    f = Fleet(spark, root)
-    return findings.report_documents(audit_findings_frame(f, audit_as_of(f)), f.instances)
+    return findings.report_documents(audit_findings(spark, root), Fleet(spark, root).instances)
 
 
 def fleet_severity_rollup(spark: SparkSession, root: str) -> DataFrame:
-    f = Fleet(spark, root)
-    return findings.fleet_severity_rollup(audit_findings_frame(f, audit_as_of(f)))
+    return findings.fleet_severity_rollup(audit_findings(spark, root))
 
 
 def fleet_audit_run(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -184,23 +232,15 @@ def fleet_audit_run(spark: SparkSession, root: str, out_dir: str | None = None,
     """Run the whole audit and return the index of written report documents.
 
     Writes ``history/`` (partitioned by snap_date and kind), ``findings/``
-    (partitioned by snap_date and section, one write per section; a
-    later run into the same folder replaces only the days it audits) and ``documents/``
-    (partitioned by snap_date) under ``out_dir``.
+    (partitioned by snap_date and section) and ``documents/`` (partitioned by
+    snap_date) under ``out_dir``.
     """
     out_dir = out_dir or work_dir(spark, "audit-run")
     f = Fleet(spark, root)
-    as_of = audit_as_of(f)
     HistoryTable(spark, os.path.join(out_dir, "history")).upsert(
         history.snapshot_batch(f.instances, f.parameters, f.tablespaces, f.datafiles,
                                f.segments, f.perf_counters))
-    found_path = os.path.join(out_dir, "findings")
-    results = check_results(f, as_of)
-    for section, group in results.items():
-        part = findings.audit_findings(f.instances, group)
-        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("snap_date", "section").parquet(found_path))
-    written = spark.read.parquet(found_path).select(*findings.FINDING_COLUMNS)
+    written = write_findings(f, os.path.join(out_dir, "findings"))
     docs = findings.report_documents(written, f.instances, prefix)
     docs_path = os.path.join(out_dir, "documents")
     docs.write.mode("overwrite").partitionBy("snap_date").parquet(docs_path)
