@@ -95,12 +95,18 @@ def score(network: Network, texts: list[bytes], tables: tuple[np.ndarray, np.nda
 
 
 def train(texts: list[bytes], labels: np.ndarray, seed: int = 7) -> Network:
-    """Fit filters and weights together by gradient descent (Adam) on the logistic loss, classes weighing alike."""
+    """Fit filters and weights together by gradient descent (Adam) on the logistic loss, classes weighing alike.
+
+    Without any text every score is 0.5; with texts of one class only there is
+    nothing to tell apart, which is an error.
+    """
     rng = np.random.default_rng(seed)
     net = Network(rng.normal(0, 0.3, (WIDTH, 256, FILTERS)), rng.normal(0, 0.3, 2 * FILTERS), 0.0)
     net.filters[:, 0] = 0
-    if not texts or labels.min() == labels.max():
+    if not texts:
         return Network(net.filters, np.zeros(2 * FILTERS), 0.0)
+    if labels.min() == labels.max():
+        raise ValueError("texts of both classes are needed")
     data, starts = laid_out([t or b"\0" for t in texts])
     padded = np.append(data, np.zeros(WIDTH, np.uint8))
     sizes = np.append(starts[1:], len(data) // STEP) - 1 - starts
@@ -135,7 +141,9 @@ def train(texts: list[bytes], labels: np.ndarray, seed: int = 7) -> Network:
 def training_sample(docs: DataFrame, labels: DataFrame, label: str) -> tuple[list[bytes], np.ndarray]:
     """Up to ``SAMPLE_TEXTS`` labelled texts per class, chosen by a hash of their ids.
 
-    Only the few chosen ids meet the texts, so the corpus isn't shuffled.
+    A longer text gives a stretch of ``SAMPLE_BYTES`` from a place chosen by
+    hash.  Only the few chosen ids meet the texts, so the corpus isn't
+    shuffled, and of rows that share an id one text is taken.
     """
     chosen = None
     for value in (0, 1):
@@ -143,10 +151,12 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str) -> tuple[lis
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS))
         chosen = some if chosen is None else chosen.unionByName(some)
     # At most 2 * SAMPLE_TEXTS rows of two numbers.
-    rows = (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-            .where(F.octet_length("text") <= SAMPLE_BYTES).join(F.broadcast(chosen), "doc_id").collect())
-    rows.sort(key=lambda r: (r["doc_id"], r["y"], r["text"]))
-    rows = rows[:4 * SAMPLE_TEXTS]
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.octet_length(text) - SAMPLE_BYTES, F.lit(0)) + 1) + 1
+    stretch = F.substring(text, start.cast("int"), F.lit(SAMPLE_BYTES))
+    rows = (docs.select("doc_id", stretch.alias("text")).join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id", "y").agg(F.min("text").alias("text")).collect())
+    rows.sort(key=lambda r: (r["doc_id"], r["y"]))
     return [bytes(r["text"]) for r in rows], np.array([r["y"] for r in rows], np.int64)
 
 

@@ -204,6 +204,18 @@ def test_classifier_on_held_out_texts():
     assert right.mean() >= 0.95
     both = byte_cnn.score(network, [None, b"", good[0] * 50])
     assert both[0] == both[1] and ((0 <= both) & (both <= 1)).all()
+    with pytest.raises(ValueError):
+        byte_cnn.train(good[:5], np.ones(5, int))
+
+
+def test_classifier_learns_from_long_texts(spark):
+    """Invented texts, all longer than a sample, some landed twice."""
+    rows = [(i, ("a plain text of words " if i % 2 else "$$ ## %% ** || ") * 3000) for i in range(12)] + [(3, "again")] * 5
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(14)], "doc_id long, quality int")
+    texts, marks = byte_cnn.training_sample(docs, labels, "quality")
+    assert sorted(marks) == [0] * 6 + [1] * 6 and max(map(len, texts)) == byte_cnn.SAMPLE_BYTES
+    assert all((b"plain" in t or t == b"again") == bool(m) for t, m in zip(texts, marks))
 
 
 def test_histogram_shards(spark):
@@ -332,3 +344,28 @@ def test_pipeline(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     out = corpus_pipeline.run(spark, sf001)
     assert 0.7 * docs.count() < out.count() < docs.count() and out.columns == ["doc_id", "n_tokens", "ids", "decoded"]
+
+
+def test_pipeline_passes_other_columns_on(spark, tmp_path):
+    """Names that the operators use themselves, and a map, over invented documents."""
+    import corpus_pipeline
+
+    rng = np.random.default_rng(5)
+    words = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(rng.choice(words, 120)) for _ in range(6)]
+    texts[1] += " " + SHARED
+    texts[2] = "Start " + SHARED + " " + texts[2]
+    texts[3] += " " + " ".join(f"exam{i}" for i in range(15))
+    docs = spark.createDataFrame([(i, t, "xx", i, i + 1, [i], "h", "r", {"k": i}, 0) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, crc int, doc int, runs array<int>, hits string, "
+                                 "removed string, `a map` map<string,int>, n_chars long")
+    spark.createDataFrame([("b", " ".join(f"exam{i}" for i in range(15)))], "item_id string, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    kept = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == docs.columns, name
+    rows = {r["doc_id"]: r for r in kept.collect()}
+    assert [(*r[3:8], r["a map"]) for _, r in sorted(rows.items())] == [(i, i + 1, [i], "h", "r", {"k": i}) for i in range(6)]
+    assert "passage5" in rows[1]["text"] and "passage5" not in rows[2]["text"] and "exam3" not in rows[3]["text"]
+    assert all(r["n_chars"] == len(r["text"]) for r in rows.values())
