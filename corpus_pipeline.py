@@ -7,7 +7,9 @@ survives lost executors.  ``run`` applies them to ``<root>/documents.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm import phrase_index, quality_rules, repeated_passages, simhash_groups, word_table_bpe
@@ -15,9 +17,17 @@ from fleetscope.llm.queries import tokenizer_file
 from fleetscope.llm.texts import SPACE_CHARS, staged, table
 
 
-def with_text_left(docs: DataFrame, changed) -> DataFrame:
-    """``docs`` after words were cut: n_chars is counted anew, and texts of which nothing is left go."""
-    left = docs.where(~changed | (F.btrim("text", F.lit(SPACE_CHARS)) != ""))
+def with_words_cut(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], changed: Column) -> DataFrame:
+    """``docs`` after ``cut`` took words from texts; those of which nothing is left go, and n_chars is counted anew.
+
+    ``changed`` tells from what ``cut`` adds whether a text lost words.  Other
+    columns pass under names that no operator uses, so they may have any name
+    and type.
+    """
+    plain = {c: c if c in ("doc_id", "text") else f"passed_{i}" for i, c in enumerate(docs.columns)}
+    done = cut(docs.select(*[F.col(f"`{c}`").alias(name) for c, name in plain.items()]))
+    left = done.where(~changed | (F.btrim("text", F.lit(SPACE_CHARS)) != ""))
+    left = left.select(*[F.col(name).alias(c) for c, name in plain.items()])
     return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 
@@ -33,14 +43,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def repeated_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without passages that an earlier one has."""
-    done = repeated_passages.remove_repeats(docs)
-    return with_text_left(done, F.col("removed.n_removed") > 0).select(*docs.columns)
+    return with_words_cut(docs, repeated_passages.remove_repeats, F.col("removed.n_removed") > 0)
 
 
 def benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without passages of benchmark items."""
-    done = phrase_index.find_passages(docs, table(spark, root, "benchmark"), keep_text=True)
-    return with_text_left(done, F.size("hits.spans") > 0).select(*docs.columns)
+    benchmark = table(spark, root, "benchmark")
+    return with_words_cut(docs, lambda texts: phrase_index.find_passages(texts, benchmark, keep_text=True),
+                          F.size("hits.spans") > 0)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
