@@ -222,27 +222,25 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep_text: bool = False
     out = docs.withColumn("text", F.col("text").cast("binary")).withColumn(
         "hits", F.lit(None).cast(f"struct<n_words:int,spans:{SPANS},items:array<string>>"))
     schema = out.schema
-    for block in item_blocks(benchmark):
-        phrases = Phrases(block)
+    blocks = list(item_blocks(benchmark))
+    for number, block in enumerate(blocks, 1):
+        # Words are cut where the last phrases are found, so that no second worker has to hold the texts.
+        phrases, cut = Phrases(block), keep_text and number == len(blocks)
 
-        def run(batches: Iterator[pa.RecordBatch], phrases: Phrases = phrases) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], phrases: Phrases = phrases, cut: bool = cut) -> Iterator[pa.RecordBatch]:
             for part in slices(batches, SLICE_BYTES):
                 hits = search(part, phrases)
-                at = part.schema.get_field_index("hits")
-                yield part.set_column(at, part.schema.field(at), pa.array(hits, part.schema.field(at).type))
+                changed = {"hits": hits}
+                if cut:
+                    changed["text"] = [cut_words(t, [(s["start"], s["stop"]) for s in h["spans"]]) if h["spans"] else t
+                                       for t, h in zip(part.column("text").to_pylist(), hits)]
+                for name, values in changed.items():
+                    at = part.schema.get_field_index(name)
+                    part = part.set_column(at, part.schema.field(at), pa.array(values, part.schema.field(at).type))
+                yield part
 
         out = out.mapInArrow(run, schema)
-    if not keep_text:
-        return out.drop("text")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, SLICE_BYTES):
-            rows = zip(part.column("text").to_pylist(), part.column("hits").field("spans").to_pylist())
-            texts = [cut_words(t, [(s["start"], s["stop"]) for s in spans]) if spans else t for t, spans in rows]
-            at = part.schema.get_field_index("text")
-            yield part.set_column(at, part.schema.field(at), pa.array(texts, pa.binary()))
-
-    return out.mapInArrow(cut, schema).withColumn("text", F.col("text").cast("string"))
+    return out.withColumn("text", F.col("text").cast("string")) if keep_text else out.drop("text")
 
 
 def search(part: pa.RecordBatch, phrases: Phrases) -> list[dict]:

@@ -18,17 +18,29 @@ from pyspark.sql import DataFrame
 from fleetscope.llm.distinct_words import with_word_values
 
 
-@lru_cache(maxsize=1)
 def load(path: str):
-    """The tokenizer and its pieces by id, once per worker process."""
+    """The tokenizer, without truncation or padding."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str):
+    """The tokenizer, once per worker process."""
+    return load(path)
+
+
+@lru_cache(maxsize=1)
+def pieces(path: str) -> dict[bytes, bytes]:
+    """The pieces by id, once per worker process; the tokenizer is let go."""
+    tokenizer = load(path)
     size = tokenizer.get_vocab_size(with_added_tokens=True)
-    return tokenizer, {str(i).encode(): (tokenizer.id_to_token(i) or "").encode() + b" " for i in range(size)}
+    return {str(i).encode(): (tokenizer.id_to_token(i) or "").encode() + b" " for i in range(size)}
 
 
 def encode_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -41,11 +53,11 @@ def encode_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def encode(words: list[bytes]) -> list[bytes]:
-        found = load(tokenizer)[0].encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        found = encoder(tokenizer).encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         return ["".join([f"{i} " for i in x.ids]).encode() for x in found]
 
     def write(part: pa.Table, words: Iterator[list[bytes]], ids_of: dict[bytes, bytes]) -> pa.Table:
-        piece = load(tokenizer)[1].__getitem__
+        piece = pieces(tokenizer).__getitem__
         text_of = {word: b"".join(map(piece, ids.split())) for word, ids in ids_of.items()}
         ids, decoded = [], []
         for some in words:
