@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import (byte_cnn, collocations, compression_language, hard_negatives, histogram_shards,
+from fleetscope.llm import (byte_cnn, collocations, compression_language, histogram_shards,
                             phrase_index, piece_counts, quality_rules, repeated_passages, simhash_groups,
                             site_style_tree, token_files, word_table_bpe)
 from fleetscope.llm.texts import table
@@ -23,10 +23,6 @@ SHARDS = 40
 #: One labelled document in so many is held out of the quality classifier's training, and of the language dictionaries.
 FOLDS = 5
 LANGUAGE_FOLDS = 3
-#: Classes of the embeddings; one vector in so many is given the next class, as a wrong label; one in so many is an anchor.
-CLASSES = 10
-MISLABELLED = 7
-ANCHORS = 100
 
 
 def tokenizer_file(name: str) -> str:
@@ -140,11 +136,3 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return collocations.collocations(table(spark, root, "documents"))
-
-
-def hard_negative_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Vectors of other classes that score close to, but clearly below, the positives of every hundredth vector."""
-    label = F.when(F.col("vec_id") % MISLABELLED == 0, (F.col("label") + 1) % CLASSES).otherwise(F.col("label"))
-    return hard_negatives.mine(table(spark, root, "embeddings").select(
-        F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"),
-        (F.col("vec_id") % ANCHORS == 0).alias("anchor")))
