@@ -119,7 +119,9 @@ class Page(HTMLParser):
         if tag in ARTICLE and not hidden:
             article = number
             self.articles.append(number)
-        style = tag + "".join(f".{v}" for k, v in attrs if k == "class" and v)
+        # Classes with a number mostly name the one page, as in "postid-7"; they would part it from its site.
+        style = tag + "".join(f".{name}" for k, v in attrs if k == "class" and v for name in v.split()
+                              if not any(map(str.isdigit, name)))
         self.parent.append(above)
         self.article.append(article)
         self.style.append(style)

@@ -276,9 +276,13 @@ def test_repeated_boxes_in_articles(spark):
             for i in range(12)]
     rows += [(20 + i, f"https://d.example/{i}", f"<article><h1>Tale {i // 15}</h1><p>Text {i // 15}</p></article>")
              for i in range(30)]
+    # A site that numbers its pages in a class of the body.
+    rows += [(60 + i, f"https://e.example/{i}", f"<body class='single postid-{i}'><div class=box>Call us now</div>"
+              f"<div class=y><p>Story {i} of e</p></div></body>") for i in range(12)]
     got = {r["page_id"]: r["text"] for r in site_style_tree.main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()}
     assert [got[i] for i in range(12)] == [f"Story {i}" for i in range(12)]
+    assert [got[60 + i] for i in range(12)] == [f"Story {i} of e" for i in range(12)]
     assert [got[20 + i] for i in range(30)] == [f"Tale {i // 15}\nText {i // 15}" for i in range(30)]
 
 
