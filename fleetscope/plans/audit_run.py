@@ -208,11 +208,12 @@ def write_findings(f: Fleet, path: str) -> DataFrame:
     A later run into the same folder replaces only the days it audits.
     """
     shared = shared_tables(f)
-    parts = [findings.audit_findings(shared.instances, group) for group in check_results(shared, audit_as_of(f)).values()]
-    for part in parts:
+    results = check_results(shared, audit_as_of(f))
+    while results:  # a section's plans are let go once it is written
+        part = findings.audit_findings(shared.instances, results.popitem()[1])
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("snap_date", "section").parquet(path))
-    return f.spark.read.schema(parts[0].schema).parquet(path).select(*findings.FINDING_COLUMNS)
+    return f.spark.read.schema(part.schema).parquet(path).select(*findings.FINDING_COLUMNS)
 
 
 def audit_findings(spark: SparkSession, root: str) -> DataFrame:
