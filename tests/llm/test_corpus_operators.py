@@ -231,6 +231,22 @@ def test_histogram_shards(spark):
     assert all(a[1] < b[0] for a, b in zip(ends, ends[1:]))
 
 
+def test_shards_part_rows_of_one_key(spark, monkeypatch):
+    """Half of the rows have no id and are all the same; other columns have the names that the operator uses."""
+    monkeypatch.setattr(histogram_shards, "PART_BYTES", 5000)
+    rows = spark.range(4000).select(
+        F.expr("if(id % 2 = 0, null, id)").alias("doc_id"), F.lit(100).alias("size"), F.lit("k").alias("key"),
+        F.lit("t").alias("tie"), F.lit("r").alias("row"), F.lit("p").alias("part"), F.lit(0).alias("shard"),
+        F.create_map(F.lit("a"), F.lit(1)).alias("meta.data"))
+    placed = histogram_shards.histogram_shards(rows, 4)
+    assert placed.columns == ["doc_id", "size", "key", "tie", "row", "part", "meta.data", "shard", "slot"]
+    got = placed.collect()
+    shards = [sorted(r["slot"] for r in got if r["shard"] == i) for i in range(4)]
+    assert all(abs(len(s) - 1000) <= 2 and s == list(range(len(s))) for s in shards)
+    assert sorted(r["doc_id"] or 0 for r in got) == sorted(i if i % 2 else 0 for i in range(4000))
+    assert {r["meta.data"]["a"] for r in got} == {1} and {r["row"] for r in got} == {"r"}
+
+
 def test_shards_hold_whole_documents(spark, sf001):
     from fleetscope.llm import queries
 
