@@ -1,4 +1,4 @@
-"""Grading as data, the findings table, report documents and fleet summaries.
+"""Grading as data, the findings table and fleet summaries.
 
 Findings rows are ``(db_id, snap_date, section, check, subject, value,
 severity)``.  Every check of every audit appears: a check with nothing to
@@ -83,47 +83,6 @@ def with_placeholders(allrows: DataFrame, audit_keys: DataFrame,
     return flagged.filter((F.col("_real") == 1) | (F.col("_any") == 0)).select(*FINDING_COLUMNS)
 
 
-def _escape(col) -> F.Column:
-    out = col
-    for char, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
-        out = F.replace(out, F.lit(char), F.lit(entity))
-    return out
-
-
-def _decimal_comma(col) -> F.Column:
-    return F.regexp_replace(col, r"^(-?\d+)\.(\d+)$", "$1,$2")
-
-
-def report_documents(findings: DataFrame, instances: DataFrame, prefix: str = "audit") -> DataFrame:
-    """One HTML document per audit, sections in audit order, named prefix_db_host_ddMMyy.
-
-    Every value is escaped and numbers use a decimal comma.  One audit's
-    findings form one document, so a group holds one report, not the fleet.
-    """
-    names = instances.groupBy(*K).agg(F.max("db_name").alias("db_name"), F.max("host").alias("host"))
-    order = F.array_position(F.array(*[F.lit(s) for s in SECTIONS]), F.col("section"))
-    rows = findings.select(*K, F.struct(
-        order.alias("o"), F.col("section"), F.col("check"), F.coalesce(F.col("subject"), F.lit("")).alias("subject"),
-        F.coalesce(F.col("value"), F.lit("")).alias("value"), F.col("severity")).alias("r"))
-    docs = rows.groupBy(*K).agg(F.array_sort(F.collect_list("r")).alias("rows"))
-    cells = F.transform(F.col("rows"), lambda r: F.concat(
-        F.lit('<tr class="'), F.lower(r["severity"]), F.lit('"><td>'), _escape(r["section"]),
-        F.lit("</td><td>"), _escape(r["check"]), F.lit("</td><td>"), _escape(r["subject"]),
-        F.lit("</td><td>"), _escape(_decimal_comma(r["value"])), F.lit("</td><td>"),
-        r["severity"], F.lit("</td></tr>")))
-    out = docs.join(names, K, "left")
-    name = F.concat_ws("_", F.lit(prefix), F.col("db_name"), F.lower(F.col("host")),
-                       F.date_format("snap_date", "ddMMyy"))
-    title = F.concat_ws(" ", F.lit("Audit"), F.col("db_name"), F.col("host"),
-                        F.date_format("snap_date", "yyyy-MM-dd"))
-    html = F.concat(F.lit("<html><head><meta charset=\"utf-8\"><title>"), _escape(title),
-                    F.lit("</title></head><body><h1>"), _escape(title),
-                    F.lit("</h1><table><tr><th>section</th><th>check</th><th>subject</th>"
-                          "<th>value</th><th>severity</th></tr>"),
-                    F.array_join(cells, ""), F.lit("</table></body></html>"))
-    return out.select(*K, name.alias("name"), F.size("rows").alias("findings"), html.alias("html"))
-
-
 def fleet_severity_rollup(findings: DataFrame) -> DataFrame:
     """Per audit and section, the number of findings of each severity."""
     counts = [F.count(F.when(F.col("severity") == s, 1)).alias(s.lower()) for s in SEVERITIES]

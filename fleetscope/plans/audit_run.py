@@ -23,6 +23,7 @@ from fleetscope.functions import INFO, WARN, delta_severity
 from fleetscope.operators import (config, features, findings, history, logs, ratios, readings, redo,
                                   schema, storage, workload)
 from fleetscope.operators.common import K, audit_periods
+from fleetscope.plans import report
 from fleetscope.plans.history_table import HistoryTable
 from fleetscope.plans.jobs import audit_as_of, tablespace_days
 from fleetscope.session import work_dir
@@ -221,7 +222,7 @@ def audit_findings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_documents(spark: SparkSession, root: str) -> DataFrame:
-    return findings.report_documents(audit_findings(spark, root), Fleet(spark, root).instances)
+    return report.report_documents(audit_findings(spark, root), Fleet(spark, root).instances)
 
 
 def fleet_severity_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -230,7 +231,7 @@ def fleet_severity_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_audit_run(spark: SparkSession, root: str, out_dir: str | None = None,
                     prefix: str = "audit") -> DataFrame:
-    """Run the whole audit and return the index of written report documents.
+    """Run the whole audit and return the index of written reports, one row per audit.
 
     Writes ``history/`` (partitioned by snap_date and kind), ``findings/``
     (partitioned by snap_date and section) and ``documents/`` (partitioned by
@@ -242,10 +243,11 @@ def fleet_audit_run(spark: SparkSession, root: str, out_dir: str | None = None,
         history.snapshot_batch(f.instances, f.parameters, f.tablespaces, f.datafiles,
                                f.segments, f.perf_counters))
     written = write_findings(f, os.path.join(out_dir, "findings"))
-    docs = findings.report_documents(written, f.instances, prefix)
+    docs = report.report_documents(written, f.instances, prefix)
     docs_path = os.path.join(out_dir, "documents")
     docs.write.mode("overwrite").partitionBy("snap_date").parquet(docs_path)
-    index = spark.read.parquet(docs_path).select(*K, "name", "findings")
+    index = spark.read.parquet(docs_path).groupBy(*K).agg(
+        F.min_by("name", "page").alias("name"), F.sum("findings").alias("findings"), F.count("*").alias("pages"))
     roll = findings.fleet_severity_rollup(written).groupBy(*K).agg(
         F.sum("alert").alias("alerts"), F.sum("warn").alias("warnings"))
     return index.join(roll, K, "left")

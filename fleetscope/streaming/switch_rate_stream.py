@@ -1,10 +1,12 @@
 """Daily redo switch counts maintained over a stream of switches.
 
-Switches are deduplicated within the watermark and counted per database and
-day in a tumbling one-day window.  A day is emitted (append mode) once the
-watermark, one day behind the latest switch seen, passes its end; switches
-arriving later than that are dropped.  Days still open when the input ends
-are read from the query's state, so the final result covers every day.
+Every database goes at its own pace, since exports of one may land days after
+those of the others.  A day of a database closes once a switch over a day
+later has landed for that same database.  Each micro-batch adds its switches
+to the open ones, counts the days that close and writes these counts out; only
+the switches of open days, at most the last two days of each database, are
+carried to the next batch.  A switch of a day that closed before is late and
+left out.  The result covers closed and open days.
 """
 
 from __future__ import annotations
@@ -14,57 +16,61 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions import OK, WARN, utc_instant
-from fleetscope.operators.redo import DAILY_LIMIT
+from fleetscope.operators.redo import distinct_switches, graded_days
 from fleetscope.session import work_dir
+from fleetscope.sources import files
 from fleetscope.streaming.common import read_stream, run_available
 
-LATENESS = "1 day"
+OPEN_SCHEMA = "db_id bigint, first_change bigint, first_time timestamp_ntz"
+DAYS_SCHEMA = "db_id bigint, day date, n bigint, severity string"
 
 
-def switch_rate(switches: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Streaming plan: closed days ``(db_id, day, n)`` of a switch stream."""
-    timed = switches.withColumn("event_time", utc_instant("first_time"))
-    unique = (timed.withWatermark("event_time", lateness)
-              .dropDuplicates(["db_id", "first_change", "event_time"]))
-    counts = unique.groupBy("db_id", F.window("event_time", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("n"))
-    return counts.select("db_id", utc_day(F.col("w.start")).alias("day"), "n")
+def open_from(switches: DataFrame) -> DataFrame:
+    """Per database, the first day that is still open: the one before its latest switch."""
+    return switches.groupBy("db_id").agg(F.date_sub(F.to_date(F.max("first_time")), 1).alias("open_day"))
 
 
-def utc_day(instant) -> F.Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
-
-
-def _graded(df: DataFrame) -> DataFrame:
-    return df.select("db_id", "day", F.col("n").cast("bigint").alias("n"),
-                     F.when(F.col("n") > DAILY_LIMIT, WARN).otherwise(OK).alias("severity"))
+def with_arrivals(still_open: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Open switches and new ones, copies once, each with whether its day ``closes`` now."""
+    known = arrived.where("first_time IS NOT NULL").select(*still_open.columns).join(open_from(still_open), "db_id", "left")
+    in_time = known.where("open_day IS NULL OR to_date(first_time) >= open_day").drop("open_day")
+    switches = distinct_switches(still_open.unionByName(in_time))
+    return switches.join(open_from(switches), "db_id").select(
+        *still_open.columns, (F.to_date("first_time") < F.col("open_day")).alias("closes"))
 
 
 def run_switch_rate(spark: SparkSession, root: str, out_dir: str, max_files: int | None = None) -> DataFrame:
-    """Process every switch available under ``root`` and return the daily counts so far."""
-    sink, checkpoint = os.path.join(out_dir, "days"), os.path.join(out_dir, "checkpoint")
-    plan = switch_rate(read_stream(spark, root, "redo_switches", max_files))
-    run_available(plan.writeStream.outputMode("append").format("parquet").option("path", sink),
-                  checkpoint)
-    closed = spark.read.schema("db_id bigint, day date, n bigint").parquet(sink)
-    open_days = open_windows(spark, checkpoint)
-    return _graded(closed.unionByName(open_days))
-
-
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Days whose window the watermark has not closed yet, from the aggregation's state."""
-    meta = spark.read.format("state-metadata").load(checkpoint)
-    agg_ops = [r.operatorId for r in meta.filter(F.col("operatorName") == "stateStoreSave")
-               .select("operatorId").collect()]
-    if not agg_ops:
-        return spark.createDataFrame([], "db_id bigint, day date, n bigint")
-    state = spark.read.format("statestore").option("operatorId", agg_ops[0]).load(checkpoint)
-    window = [f for f in state.schema["key"].dataType.fieldNames() if f != "db_id"][0]
-    count = state.schema["value"].dataType.fieldNames()[0]
-    return state.select(F.col("key.db_id").alias("db_id"),
-                        utc_day(F.col("key").getField(window).getField("start")).alias("day"),
-                        F.col("value").getField(count).cast("bigint").alias("n"))
+    """Process every switch available under ``root`` and return the daily counts so far.
+
+    ``out_dir`` keeps the closed days, the open switches after each of the
+    last batches and the stream's checkpoint.  A batch that runs again after a
+    stop starts from the open switches before it and replaces what it wrote.
+    """
+    days, opened = os.path.join(out_dir, "days"), os.path.join(out_dir, "open")
+    made = set()
+
+    def open_after(batch_id: int) -> DataFrame:
+        if batch_id < 0:
+            return spark.createDataFrame([], OPEN_SCHEMA)
+        return spark.read.schema(OPEN_SCHEMA).parquet(f"{opened}/{batch_id}")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        switches = with_arrivals(open_after(batch_id - 1), batch).persist()
+        graded_days(switches.where("closes")).write.mode("overwrite").parquet(f"{days}/batch={batch_id}")
+        switches.where("NOT closes").drop("closes").write.mode("overwrite").parquet(f"{opened}/{batch_id}")
+        switches.unpersist()
+        made.add(batch_id)
+        if batch_id - 2 in made:  # the batch after it is complete, so it is not needed again
+            files.delete_made(spark, f"{opened}/{batch_id - 2}")
+
+    run_available(read_stream(spark, root, "redo_switches", max_files).writeStream.foreachBatch(each_batch),
+                  os.path.join(out_dir, "checkpoint"))
+    batches = [int(name) for name in files.children(spark, opened)]
+    still_open = graded_days(open_after(max(batches, default=-1)))
+    if not batches:
+        return still_open
+    closed = spark.read.schema(DAYS_SCHEMA).parquet(days).select("db_id", "day", "n", "severity")
+    return closed.unionByName(still_open)
 
 
 def stream_switch_rate_job(spark: SparkSession, root: str) -> DataFrame:

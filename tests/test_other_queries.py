@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators import features, findings, logs, memory
 from fleetscope.operators.findings import FINDING_COLUMNS, finding_rows
+from fleetscope.plans import report
 from fleetscope.sources import Fleet
 from fleetscope.sources.validate import conform
 
@@ -113,13 +114,31 @@ def test_report_documents_escape_and_name(spark):
                                (1, dt.date(2026, 3, 30), "information", "version_drift", "version", "19", "INFO")],
                               ", ".join(f"{c} {t}" for c, t in zip(FINDING_COLUMNS, [
                                   "long", "date", "string", "string", "string", "string", "string"])))
-    doc = findings.report_documents(f, inst, "fleet").first()
+    doc = report.report_documents(f, inst, "fleet").first()
     assert doc.name == "fleet_DB1_host1_300326" and doc.findings == 2
     assert "&lt;b&gt;ORA-1 &amp; co&lt;/b&gt;" in doc.html
     assert doc.html.index("version_drift") < doc.html.index("log_incidents")
     assert ">12,5<" in doc.html
 
 
+def test_long_reports_are_split_into_pages(spark):
+    day = dt.date(2026, 3, 30)
+    inst = table(spark, "db_instances", [instance(snap_date=day), instance(db_id=2, snap_date=day)])
+    f = spark.range(3001).select(
+        F.expr("if(id = 3000, 2, 1)").cast("long").alias("db_id"), F.lit(day).alias("snap_date"),
+        F.expr("if(id % 3 = 0, 'cpu', 'schemas')").alias("section"), F.lit("check").alias("check"),
+        F.format_string("object %05d", "id").alias("subject"), F.lit(None).cast("string").alias("value"),
+        F.lit("INFO").alias("severity")).repartition(5)
+    pages = report.report_documents(f, inst, page_bytes=20_000).orderBy("db_id", "page").collect()
+    assert pages[-1].db_id == 2 and pages[-1].page == 1 and pages[-1].findings == 1
+    first = pages[:-1]
+    assert [p.page for p in first] == list(range(1, len(first) + 1)) and len(first) > 10
+    assert max(len(p.html) for p in first) < 21_000
+    assert first[1].name == first[0].name + "_2"
+    found = [int(n) for p in first for n in re.findall(r"object (\d+)", p.html)]
+    assert found == [i for i in range(3000) if i % 3 == 0] + [i for i in range(3000) if i % 3]
+
+
 def test_conform_rejects_bad_rows(spark):
     # Made-up export rows for the test: one good, one with a bad number, one missing a key.
     raw = spark.createDataFrame([("1", "2026-03-02", "DATA", "PERMANENT", "ONLINE", "TRUE", ""),

@@ -46,6 +46,29 @@ def test_switch_rate_stream(spark, odd, tmp_path):
     assert as_set(again) == as_set(batch)
 
 
+def test_switch_rate_stream_lets_each_database_go_at_its_own_pace(spark, tmp_path):
+    root, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    folder = os.path.join(root, "redo_switches.parquet")
+
+    def land_switches(*found):
+        rows = [dict(db_id=d, first_time=dt.datetime(2026, 3, day, 23), first_change=c, switch_change=c + 1)
+                for d, day, c in found]
+        table(spark, "redo_switches", rows).coalesce(1).write.mode("append").parquet(folder)
+        return {(r.db_id, r.day.day): r.n for r in switch_rate_stream.run_switch_rate(spark, root, out).collect()}
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")  # log times are local to their server
+    try:
+        assert land_switches((1, 20, 1), (1, 21, 2), (1, 25, 3)) == {(1, 20): 1, (1, 21): 1, (1, 25): 1}
+        closed = spark.read.parquet(os.path.join(out, "days"))
+        assert {r.day.day for r in closed.collect()} == {20, 21}
+        # A database whose export is weeks behind, a copy, a switch of an open day and one of a closed day.
+        found = land_switches((2, 2, 1), (2, 2, 2), (2, 9, 3), (1, 25, 3), (1, 24, 4), (1, 20, 5))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == {(1, 20): 1, (1, 21): 1, (1, 24): 1, (1, 25): 1, (2, 2): 2, (2, 9): 1}
+
+
 def whole_digest(lines):
     return log_digest_stream.digest(logs.log_timestamp_fill(logs.log_lines_load(lines)))
 
