@@ -3,7 +3,7 @@ import datetime as dt
 from helpers import D1, MIB, instance, table
 from pyspark.sql import functions as F
 
-from fleetscope.operators import logs, memory, redo, schema, workload
+from fleetscope.operators import findings, logs, memory, redo, schema, workload
 from fleetscope.operators.common import audit_periods
 from fleetscope.plans import audit_run
 from fleetscope.sources import Fleet
@@ -208,7 +208,8 @@ def test_events_belong_to_the_audits_that_cover_them(spark, tmp_path):
     for name in SCHEMAS:
         table(spark, name, tables.get(name, [])).write.parquet(f"{tmp_path}/{name}.parquet")
     f = Fleet(spark, str(tmp_path))
-    found = audit_run.audit_findings_frame(f, dt.datetime(2026, 3, 31), ["log"]).collect()
+    periods = audit_periods(f.instances, F.lit("2026-03-31").cast("timestamp_ntz"))
+    found = [r for group in audit_run.log_checks(f, periods) for r in findings.audit_findings(f.instances, group).collect()]
 
     def of(check):
         return [sorted((r.subject, r.severity) for r in found if r.check == check and r.snap_date == d) for d in days]
@@ -216,6 +217,5 @@ def test_events_belong_to_the_audits_that_cover_them(spark, tmp_path):
     assert of("log_incidents") == [[("ORA-00001", "WARN")], [("ORA-00002", "WARN")], [("ORA-00003", "WARN")]]
     assert of("switches_per_day") == [[("2026-01-04", "OK")], [("2026-01-04", "OK"), ("2026-01-12", "OK")], [("2026-02-01", "OK")]]
     assert of("job_last_status") == [[("APP.J", "OK")], [("APP.J", "WARN")], [("APP.J", "OK")]]
-    periods = audit_periods(f.instances, F.lit("2026-03-31").cast("timestamp_ntz"))
     sizes = {r.snap_date: r.bytes for r in logs.audited_log_size(f.alert_lines, periods).collect()}
     assert sizes == {d: sum(len(t) + 1 for t in lines[:2 * (i + 1)]) for i, d in enumerate(days)}
