@@ -9,7 +9,7 @@ import pytest
 from helpers import D1, D2, MIB, instance, table
 from pyspark.sql import functions as F
 
-from fleetscope.operators import features, findings, logs, memory
+from fleetscope.operators import features, findings, logs, memory, ratios
 from fleetscope.operators.findings import FINDING_COLUMNS, finding_rows
 from fleetscope.plans import report
 from fleetscope.sources import Fleet
@@ -258,3 +258,12 @@ def test_fleet_audit_run_writes_what_it_reports_and_reruns_cleanly(spark, odd, t
     audit_run.fleet_audit_run(spark, odd, out)
     assert spark.read.parquet(os.path.join(out, "history")).count() == history_rows
     assert spark.read.parquet(os.path.join(out, "findings")).count() == finding_rows_written
+
+
+def test_latch_misses_without_gets_may_pass_a_bigint(spark):
+    perf = table(spark, "perf_counters", [
+        dict(db_id=1, snap_date=D1, source="latch", item=item, stat=stat, value=value) for item, stat, value in (
+            ("redo copy", "misses", 2e6), ("redo copy", "immediate_gets", 50.0), ("redo copy", "immediate_misses", 10.0),
+            ("redo allocation", "misses", 3.0), ("redo allocation", "immediate_misses", 5e7))])
+    got = {r.latch: (r.miss_pct, r.immediate_pct) for r in ratios.latch_miss_ratios(perf).collect()}
+    assert got == {"redo copy": (2**63 - 1, 20), "redo allocation": (round(300 / 1e-11), 2**63 - 1)}
