@@ -47,9 +47,11 @@ def settle(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     numbered = lines.withColumn("block", F.floor(F.col("line_no") / block_lines))
     order = Window.partitionBy(*BLOCK).orderBy("line_no", F.col("line_no") - F.col("first_no"))
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ahead = order.rowsBetween(1, Window.unboundedFollowing)
+    # Read backwards, the lines ahead are a growing frame; Spark would go through a shrinking one anew for every line.
+    ahead = Window.partitionBy(*BLOCK).orderBy(F.desc("line_no"), (F.col("line_no") - F.col("first_no")).desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
     spans = F.col("first_no") < F.col("line_no")
-    next_span = F.first(F.when(spans, F.col("first_no")), ignorenulls=True).over(ahead)
+    next_span = F.last(F.when(spans, F.col("first_no")), ignorenulls=True).over(ahead)
     repeat = (next_span <= F.col("line_no")) | (F.lag("line_no").over(order) == F.col("line_no"))
     known = ~spans & F.coalesce(repeat, F.lit(False))
     once = numbered.withColumn("known", known).filter(~F.col("known")).drop("known")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 from helpers import table
 from pyspark.sql import functions as F
@@ -109,6 +110,13 @@ def test_log_digest_stream_settles_closed_days(spark, tmp_path):
                              (1, week, "next week", dt.datetime(2026, 3, 9, 10), 1)}
 
 
+def test_log_lines_settle_without_frames_that_shrink(spark):
+    lines = spark.createDataFrame([(1, 1, 1, "a")], log_digest_stream.OPEN_SCHEMA)
+    plan = log_digest_stream.settle(lines)._jdf.queryExecution().executedPlan().toString()
+    frames = re.findall(r"specifiedwindowframe\(RowFrame, ([^,]+), ([^)]+)\(\)\)", plan)
+    assert frames and not [f for f in frames if f[0] != "unboundedpreceding$()" and f[1] == "unboundedfollowing$"], frames
+
+
 def test_history_stream_replay_changes_nothing(spark, odd, tmp_path):
     root = str(tmp_path / "landing")
     f = Fleet(spark, odd)
