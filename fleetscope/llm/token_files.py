@@ -1,8 +1,8 @@
 """Token ids of a corpus in grammar-compressed files that can be read from any position.
 
 Documents are encoded in the order of their ids and gathered into blocks.  In
-each block the frequent pairs of neighbouring symbols are replaced by new
-symbols, again and again, until none is frequent (Re-Pair).  A block keeps its
+each block the most frequent pairs of neighbouring symbols are replaced by new
+symbols, again and again, until no pair occurs twice (Re-Pair).  A block keeps its
 rules, the number of tokens behind each new symbol, and the replaced sequence,
 so a range of tokens is read by skipping over whole symbols.  No rule reaches
 over the end of a document.
@@ -26,11 +26,10 @@ from fleetscope.llm.texts import slices, staged
 
 SLICE_BYTES = 2 << 20
 BLOCK_TOKENS = 1 << 20
-#: A pair is frequent if it makes up this share of a block, and occurs at least so often.
-FREQUENT_SHARE, FREQUENT_LEAST = 1 / 2000, 4
 #: How far below the most frequent pair others may lie to be replaced in the same round.
 ROUND_SHARE = 1 / 8
-SYMBOLS = 1 << 16
+#: The right symbol of a rule.
+LOW = np.uint64((1 << 32) - 1)
 
 #: How byte-level BPE parts a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,24 +52,25 @@ def encoding(path: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-def repair(ids: np.ndarray, last: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Re-Pair over ids (uint16), not reaching over positions marked ``last``: rules, symbols and their marks."""
+def repair(ids: np.ndarray, last: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Re-Pair over ids, not reaching over positions marked ``last``, until no pair occurs twice.
+
+    Returns the rules (two symbols of four bytes each), the tokens behind each rule, the symbols left and their marks.
+    """
+    ids = ids.astype(np.uint32)
     rules: list[np.ndarray] = []
-    count = first_rule
-    frequent = max(FREQUENT_LEAST, int(len(ids) * FREQUENT_SHARE))
-    while len(ids) > 1 and count < SYMBOLS:
-        pairs = ids[:-1].astype(np.uint32) << np.uint32(16) | ids[1:]
+    lengths = np.ones(first_rule, np.int64)
+    while len(ids) > 1:
+        pairs = ids[:-1].astype(np.uint64) << np.uint64(32) | ids[1:]
         ordered = np.sort(pairs[~last[:-1]])
         edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else ordered
         times = np.diff(np.append(edges, len(ordered)))
-        if not len(times) or times.max() < frequent:
+        if not len(times) or times.max() < 2:
             break
-        at = np.flatnonzero(times >= max(frequent, int(times.max() * ROUND_SHARE)))
-        at = at[np.argsort(-times[at], kind="stable")][:SYMBOLS - count]
-        chosen = np.sort(ordered[edges[at]])
+        chosen = ordered[edges[times >= max(2, int(times.max() * ROUND_SHARE))]]
         # Most positions fall out by their two symbols alone.
-        left, right = np.zeros(SYMBOLS, bool), np.zeros(SYMBOLS, bool)
-        left[chosen >> 16], right[chosen & 0xFFFF] = True, True
+        left, right = np.zeros(len(lengths), bool), np.zeros(len(lengths), bool)
+        left[chosen >> np.uint64(32)], right[chosen & LOW] = True, True
         places = np.flatnonzero(left[ids[:-1]] & right[ids[1:]] & ~last[:-1])
         rule = np.minimum(np.searchsorted(chosen, pairs[places]), len(chosen) - 1)
         hit = chosen[rule] == pairs[places]
@@ -81,54 +81,53 @@ def repair(ids: np.ndarray, last: np.ndarray, first_rule: int) -> tuple[np.ndarr
         run = np.maximum.accumulate(np.where(start, np.arange(len(places)), 0))
         even = (np.arange(len(places)) - run) % 2 == 0
         places, rule = places[even], rule[even]
-        ids = ids.copy()
-        ids[places] = (count + rule).astype(np.uint16)
+        used = np.bincount(rule, minlength=len(chosen)) > 0
+        ids[places] = len(lengths) + (np.cumsum(used) - 1)[rule]
         last = last.copy()
         last[places] = last[places + 1]
         stays = np.ones(len(ids), bool)
         stays[places + 1] = False
         ids, last = ids[stays], last[stays]
+        chosen = chosen[used]
         rules.append(chosen)
-        count += len(chosen)
-    return np.concatenate([np.zeros(0, np.uint32), *rules]).astype(np.uint32), ids, last
-
+        lengths = np.concatenate([lengths, lengths[chosen >> np.uint64(32)] + lengths[chosen & LOW]])
+    return np.concatenate([np.zeros(0, np.uint64), *rules]), lengths[first_rule:], ids, last
 
-def rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
-    """Tokens behind each rule; a rule only names older symbols."""
-    lengths = np.ones(first_rule + len(rules), np.int64)
-    for i, pair in enumerate(rules.tolist()):
-        lengths[first_rule + i] = lengths[pair >> 16] + lengths[pair & 0xFFFF]
-    return lengths[first_rule:]
 
-
-def expanded(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
-    """The ids behind symbols: all new symbols are replaced at once until none is left."""
-    while len(symbols) and symbols.max() >= first_rule:
+def expanded(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int) -> np.ndarray:
+    """The ids behind symbols: each goes to its place, new symbols give way to their two parts until none is left."""
+    size = np.concatenate([np.ones(first_rule, np.int64), lengths])
+    ends = np.cumsum(size[symbols])
+    at = ends - size[symbols]
+    out = np.empty(ends[-1] if len(ends) else 0, np.uint32)
+    while len(symbols):
         new = symbols >= first_rule
-        at = np.arange(len(symbols)) + np.cumsum(new) - new
-        out = np.empty(len(symbols) + int(new.sum()), np.uint16)
-        pair = rules[symbols[new].astype(np.int64) - first_rule]
         out[at[~new]] = symbols[~new]
-        out[at[new]], out[at[new] + 1] = pair >> 16, pair & 0xFFFF
-        symbols = out
-    return symbols
+        pair, at = rules[symbols[new] - first_rule], at[new]
+        left = pair >> np.uint64(32)
+        symbols, at = np.concatenate([left, pair & LOW]).astype(np.int64), np.concatenate([at, at + size[left]])
+    return out
 
 
 def tokens_between(block: dict, start: int, stop: int) -> np.ndarray:
     """Token ids from ``start`` to ``stop`` (excluded) of a block, expanding only the symbols that hold them."""
     first_rule = block["first_rule"]
-    rules, symbols = np.frombuffer(block["rules"], "<u4"), np.frombuffer(block["symbols"], "<u2")
-    lengths = np.concatenate([np.ones(first_rule, np.int64), np.frombuffer(block["lengths"], "<u4")])
-    ends = np.cumsum(lengths[symbols])
+    rules, lengths, symbols = parts(block)
+    ends = np.cumsum(np.concatenate([np.ones(first_rule, np.int64), lengths])[symbols])
     low, high = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop, side="left") + 1
     before = ends[low - 1] if low else 0
-    return expanded(symbols[low:high], rules, first_rule)[start - before:stop - before]
+    return expanded(symbols[low:high], rules, lengths, first_rule)[start - before:stop - before]
+
+
+def parts(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rules of a block, the tokens behind each and its symbols."""
+    return np.frombuffer(block["rules"], "<u8"), np.frombuffer(block["lengths"], "<u4"), np.frombuffer(block["symbols"], "<u4")
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> None:
     """Encode every text, end it with ``end_id`` and write all ids to ``path`` in ascending doc_id order.
 
-    ``tokenizer`` is a byte-level BPE JSON file of fewer than 65,536 ids.
+    ``tokenizer`` is a byte-level BPE JSON file.
     Null texts count as empty: they hold the end id alone.  Null ids come
     first; rows that share an id are ordered by their text.  Other columns
     are ignored.
@@ -149,7 +148,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
             for doc_id, text in zip(piece.column("doc_id").to_pylist(), piece.column("text").to_pylist()):
                 ids = model.encode_to_numpy(text.decode(), allowed_special="all")
                 doc_ids.append(doc_id)
-                tokens.append(np.append(ids, end_id).astype(np.uint16))
+                tokens.append(np.append(ids, end_id).astype(np.uint32))
                 size += len(ids) + 1
                 if size >= BLOCK_TOKENS:
                     yield packed(part, number, doc_ids, tokens, model.n_vocab)
@@ -162,16 +161,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
 
 def packed(part: int, number: int, doc_ids: list, tokens: list[np.ndarray], first_rule: int) -> pa.RecordBatch:
     """One block as a row of the file."""
-    if first_rule >= SYMBOLS:
-        raise ValueError("two-byte symbols hold vocabularies of fewer than 65,536 ids")
     sizes = np.array([len(t) for t in tokens], "<u4")
     last = np.zeros(int(sizes.sum()), bool)
     last[np.cumsum(sizes, dtype=np.int64) - 1] = True
-    rules, symbols, last = repair(np.concatenate(tokens), last, first_rule)
+    rules, lengths, symbols, last = repair(np.concatenate(tokens), last, first_rule)
     ends = np.flatnonzero(last) + 1
     values = [part, number, int(sizes.sum()), doc_ids, sizes.tobytes(), np.diff(ends, prepend=0).astype("<u4").tobytes(),
-              first_rule, rules.astype("<u4").tobytes(), rule_lengths(rules, first_rule).astype("<u4").tobytes(),
-              symbols.astype("<u2").tobytes()]
+              first_rule, rules.astype("<u8").tobytes(), lengths.astype("<u4").tobytes(), symbols.astype("<u4").tobytes()]
     types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.int32(),
              pa.binary(), pa.binary(), pa.binary()]
     names = [field.split()[0] for field in BLOCK.split(", ")]
@@ -193,8 +189,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 block = batch.slice(row, 1).to_pylist()[0]
-                rules = np.frombuffer(block["rules"], "<u4")
-                ids = expanded(np.frombuffer(block["symbols"], "<u2"), rules, block["first_rule"]).astype("<u4")
+                rules, lengths, symbols = parts(block)
+                ids = expanded(symbols, rules, lengths, block["first_rule"]).astype("<u4", copy=False)
                 ends = np.cumsum(np.frombuffer(block["doc_tokens"], "<u4"), dtype=np.int64)
                 begins = np.concatenate([[0], ends[:-1]])
                 raw = ids.tobytes()

@@ -122,6 +122,18 @@ def test_token_files_round_trip(spark, docs):
         assert token_files.tokens_between(block, a, b).tolist() == whole[a:b].tolist()
 
 
+def test_token_files_replace_every_pair_that_occurs_twice():
+    # Made-up ids: 40 texts without a common pair, and a passage that stands in two of them.
+    ids = np.random.default_rng(5).permutation(20_000).astype(np.uint32)
+    ids[900:1000] = ids[15_900:16_000]
+    last = np.arange(1, 20_001) % 500 == 0
+    rules, lengths, symbols, ends = token_files.repair(ids, last, 50_000)
+    pairs = [p for p, end in zip(zip(symbols.tolist(), symbols[1:].tolist()), ends.tolist()) if not end]
+    assert len(rules) and len(set(pairs)) == len(pairs)
+    assert token_files.expanded(symbols, rules, lengths, 50_000).tolist() == ids.tolist()
+    assert len(symbols) == 20_000 - 2 * 99 and lengths.max() == 100
+
+
 def test_repeated_passages(docs):
     got = by_id(repeated_passages.remove_repeats(docs).select("doc_id", "text", "removed.*"), "n_words", "n_removed", "text")
     seen = set()
