@@ -184,6 +184,9 @@ def log_timestamp_fill(lines: DataFrame, block_lines: int = BLOCK_LINES,
     """
     block = F.floor(F.col("line_no") / block_lines).alias("block")
     stamped = lines.select("db_id", "line_no", "text", parse_stamp("text").alias("stamp"), block)
+    if per_database is not None:
+        # Spark would ask this of one use of the shuffled lines only, and then read and shuffle the log twice.
+        stamped = stamped.filter(F.col("db_id").isNotNull() & F.col("block").isNotNull())
     once = Window.partitionBy("db_id", "block", "line_no", "text").orderBy("line_no")
     inside = Window.partitionBy("db_id", "block").orderBy("line_no") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -251,9 +254,9 @@ def alert_log_incident_digest(alert_lines: DataFrame, instances: DataFrame,
     messages with the fill's block summary, so the log's lines are shuffled
     by database and block only.  ``start`` gives other start days than ``digest_start``.
     """
-    lines = prepare_lines(alert_lines)
-    lines = lines.filter(parse_stamp("text").isNotNull()
-                         | (F.col("text").isNotNull() & ~is_noise("text")))
+    # Dozens of tests read the text, so they take it before blank lines become NULL.
+    text = F.ltrim("text")
+    lines = prepare_lines(alert_lines.filter(parse_stamp(text).isNotNull() | ((text != "") & ~is_noise(text))))
     known = (digest_start(instances) if start is None else start).join(own_names(instances), "db_id")
     messages = log_timestamp_fill(lines, block_lines, known).filter(~is_own_name())
     return log_incidents(log_daily_digest(messages))

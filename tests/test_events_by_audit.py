@@ -1,11 +1,13 @@
 """Events and the audits that cover them, against plain comparisons of all with all."""
 
 import datetime as dt
+import re
 
 import pytest
+from helpers import instance, table
 from pyspark.sql import functions as F
 
-from fleetscope.operators import redo, workload
+from fleetscope.operators import logs, redo, workload
 from fleetscope.operators.common import audit_periods
 from fleetscope.sources import Fleet
 
@@ -51,3 +53,15 @@ def test_runs_never_meet_every_audit(fleet):
     plan = workload.audited_job_status(f.job_runs, periods)._jdf.queryExecution().optimizedPlan().toString()
     joined = [line for line in plan.splitlines() if "Join Inner, (db_id" in line]
     assert len(joined) == 1 and "Aggregate [db_id" in plan
+
+
+def test_incidents_read_the_log_once(spark):
+    # Made-up log lines.
+    lines = table(spark, "alert_lines", [dict(db_id=1, line_no=i, text=t) for i, t in enumerate(
+        ["2026-03-02T10:00:00", "  ORA-00600: internal error", " ", "  ARC0: routine", "ORA-00600: internal error"])])
+    inst = table(spark, "db_instances", [instance()])
+    periods = audit_periods(inst, F.lit("2026-04-01 00:00:00").cast("timestamp_ntz"))
+    found = logs.audited_incidents(lines, inst, periods)
+    assert [(r.text, r.n) for r in found.collect()] == [("ORA-00600: internal error", 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange .*REPARTITION_BY_COL", plan)
