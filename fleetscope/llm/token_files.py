@@ -29,7 +29,9 @@ BLOCK_TOKENS = 1 << 20
 #: How far below the most frequent pair others may lie to be replaced in the same round.
 ROUND_SHARE = 1 / 8
 #: The right symbol of a rule.
-LOW = np.uint64((1 << 32) - 1)
+LOW = (1 << 32) - 1
+#: Slots in which the pairs of a round are looked up, as a power of two.
+SLOT_BITS = 18
 
 #: How byte-level BPE parts a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,29 +54,33 @@ def encoding(path: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def hashed(pairs: np.ndarray) -> np.ndarray:
+    """A slot for each pair: the upper bits of a product with the golden ratio's fraction."""
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
 def repair(ids: np.ndarray, last: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair over ids, not reaching over positions marked ``last``, until no pair occurs twice.
 
     Returns the rules (two symbols of four bytes each), the tokens behind each rule, the symbols left and their marks.
     """
-    ids = ids.astype(np.uint32)
+    ids = ids.astype(np.int64)
     rules: list[np.ndarray] = []
     lengths = np.ones(first_rule, np.int64)
     while len(ids) > 1:
-        pairs = ids[:-1].astype(np.uint64) << np.uint64(32) | ids[1:]
+        pairs = ids[:-1] << 32 | ids[1:]
         ordered = np.sort(pairs[~last[:-1]])
         edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else ordered
         times = np.diff(np.append(edges, len(ordered)))
         if not len(times) or times.max() < 2:
             break
         chosen = ordered[edges[times >= max(2, int(times.max() * ROUND_SHARE))]]
-        # Most positions fall out by their two symbols alone.
-        left, right = np.zeros(len(lengths), bool), np.zeros(len(lengths), bool)
-        left[chosen >> np.uint64(32)], right[chosen & LOW] = True, True
-        places = np.flatnonzero(left[ids[:-1]] & right[ids[1:]] & ~last[:-1])
-        rule = np.minimum(np.searchsorted(chosen, pairs[places]), len(chosen) - 1)
-        hit = chosen[rule] == pairs[places]
-        places, rule = places[hit], rule[hit]
+        # Chosen pairs are found by a hash; one whose slot another has taken waits for the next round.
+        slots = np.zeros(1 << SLOT_BITS, np.int64)
+        slots[hashed(chosen)] = np.arange(len(chosen))
+        rule = slots[hashed(pairs)]
+        places = np.flatnonzero((chosen[rule] == pairs) & ~last[:-1])
+        rule = rule[places]
         # Of overlapping pairs, every other one is replaced.
         start = np.ones(len(places), bool)
         start[1:] = np.diff(places) != 1
@@ -90,8 +96,8 @@ def repair(ids: np.ndarray, last: np.ndarray, first_rule: int) -> tuple[np.ndarr
         ids, last = ids[stays], last[stays]
         chosen = chosen[used]
         rules.append(chosen)
-        lengths = np.concatenate([lengths, lengths[chosen >> np.uint64(32)] + lengths[chosen & LOW]])
-    return np.concatenate([np.zeros(0, np.uint64), *rules]), lengths[first_rule:], ids, last
+        lengths = np.concatenate([lengths, lengths[chosen >> 32] + lengths[chosen & LOW]])
+    return np.concatenate([np.zeros(0, np.int64), *rules]), lengths[first_rule:], ids, last
 
 
 def expanded(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int) -> np.ndarray:
@@ -104,8 +110,8 @@ def expanded(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_
         new = symbols >= first_rule
         out[at[~new]] = symbols[~new]
         pair, at = rules[symbols[new] - first_rule], at[new]
-        left = pair >> np.uint64(32)
-        symbols, at = np.concatenate([left, pair & LOW]).astype(np.int64), np.concatenate([at, at + size[left]])
+        left = pair >> 32
+        symbols, at = np.concatenate([left, pair & LOW]), np.concatenate([at, at + size[left]])
     return out
 
 
@@ -121,7 +127,7 @@ def tokens_between(block: dict, start: int, stop: int) -> np.ndarray:
 
 def parts(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rules of a block, the tokens behind each and its symbols."""
-    return np.frombuffer(block["rules"], "<u8"), np.frombuffer(block["lengths"], "<u4"), np.frombuffer(block["symbols"], "<u4")
+    return np.frombuffer(block["rules"], "<i8"), np.frombuffer(block["lengths"], "<u4"), np.frombuffer(block["symbols"], "<u4")
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> None:
@@ -167,7 +173,7 @@ def packed(part: int, number: int, doc_ids: list, tokens: list[np.ndarray], firs
     rules, lengths, symbols, last = repair(np.concatenate(tokens), last, first_rule)
     ends = np.flatnonzero(last) + 1
     values = [part, number, int(sizes.sum()), doc_ids, sizes.tobytes(), np.diff(ends, prepend=0).astype("<u4").tobytes(),
-              first_rule, rules.astype("<u8").tobytes(), lengths.astype("<u4").tobytes(), symbols.astype("<u4").tobytes()]
+              first_rule, rules.astype("<i8").tobytes(), lengths.astype("<u4").tobytes(), symbols.astype("<u4").tobytes()]
     types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.int32(),
              pa.binary(), pa.binary(), pa.binary()]
     names = [field.split()[0] for field in BLOCK.split(", ")]
