@@ -185,8 +185,12 @@ def history_upsert(history: DataFrame, batch: DataFrame) -> DataFrame:
 def snapshot_batch(instances: DataFrame, parameters: DataFrame, tablespaces: DataFrame,
                    datafiles: DataFrame, segments: DataFrame, perf: DataFrame) -> DataFrame:
     """Every history row that one batch of landed audits produces."""
-    return (snapshot_config(instances, parameters)
-            .unionByName(snapshot_storage(tablespaces, datafiles, segments, instances))
+    return with_storage(snapshot_storage(tablespaces, datafiles, segments, instances), instances, parameters, perf)
+
+
+def with_storage(storage: DataFrame, instances: DataFrame, parameters: DataFrame, perf: DataFrame) -> DataFrame:
+    """The batch's history rows, of which those of ``snapshot_storage`` have been made already."""
+    return (snapshot_config(instances, parameters).unionByName(storage)
             .unionByName(snapshot_memory(perf, parameters)))
 
 

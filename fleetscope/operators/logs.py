@@ -28,6 +28,7 @@ ENGLISH_STAMP = (r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|A
                  r" +\d{1,2} \d{2}:\d{2}:\d{2} \d{4}\s*$")
 
 MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
+WEEKDAYS = ("Mon ", "Tue ", "Wed ", "Thu ", "Fri ", "Sat ", "Sun ")
 
 # Routine messages that are not worth reporting, as SQL LIKE patterns ('%' any text,
 # '_' any one character).  Case-sensitive unless marked; these values must stay
@@ -87,17 +88,30 @@ def log_lines_load(alert_lines: DataFrame, max_line: int = MAX_LINE) -> DataFram
     return prepare_lines(alert_lines, max_line).distinct()
 
 
+def _iso_like(text: Column) -> Column:
+    return F.substring(text, 11, 1) == "T"
+
+
+def _english_like(text: Column) -> Column:
+    return F.substring(text, 1, 4).isin(*WEEKDAYS)
+
+
 def parse_stamp(text) -> F.Column:
     """The time of a timestamp line (to the second, zone dropped), else NULL.
 
     Log times are local to their server, so they never pass through the session's time zone.
+    Most messages differ from a stamp in a few characters, so only lines that
+    pass a comparison of these reach a regular expression.
     """
     text = F.col(text) if isinstance(text, str) else text
-    _, month, day, time, year = [F.get(F.split(text, " +"), F.lit(i)) for i in range(5)]
-    month = ((F.instr(F.lit(MONTHS), month) + 2) / 3).cast("int").cast("string")
-    english = F.concat(F.substring(year, 1, 4), F.lit("-"), month, F.lit("-"), day, F.lit("T"), time)
-    return (F.when(text.rlike(ISO_STAMP), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
-            .when(text.rlike(ENGLISH_STAMP), english.try_cast("timestamp_ntz")))
+    month = ((F.instr(F.lit(MONTHS), F.substring(text, 5, 3)) + 2) / 3).cast("int").cast("string")
+    # From here on every place is known once the day's digits are: "2 10:15:00 2026".
+    rest = F.ltrim(F.substring(text, 8, 2**31 - 1))
+    day = F.substring_index(rest, " ", 1)
+    time, year = [F.substring(rest, F.length(day) + at, F.lit(n)) for at, n in ((2, 8), (11, 4))]
+    english = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit("T"), time)
+    return (F.when(_iso_like(text) & text.rlike(ISO_STAMP), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
+            .when(_english_like(text) & text.rlike(ENGLISH_STAMP), english.try_cast("timestamp_ntz")))
 
 
 def _literal_piece(pattern: str) -> str:
@@ -171,12 +185,12 @@ def log_timestamp_fill(lines: DataFrame, block_lines: int = BLOCK_LINES,
     ``lines`` are prepared or loaded lines (exact repeats are removed here).
     Lines before the first timestamp of their database are left out; so are
     blank and stamp lines.  The lines are shuffled once, by database and
-    block; within a block one window drops repeats and a second, on the same
-    partitioning and order, carries the last stamp forward.  Each block's
-    last stamp comes from an aggregate of the same shuffled lines (already
-    partitioned by block, so the shuffle is reused and the lines are read
-    once) and reaches later blocks through a window over that summary, one
-    row per block.
+    block; within a block one window finds repeats, which are neighbours in
+    its order, and carries the last stamp forward.  Each block's last stamp
+    comes from an aggregate of the same shuffled lines (already partitioned
+    by block, so the shuffle is reused and the lines are read once) and
+    reaches later blocks through a window over that summary, one row per
+    block.
 
     ``per_database`` has one row per ``db_id``; its other columns are added to
     the messages by way of that summary, which saves a shuffle of the log by
@@ -184,27 +198,30 @@ def log_timestamp_fill(lines: DataFrame, block_lines: int = BLOCK_LINES,
     """
     block = F.floor(F.col("line_no") / block_lines).alias("block")
     stamped = lines.select("db_id", "line_no", "text", parse_stamp("text").alias("stamp"), block)
+    # A stamp line's text is not needed any more.
+    stamped = stamped.withColumn("text", F.when(F.col("stamp").isNull(), F.col("text")))
     if per_database is not None:
         # Spark would ask this of one use of the shuffled lines only, and then read and shuffle the log twice.
         stamped = stamped.filter(F.col("db_id").isNotNull() & F.col("block").isNotNull())
-    once = Window.partitionBy("db_id", "block", "line_no", "text").orderBy("line_no")
-    inside = Window.partitionBy("db_id", "block").orderBy("line_no") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    distinct_lines = (stamped.repartition("db_id", "block")
-                      .withColumn("_copy", F.row_number().over(once))
-                      .filter(F.col("_copy") == 1))
-    filled = distinct_lines.withColumn("inner_ts", F.last("stamp", ignorenulls=True).over(inside))
-    blocks = distinct_lines.groupBy("db_id", "block").agg(
-        F.max(F.when(F.col("stamp").isNotNull(), F.struct("line_no", "stamp"))).alias("last"))
+    dealt = stamped.repartition("db_id", "block")
+    inside = Window.partitionBy("db_id", "block").orderBy("line_no", "text")
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = dealt.select(
+        "*", F.last("stamp", ignorenulls=True).over(so_far).alias("inner_ts"),
+        F.lag("line_no").over(inside).alias("_line_above"), F.lag("text").over(inside).alias("_text_above"))
+    copy = F.col("_line_above").eqNullSafe(F.col("line_no")) & F.col("_text_above").eqNullSafe(F.col("text"))
+    blocks = dealt.groupBy("db_id", "block").agg(
+        F.max_by("stamp", F.when(F.col("stamp").isNotNull(), F.col("line_no"))).alias("last"),
+        F.count("text").alias("messages"))
     earlier = Window.partitionBy("db_id").orderBy("block") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.select("db_id", "block",
-                          F.last(F.col("last.stamp"), ignorenulls=True).over(earlier).alias("carry"))
+    carry = blocks.select("db_id", "block", "messages", F.last("last", ignorenulls=True).over(earlier).alias("carry"))
+    carry = carry.filter(F.col("messages") > 0).drop("messages")
     added = []
     if per_database is not None:
         carry = carry.join(per_database, "db_id")
         added = [c for c in per_database.columns if c != "db_id"]
-    out = (filled.filter(F.col("stamp").isNull() & F.col("text").isNotNull())
+    out = (filled.filter(F.col("text").isNotNull() & ~copy)
            .join(carry, ["db_id", "block"], "left" if per_database is None else "inner"))
     ts = F.coalesce(F.col("inner_ts"), F.col("carry"))
     return out.select("db_id", "line_no", ts.alias("ts"), "text", *added).filter(F.col("ts").isNotNull())
@@ -248,17 +265,18 @@ def alert_log_incident_digest(alert_lines: DataFrame, instances: DataFrame,
     """The whole log pipeline: load, drop routine noise, timestamp, keep messages since the
     previous audit and list the incidents per day with their counts.
 
-    Noise is dropped before the fill but timestamp lines are always kept, so
-    every remaining message gets the stamp it has in the full log while the
-    fill handles fewer lines.  Start days and instance names reach the
-    messages with the fill's block summary, so the log's lines are shuffled
-    by database and block only.  ``start`` gives other start days than ``digest_start``.
+    Only messages that can be incidents and lines that can be timestamps go
+    into the fill, so every incident gets the stamp it has in the full log
+    while the fill handles fewer lines.  The dozens of noise patterns are
+    then tried on these few messages instead of the whole log.  Start days
+    and instance names reach the messages with the fill's block summary, so
+    the log's lines are shuffled by database and block only.  ``start``
+    gives other start days than ``digest_start``.
     """
-    # Dozens of tests read the text, so they take it before blank lines become NULL.
     text = F.ltrim("text")
-    lines = prepare_lines(alert_lines.filter(parse_stamp(text).isNotNull() | ((text != "") & ~is_noise(text))))
+    lines = prepare_lines(alert_lines.filter(_iso_like(text) | _english_like(text) | is_incident(text)))
     known = (digest_start(instances) if start is None else start).join(own_names(instances), "db_id")
-    messages = log_timestamp_fill(lines, block_lines, known).filter(~is_own_name())
+    messages = log_timestamp_fill(lines, block_lines, known).filter(~is_noise("text") & ~is_own_name())
     return log_incidents(log_daily_digest(messages))
 
 
@@ -286,7 +304,8 @@ def audited_log_size(alert_lines: DataFrame, periods: DataFrame, warn_mib: int =
     database then go over its blocks, not its lines.
     """
     stamps = prepare_lines(alert_lines).select("db_id", "line_no", F.to_date(parse_stamp("text")).alias("day"))
-    days = stamps.filter(F.col("day").isNotNull()).groupBy("db_id", "day").agg(F.min("line_no").alias("line_no"))
+    # Lines without a stamp gather in a row without a day, which comes after all audits.
+    days = stamps.groupBy("db_id", "day").agg(F.min("line_no").alias("line_no"))
     marks = days.withColumn("audit", F.lit(None).cast("date")).unionByName(
         periods.filter(~F.col("latest")).select("db_id", F.col("end_day").alias("day"), F.lit(None).cast("long").alias("line_no"),
                                                 F.col("snap_date").alias("audit")))
@@ -297,13 +316,13 @@ def audited_log_size(alert_lines: DataFrame, periods: DataFrame, warn_mib: int =
         found.select("db_id", F.col("audit").alias("snap_date"), "end"), ["db_id", "snap_date"], "left").withColumn(
         "end", F.coalesce("end", F.lit(2**63 - 1)))
 
-    def block(line_no: str) -> Column:
-        return F.floor(F.col(line_no) / BLOCK_LINES).alias("block")
-
-    borders = ends.groupBy("db_id", block("end")).agg(F.collect_set("end").alias("ends"))
-    lines = distinct_lengths(alert_lines).withColumn("line_no", F.coalesce("line_no", F.lit(0)))
+    borders = ends.groupBy("db_id", F.floor(F.col("end") / BLOCK_LINES).alias("block")).agg(F.collect_set("end").alias("ends"))
+    # Dealt out by block, lines need no further shuffle to drop repeats, meet the borders and be added up.
+    numbered = F.coalesce("line_no", F.lit(0))
+    lines = line_lengths(alert_lines).withColumn("block", F.floor(numbered / BLOCK_LINES)).repartition(
+        "db_id", "block").distinct().withColumn("line_no", numbered)
     part = F.coalesce(F.size(F.filter("ends", lambda end: end <= F.col("line_no"))), F.lit(0))
-    blocks = lines.select("*", block("line_no")).join(borders, ["db_id", "block"], "left").groupBy(
+    blocks = lines.join(borders, ["db_id", "block"], "left").groupBy(
         "db_id", "block", part.alias("part")).agg(
         F.min("line_no").alias("at"), F.count(F.lit(1)).alias("lines"), F.sum(F.col("len") + 1).alias("bytes"))
     # A part of the log that ends at a line doesn't hold it.
@@ -315,10 +334,9 @@ def audited_log_size(alert_lines: DataFrame, periods: DataFrame, warn_mib: int =
     return graded_size(size.filter(F.col("snap_date").isNotNull() & (F.col("lines") > 0)), warn_mib)
 
 
-def distinct_lengths(alert_lines: DataFrame) -> DataFrame:
-    """Each line once, as its number, byte length and a hash."""
-    return alert_lines.select("db_id", "line_no", F.octet_length("text").alias("len"),
-                              F.xxhash64("text").alias("h")).distinct()
+def line_lengths(alert_lines: DataFrame) -> DataFrame:
+    """Each line as its number, byte length and a hash."""
+    return alert_lines.select("db_id", "line_no", F.octet_length("text").alias("len"), F.xxhash64("text").alias("h"))
 
 
 def graded_size(size: DataFrame, warn_mib: int) -> DataFrame:
@@ -335,7 +353,7 @@ def log_size_check(alert_lines: DataFrame, warn_mib: int = 100) -> DataFrame:
     length and a 64-bit hash of the text: the shuffle that removes copies
     carries four numbers per line instead of its text.
     """
-    size = distinct_lengths(alert_lines).groupBy("db_id").agg(
+    size = line_lengths(alert_lines).distinct().groupBy("db_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("len") + 1).alias("bytes"))
     return graded_size(size, warn_mib)

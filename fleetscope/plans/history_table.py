@@ -40,7 +40,7 @@ class HistoryTable:
         """Replace each ``(db_id, snap_date, kind)`` of the batch; return the table."""
         run = f"{self.staging}/{uuid.uuid4().hex}"
         # The batch is computed once: its partitions and its merge read what was written.
-        batch.select(*HISTORY_COLUMNS).distinct().write.parquet(f"{run}/batch")
+        batch.select(*HISTORY_COLUMNS).write.parquet(f"{run}/batch")
         landed = self._scan(f"{run}/batch")
         current = self.read().join(landed.select(*PARTITIONS).distinct(), PARTITIONS, "left_semi")
         self._write(history_upsert(current, landed), f"{run}/merged", "error")

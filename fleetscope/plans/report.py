@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.operators.common import K
-from fleetscope.operators.findings import SECTIONS
+from fleetscope.operators.findings import FINDING_COLUMNS, SECTIONS
 from fleetscope.session import work_dir
 
 #: Bytes of table lines on one page; a single line is far shorter.
@@ -37,12 +37,13 @@ def report_lines(findings: DataFrame) -> DataFrame:
     shown = findings.withColumns({
         "place": F.array_position(F.array(*map(F.lit, SECTIONS)), F.col("section")),
         **{c: F.coalesce(c, F.lit("")) for c in ("subject", "value", "severity")}})
+    # Sorted before the lines are made, as that takes two passes.
+    dealt = shown.select(*FINDING_COLUMNS, "place").repartitionByRange(*K, *ORDER)
     cells = [escaped(F.col("section")), escaped(F.col("check")), escaped(F.col("subject")),
              escaped(decimal_comma(F.col("value"))), F.col("severity")]
     line = F.concat(F.lit('<tr class="'), F.lower("severity"), F.lit('"><td>'),
                     F.concat_ws("</td><td>", *cells), F.lit("</td></tr>"))
-    lines = shown.select(*K, *ORDER, line.alias("line")).repartitionByRange(*K, *ORDER)
-    lines = lines.withColumn("piece", F.spark_partition_id())
+    lines = dealt.select(*K, *ORDER, line.alias("line"), F.spark_partition_id().alias("piece"))
     # Written, so that every later step sees the same pieces.
     path = f"{work_dir(findings.sparkSession, 'report')}/lines"
     lines.write.parquet(path)
